@@ -1,0 +1,53 @@
+"""Ordered buckets from literal cut points.
+
+Several operators need a *global* order (quantiles, ranks) without sending
+every row to one partition. They split the key space at a bounded number of
+cut points and then work within each bucket, adding the row counts of the
+buckets before it. The bucket of a key is found with a balanced tree of
+comparisons, so each row costs O(log B) comparisons, all inside codegen.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bucket_of(key: Column, cuts: Sequence[Column], descending: bool = False) -> Column:
+    """Index of the bucket holding ``key``.
+
+    ``cuts`` must be sorted in the bucket order (ascending, or descending when
+    ``descending``). Ascending: the number of cuts strictly below ``key``.
+    Descending: the number of cuts strictly above it. Equal keys always share
+    a bucket, so ties never straddle a boundary.
+    """
+    def beyond(cut: Column) -> Column:
+        return key < cut if descending else key > cut
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(beyond(cuts[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
+
+    return build(0, len(cuts))
+
+
+def offsets_of(counts: dict[int, int], n_buckets: int) -> list[int]:
+    """Rows before each bucket, from per-bucket row counts."""
+    out, running = [], 0
+    for b in range(n_buckets):
+        out.append(running)
+        running += counts.get(b, 0)
+    return out
+
+
+def literal_lookup(index: Column, values: Sequence[int]) -> Column:
+    """``values[index]`` for a small literal list, as a CASE expression."""
+    expr = None
+    for i, v in enumerate(values):
+        expr = (F.when(index == i, F.lit(v)) if expr is None
+                else expr.when(index == i, F.lit(v)))
+    return expr.otherwise(F.lit(None)) if expr is not None else F.lit(None)
