@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,12 +40,15 @@ class Fences:
 
 
 def fences(df: DataFrame, column: str, k: float = 1.5,
-           approximate: bool = False, accuracy: int = 100_000) -> Fences:
-    """Quartiles and fences of ``column`` (nulls and NaN skipped)."""
+           approximate: bool = False, accuracy: int = 100_000,
+           weight: str | None = None) -> Fences:
+    """Quartiles and fences of ``column`` (nulls and NaN skipped).
+    ``weight`` names a multiplicity column of pre-aggregated input (exact
+    quartiles only)."""
     if approximate:
         q1, q3 = approx_quantiles(df, column, [0.25, 0.75], accuracy)
     else:
-        q1, q3 = exact_quantiles(df, column, [0.25, 0.75])
+        q1, q3 = exact_quantiles(df, column, [0.25, 0.75], weight)
     if q1 is None:
         return Fences(column, None, None, None, None)
     lower, upper = iqr_fences(q1, q3, k)
@@ -58,19 +62,35 @@ def remove_outliers(df: DataFrame, column: str, k: float = 1.5,
 
 
 def chained_fences(df: DataFrame, columns: list[str], k: float = 1.5,
-                   approximate: bool = False) -> list[tuple[Fences, DataFrame]]:
+                   approximate: bool = False) -> list[Fences]:
     """Fence each column in turn over the survivors of the previous ones.
 
-    Returns, per column, its fences and the table those fences were
-    computed on. Taking all fences from the original table would be wrong:
-    the second column's quartiles move once the first column's outliers go.
+    Taking all fences from the original table would be wrong: the second
+    column's quartiles move once the first column's outliers go.
+
+    With exact quartiles, one pass first reduces ``df`` to the distinct
+    combinations of the fenced columns with their multiplicities (map-side
+    partial aggregation); every quartile is then computed on that compact,
+    persisted table instead of re-reading ``df`` for each step.
     """
-    out = []
-    current = df
-    for column in columns:
-        f = fences(current, column, k, approximate)
-        out.append((f, current))
-        current = current.where(f.inside())
+    out: list[Fences] = []
+    if approximate:
+        current = df
+        for column in columns:
+            f = fences(current, column, k, approximate=True)
+            out.append(f)
+            current = current.where(f.inside())
+        return out
+    combos = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_mult"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        current = combos
+        for column in columns:
+            f = fences(current, column, k, weight="_mult")
+            out.append(f)
+            current = current.where(f.inside())
+    finally:
+        combos.unpersist()
     return out
 
 
@@ -79,6 +99,6 @@ def remove_outliers_chained(df: DataFrame, columns: list[str], k: float = 1.5,
     """Successive outlier removal, each step on the previous survivors."""
     steps = chained_fences(df, columns, k, approximate)
     cond = None
-    for f, _ in steps:
+    for f in steps:
         cond = f.inside() if cond is None else cond & f.inside()
     return df.where(cond) if cond is not None else df

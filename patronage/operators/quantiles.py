@@ -8,7 +8,7 @@ next value. This is the definition pandas ``describe`` and Spark
 ``F.percentile`` keeps every distinct value in a single final buffer, which
 does not scale to high-cardinality columns. Instead:
 
-1. ``groupBy(value).count()`` collapses repeated values with map-side partial
+1. ``groupBy(value).agg(sum(weight))`` collapses repeated values with map-side partial
    aggregation, so a value that holds a third of all rows costs one row.
 2. One aggregate returns n and the number of distinct values d. When d is
    at most ``DISTINCT_PER_BUCKET``, a weighted ``percentile`` over the
@@ -42,11 +42,14 @@ MAX_BUCKETS = 1024
 CUT_ACCURACY = 20_000
 
 
-def usable_values(df: DataFrame, column: str | Column) -> DataFrame:
-    """Non-null, non-NaN values of ``column`` as a one-column ``v`` table."""
+def usable_values(df: DataFrame, column: str | Column,
+                  weight: str | None = None) -> DataFrame:
+    """Non-null, non-NaN values of ``column`` as a ``v`` table, with the
+    row weight ``w`` (1 unless a weight column is given)."""
     c = F.col(column) if isinstance(column, str) else column
     v = nan_to_null(c.cast("double")).alias("v")
-    return df.select(v).where(F.col("v").isNotNull())
+    w = (F.col(weight) if weight else F.lit(1)).cast("long").alias("w")
+    return df.select(v, w).where(F.col("v").isNotNull())
 
 
 def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
@@ -59,13 +62,14 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str | Column,
-                    probs: Sequence[float]) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
+                    weight: str | None = None) -> list[float | None]:
     """Exact interpolated quantiles of ``column`` (nulls and NaN skipped,
-    repeated values counted). Returns None for each probability when the
+    repeated values counted). ``weight`` names a column of row multiplicities
+    for pre-aggregated input. Returns None for each probability when the
     column has no usable value."""
-    distinct = (usable_values(df, column).groupBy("v")
-                .agg(F.count(F.lit(1)).alias("c"))
+    distinct = (usable_values(df, column, weight).groupBy("v")
+                .agg(F.sum("w").alias("c"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _select(distinct, probs)
@@ -136,7 +140,7 @@ def approx_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float]
                      accuracy: int = 100_000) -> list[float | None]:
     """Quantiles from Spark's one-pass approximate percentile. The rank of
     each result is within ``n / accuracy`` of the exact position."""
-    row = usable_values(df, column).agg(
+    row = usable_values(df, column).select("v").agg(
         F.percentile_approx("v", list(probs), accuracy).alias("q")).first()
     if row["q"] is None:
         return [None] * len(probs)

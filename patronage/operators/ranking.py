@@ -64,7 +64,7 @@ def _positions(df: DataFrame, keys: Sequence[str], weight: Column, descending: b
                n_rows: int, sample_from: DataFrame) -> DataFrame:
     """Adds ``_before``: the total weight of rows strictly before each row in
     the global order. Keys of ``df`` must be unique."""
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_rows / ROWS_PER_BUCKET)))
+    n_buckets = min(MAX_BUCKETS, max(2, math.ceil(n_rows / ROWS_PER_BUCKET)))
     cuts = (_cut_points(sample_from, keys, n_rows, n_buckets, descending)
             if n_buckets > 1 else [])
     key = F.struct(*[F.col(k) for k in keys])
@@ -85,13 +85,23 @@ def _positions(df: DataFrame, keys: Sequence[str], weight: Column, descending: b
             .drop("_w", "_b", "_inb", "_off"))
 
 
+def _small(n_rows: int) -> bool:
+    return n_rows <= ROWS_PER_BUCKET
+
+
 def rank_by(df: DataFrame, keys: Sequence[str], descending: bool = True,
-            rank_col: str = "rank") -> DataFrame:
+            rank_col: str = "rank", n_rows: int | None = None) -> DataFrame:
     """``df`` with ``rank_col`` = 1 + number of rows strictly before the row
-    in the order of ``keys`` (all ascending or all descending)."""
-    n_rows = df.count()
-    if n_rows == 0:
-        return df.withColumn(rank_col, F.lit(None).cast("long")).limit(0)
+    in the order of ``keys`` (all ascending or all descending).
+
+    ``n_rows`` is an upper bound on the rows of ``df`` when the caller
+    already knows one; otherwise the rows are counted. Inputs of at most
+    ``ROWS_PER_BUCKET`` rows are ranked in one window partition.
+    """
+    n_rows = df.count() if n_rows is None else n_rows
+    if _small(n_rows):
+        w = Window.orderBy(*_order(keys, descending))
+        return df.withColumn(rank_col, F.rank().over(w).cast("long"))
     distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = _positions(distinct, keys, F.col("_cnt"), descending, n_rows, df)
     renamed = ranked.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
@@ -104,13 +114,14 @@ def rank_by(df: DataFrame, keys: Sequence[str], descending: bool = True,
 
 
 def number_rows(df: DataFrame, keys: Sequence[str], descending: bool = False,
-                number_col: str = "rank") -> DataFrame:
+                number_col: str = "rank", n_rows: int | None = None) -> DataFrame:
     """``df`` with ``number_col`` numbering rows 1..n in the order of
     ``keys``; full ties take consecutive numbers in an arbitrary order."""
+    n_rows = df.count() if n_rows is None else n_rows
+    if _small(n_rows):
+        w = Window.orderBy(*_order(keys, descending))
+        return df.withColumn(number_col, F.row_number().over(w).cast("long"))
     with_id = df.withColumn("_uid", F.monotonically_increasing_id())
-    n_rows = with_id.count()
-    if n_rows == 0:
-        return df.withColumn(number_col, F.lit(None).cast("long")).limit(0)
     all_keys = list(keys) + ["_uid"]
     pos = _positions(with_id, all_keys, F.lit(1).cast("long"), descending, n_rows, with_id)
     return pos.withColumn(number_col, (F.col("_before") + 1).cast("long")).drop("_before", "_uid")

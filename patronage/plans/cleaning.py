@@ -59,7 +59,7 @@ def prepare(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR) -> DataFrame:
 
 
 def cleaning_fences(prepared: DataFrame, approximate: bool = False,
-                    k: float = 1.5) -> list[tuple[Fences, DataFrame]]:
+                    k: float = 1.5) -> list[Fences]:
     return chained_fences(prepared, FENCED, k, approximate)
 
 
@@ -68,14 +68,14 @@ def clean_profiles(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR,
     """The clean table: one row per surviving input row, values unchanged."""
     prepared = prepare(raw, as_of_year)
     steps = cleaning_fences(prepared, approximate, k)
-    cond = steps[0][0].inside() & steps[1][0].inside()
+    cond = steps[0].inside() & steps[1].inside()
     return prepared.where(cond)
 
 
 def _stage_flags(raw: DataFrame, as_of_year: int | None, k: float):
     aged = derive_age(raw, as_of_year)
     prepared = aged.select(*CLEAN_NAMES).where(complete(CLEAN_NAMES))
-    (income, _), (age, _) = cleaning_fences(prepared, k=k)
+    income, age = cleaning_fences(prepared, k=k)
     ok = complete(CLEAN_NAMES)
     return aged, ok, income.inside(), age.inside(), (income, age)
 
@@ -115,7 +115,7 @@ def outlier_fences_chained(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR,
     """The fences cleaning applies: Income over the prepared table, Age over
     the Income survivors, with the rows tested and kept by each."""
     prepared = prepare(raw, as_of_year)
-    (income, _), (age, _) = cleaning_fences(prepared, k=k)
+    income, age = cleaning_fences(prepared, k=k)
     agg = prepared.agg(
         F.count(F.lit(1)).alias("n0"),
         F.count_if(income.inside()).alias("n1"),

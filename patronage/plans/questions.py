@@ -47,10 +47,18 @@ def _age(df: DataFrame, as_of_year: int | None) -> Column:
     return age_from_birth_year("Year_Birth", as_of_year)
 
 
-def wine_threshold(df: DataFrame, factor: float = 1.5) -> float | None:
-    """``factor`` times the mean of non-null wine spend (one scan)."""
-    mean = df.agg(F.avg(F.col("MntWines").cast("double"))).first()[0]
-    return None if mean is None else factor * mean
+def wine_threshold(df: DataFrame, factor: float = 1.5) -> tuple[float | None, int]:
+    """``factor`` times the mean of non-null wine spend, and the row count
+    (an upper bound for the ranking), in one scan."""
+    row = df.agg(F.avg(F.col("MntWines").cast("double")).alias("m"),
+                 F.count(F.lit(1)).alias("n")).first()
+    return (None if row["m"] is None else factor * row["m"]), int(row["n"])
+
+
+def _no_rows(df: DataFrame, as_of_year: int | None) -> DataFrame:
+    return df.select(F.lit(None).cast("long").alias("rank"), "ID",
+                     _age(df, as_of_year).alias("Age"), "Education", "Marital_Status",
+                     "Income", "MntWines").limit(0)
 
 
 def top_wine_spenders(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
@@ -61,15 +69,15 @@ def top_wine_spenders(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
     ``id_as_text`` compares the ID tie-break as decimal text (so 9 ranks
     ahead of 10). The threshold is a literal, so the filter reaches the scan.
     """
-    threshold = wine_threshold(df, factor)
+    threshold, n_rows = wine_threshold(df, factor)
     if threshold is None:
-        return df.select(*[F.lit(None).alias(c) for c in RANKED_COLUMNS]).limit(0)
+        return _no_rows(df, as_of_year)
     id_key = F.col("ID").cast("string") if id_as_text else F.col("ID")
     kept = (df.where(F.col("MntWines") > F.lit(threshold))
             .select("ID", _age(df, as_of_year).alias("Age"), "Education",
                     "Marital_Status", "Income", "MntWines",
                     nan_to_null("Income").alias("_inc"), id_key.alias("_id")))
-    ranked = rank_by(kept, ["MntWines", "_inc", "_id"], descending=True)
+    ranked = rank_by(kept, ["MntWines", "_inc", "_id"], descending=True, n_rows=n_rows)
     return ranked.select(*RANKED_COLUMNS)
 
 
@@ -77,15 +85,16 @@ def top_wine_spenders_numbered(df: DataFrame, as_of_year: int | None = AS_OF_YEA
                                factor: float = 1.5) -> DataFrame:
     """Heavy wine spenders with ID, birth year and income present, numbered
     1..n ascending by wine, income and ID (full ties in arbitrary order)."""
-    threshold = wine_threshold(df, factor)
+    threshold, n_rows = wine_threshold(df, factor)
     if threshold is None:
-        return df.select(*[F.lit(None).alias(c) for c in RANKED_COLUMNS]).limit(0)
+        return _no_rows(df, as_of_year)
     age = _age(df, as_of_year)
     kept = (df.where((F.col("MntWines") > F.lit(threshold)) & F.col("ID").isNotNull()
                      & age.isNotNull() & nan_to_null("Income").isNotNull())
             .select("ID", age.alias("Age"), "Education", "Marital_Status", "Income",
                     "MntWines"))
-    numbered = number_rows(kept, ["MntWines", "Income", "ID"], descending=False)
+    numbered = number_rows(kept, ["MntWines", "Income", "ID"], descending=False,
+                           n_rows=n_rows)
     return numbered.select(*RANKED_COLUMNS)
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.operators import code_lines as code
 from patronage.operators import profiling, stats
 from patronage.operators.outliers import remove_outliers
-from patronage.operators.segments import SegmentRules, classify_segments
+from patronage.operators import segments as segment_ops
 from patronage.plans import cleaning, lines, partials, questions
+from patronage.session import write_scratch_table
 from patronage.sources.exports import parse_export_lines, skip_first_lines, split_export_lines
 from patronage.sources.tables import read_table
 
@@ -35,7 +36,9 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = parse_export_lines(_lines(spark, data_dir), keep_position=False)
+    """Parse every export file once into a typed table, then clean it."""
+    typed = write_scratch_table(
+        parse_export_lines(_lines(spark, data_dir), keep_position=False), "typed-exports")
     return cleaning.clean_profiles(typed, AS_OF_YEAR)
 
 
@@ -114,8 +117,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.customer_segments(_raw(spark, data_dir))
 
 
-def classify_segments_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_segments(_raw(spark, data_dir), SegmentRules())
+def classify_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_ops.classify_segments(_raw(spark, data_dir))
 
 
 def segment_id_bags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/patronage/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder below the checkpoint root and
+    return a DataFrame reading it back.
+
+    Used between stages of a pipeline: later steps scan a typed columnar
+    table (with filter pushdown and column pruning) instead of re-running
+    the upstream parsing, and a lost executor cannot take the stage with it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 
