@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -49,6 +50,16 @@ def third_token(date_text: str | Column = "Dt_Customer") -> Column:
     return F.get(F.split(_col(date_text), "/", -1), 2)
 
 
+def greater_than(df_types: dict[str, str], column: str, bound: float) -> Column:
+    """``column > bound`` written in the column's own type where it is a
+    whole number (``x > t`` is ``x > floor(t)`` for integers), so that the
+    comparison needs no cast and reaches the Parquet scan as a pushed filter."""
+    dtype = df_types.get(column)
+    if dtype in ("bigint", "int", "smallint", "tinyint") and math.isfinite(bound):
+        return F.col(column) > F.lit(math.floor(bound)).cast(dtype)
+    return F.col(column) > F.lit(float(bound))
+
+
 def iqr_fences(q1: float, q3: float, k: float = 1.5) -> tuple[float, float]:
     """Tukey fences ``(q1 - k*IQR, q3 + k*IQR)``."""
     iqr = q3 - q1

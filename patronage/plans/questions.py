@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import (
     age_from_birth_year,
+    greater_than,
     nan_to_null,
     third_token,
     total_spend,
@@ -73,7 +74,7 @@ def top_wine_spenders(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
     if threshold is None:
         return _no_rows(df, as_of_year)
     id_key = F.col("ID").cast("string") if id_as_text else F.col("ID")
-    kept = (df.where(F.col("MntWines") > F.lit(threshold))
+    kept = (df.where(greater_than(dict(df.dtypes), "MntWines", threshold))
             .select("ID", _age(df, as_of_year).alias("Age"), "Education",
                     "Marital_Status", "Income", "MntWines",
                     nan_to_null("Income").alias("_inc"), id_key.alias("_id")))
@@ -89,7 +90,8 @@ def top_wine_spenders_numbered(df: DataFrame, as_of_year: int | None = AS_OF_YEA
     if threshold is None:
         return _no_rows(df, as_of_year)
     age = _age(df, as_of_year)
-    kept = (df.where((F.col("MntWines") > F.lit(threshold)) & F.col("ID").isNotNull()
+    kept = (df.where(greater_than(dict(df.dtypes), "MntWines", threshold)
+                     & F.col("ID").isNotNull()
                      & age.isNotNull() & nan_to_null("Income").isNotNull())
             .select("ID", age.alias("Age"), "Education", "Marital_Status", "Income",
                     "MntWines"))

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import format_id_list, format_record
 from patronage.functions.parse import BOM
 
+# Null marker for reading: a character no export holds, so that a quoted
+# empty field reads back as an empty string and only an unquoted empty field
+# reads as null.
+_NEVER_WRITTEN = "\u0000"
+
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -22,11 +27,11 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Fa
                     order: Sequence[Column | str] | None = None,
                     mode: str = "overwrite") -> None:
     """Delimited text without an index column; with ``order`` the part files
-    hold the rows in that global order."""
+    hold the rows in that global order. Nulls are written as nothing and
+    empty strings as ``""``, so the two stay apart."""
     out = df.orderBy(*order) if order else df
     (out.write.mode(mode).options(**_KEEP_SPACES)
-     .option("sep", sep).option("header", str(header).lower())
-     .option("emptyValue", "").csv(path))
+     .option("sep", sep).option("header", str(header).lower()).csv(path))
 
 
 def write_clean_csv(df: DataFrame, path: str, bom: bool = True, sep: str = ";") -> None:
@@ -56,4 +61,5 @@ def read_clean_csv(spark, path: str, schema) -> DataFrame:
     """Read a clean table written by ``write_clean_csv`` back with its schema;
     the header (and its byte-order mark) is skipped in every part file."""
     return (spark.read.schema(schema).options(**_KEEP_SPACES)
-            .option("sep", ";").option("header", "true").csv(path))
+            .option("sep", ";").option("header", "true")
+            .option("nullValue", _NEVER_WRITTEN).csv(path))
