@@ -11,9 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-number field: optional minus sign and ASCII digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_CORE = r"-?[0-9]+"
 # Decimal field: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_CORE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+# Anchored at both ends; \z rather than $, which would also accept a value
+# followed by a final line break.
+INTEGER_PATTERN = rf"^{INTEGER_CORE}\z"
+DECIMAL_PATTERN = rf"^{DECIMAL_CORE}\z"
 
 BOM = "\ufeff"
 

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.parse import (
     BOM,
+    DECIMAL_CORE,
     DECIMAL_PATTERN,
+    INTEGER_CORE,
     INTEGER_PATTERN,
     field,
     read_decimal,
@@ -25,6 +27,7 @@ from patronage.functions.parse import (
 from patronage.operators.profiling import null_profile
 from patronage.operators.segments import REPORTED, SegmentMeans, SegmentRules, id_lists, segment_of
 from patronage.schema import EXPORT_WIDTH, RAW_NAMES
+from patronage.session import write_scratch_table
 from patronage.sources.exports import HEADER_FIRST_FIELD, export_fields, parse_export_lines
 
 # 1-based export positions of the fields the compiled jobs read.
@@ -96,21 +99,27 @@ def _decimal(fields: Column, position: int) -> Column:
     return read_decimal(field(fields, position))
 
 
-def _readable(fields: Column, position: int, pattern: str = DECIMAL_PATTERN) -> Column:
-    return F.coalesce(field(fields, position).rlike(pattern), F.lit(False))
+def _accepted_line_pattern() -> str:
+    """One regex for a line the mean and segment jobs can read: an integer
+    ID in field 1, a decimal Income in field 5 and decimal amounts in fields
+    10 to 15, with any fields after them. No field pattern can contain ';',
+    so the match is unambiguous and costs one pass over the line."""
+    any_field = "[^;]*"
+    fields = [INTEGER_CORE] + [any_field] * 3 + [DECIMAL_CORE] + [any_field] * 4 \
+        + [DECIMAL_CORE] * len(AMOUNT_FIELDS)
+    return "^" + ";".join(f"(?:{f})" for f in fields) + r"(?:;[\s\S]*)?\z"
+
+
+ACCEPTED_LINE = _accepted_line_pattern()
 
 
 def unparseable_rows(lines: DataFrame) -> DataFrame:
     """Quarantine: lines the mean and segment jobs skip because the ID,
     Income or an amount does not read (headers and blank lines included).
     Columns: file_name, line_no, line (after removing one trailing '\\r')."""
-    f = F.col("fields")
-    ok = (F.size(f) >= AMOUNT_FIELDS[-1]) & _readable(f, ID_FIELD, INTEGER_PATTERN) \
-        & _readable(f, INCOME_FIELD)
-    for p in AMOUNT_FIELDS:
-        ok = ok & _readable(f, p)
-    return (_fields(lines).where(~ok)
-            .select("file_name", "line_no", F.col("text").alias("line")))
+    text = strip_cr("line")
+    return (lines.select("file_name", "line_no", text.alias("line"))
+            .where(~F.col("line").rlike(ACCEPTED_LINE)))
 
 
 def _amount_sum(fields: Column) -> Column:
@@ -134,22 +143,30 @@ def line_means(lines: DataFrame) -> DataFrame:
 def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Gold and Silver ID lists as the compiled question 3 computes them.
 
-    The means come first (one scan, a bounded one-row result), then each
+    Each line's ID, income, six-amount total and date parts are parsed once
+    and written as a compact table in the shared scratch folder (the stored
+    intermediate the mean and classification steps read). The means come
+    from that table (each over the lines where its own value reads), then a
     line is classified when its ID, Income and six amounts read and its date
     field has at least three '/'-parts; the year is the third part.
+
+    Without the stored table, the segment filter would be pushed down into
+    the parsing projection and every field would be split and parsed again
+    for each reference.
     """
-    means_row = line_means(lines).first()
-    means = SegmentMeans(means_row["mean_income"], means_row["mean_total_spent"])
     f = F.col("fields")
     parts = F.split(field(f, DATE_FIELD), "/", -1)
-    year = F.when(F.size(parts) >= 3, F.get(parts, 2))
-    income, total = _decimal(f, INCOME_FIELD), _amount_sum(f)
-    ident = read_integer(field(f, ID_FIELD), "long")
-    classified = (_fields(lines)
-                  .select(ident.alias("ID"),
-                          segment_of(means, rules, income=income, total=total,
-                                     year=year).alias("category"))
-                  .where(F.col("ID").isNotNull() & F.col("category").isNotNull()))
+    parsed = write_scratch_table(_fields(lines).select(
+        read_integer(field(f, ID_FIELD), "long").alias("ID"),
+        _decimal(f, INCOME_FIELD).alias("income"),
+        _amount_sum(f).alias("total"),
+        F.when(F.size(parts) >= 3, F.get(parts, 2)).alias("year")), "line-segments")
+    means_row = parsed.agg(F.avg("income").alias("i"), F.avg("total").alias("s")).first()
+    means = SegmentMeans(means_row["i"], means_row["s"])
+    classified = (parsed.where(F.col("ID").isNotNull())
+                  .select("ID", segment_of(means, rules, income=F.col("income"),
+                                           total=F.col("total"),
+                                           year=F.col("year")).alias("category")))
     return id_lists(classified, REPORTED)
 
 
@@ -158,49 +175,53 @@ def null_profile_exports(lines: DataFrame) -> DataFrame:
     return null_profile(parse_export_lines(lines, keep_position=False), RAW_NAMES)
 
 
+# Type codes for inference, from narrowest to widest.
+_EMPTY, _INT, _LONG, _DOUBLE, _STRING = 0, 1, 2, 3, 4
+
+
+def _type_code(v: Column) -> Column:
+    whole = v.rlike(INTEGER_PATTERN)
+    return (F.when(v.isNull() | (v == ""), F.lit(_EMPTY))
+            .when(whole & v.try_cast("int").isNotNull(), F.lit(_INT))
+            .when(whole & v.try_cast("long").isNotNull(), F.lit(_LONG))
+            .when(v.rlike(DECIMAL_PATTERN), F.lit(_DOUBLE))
+            .otherwise(F.lit(_STRING)))
+
+
 def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Typed rows whose column names come from the export header and whose
     types are inferred from the values.
 
     Names: the most common header layout (first field 'ID', byte-order mark
-    removed); an empty name becomes ``_c<position>``. Types: a column whose
-    non-empty values all read as whole numbers becomes int (long when a value
-    needs it), then double when all read as decimals, else string; a column
-    with no values stays string. Inference is one aggregation pass over the
-    data lines; the typed rows are a projection of the same lines.
+    removed); an empty name becomes ``_c<position>``. Types: the narrowest of
+    int, long, double and string that reads every non-empty value of the
+    column; a column with no values stays string. Inference is one
+    aggregation pass (the widest type code per column) over the data lines;
+    the typed rows are a projection of the same lines.
     """
     text = strip_bom(strip_cr("line"))
     cells = lines.select("file_name", "line_no", text.alias("text")) \
         .withColumn("fields", split_fields("text", sep))
     headers = (cells.where(F.get("fields", 0) == HEADER_FIRST_FIELD)
-               .groupBy("fields").count()
-               .orderBy(F.col("count").desc(), F.size("fields").desc()).first())
+               .groupBy(F.concat_ws(sep, "fields").alias("header")).count()
+               .orderBy(F.col("count").desc(), F.length("header").desc()).first())
     if headers is None:
         names = list(RAW_NAMES)
     else:
-        names = [n if n != "" else f"_c{i}" for i, n in enumerate(headers["fields"])]
+        names = [n if n != "" else f"_c{i}"
+                 for i, n in enumerate(headers["header"].split(sep))]
     data = cells.where((F.col("text") != "") & (F.get("fields", 0) != HEADER_FIRST_FIELD))
-    checks = []
-    for i in range(len(names)):
-        v = F.get("fields", i)
-        present = v.isNotNull() & (v != "")
-        checks += [
-            F.count_if(present).alias(f"p{i}"),
-            F.count_if(present & v.rlike(INTEGER_PATTERN)
-                       & v.try_cast("int").isNotNull()).alias(f"i{i}"),
-            F.count_if(present & v.rlike(INTEGER_PATTERN)
-                       & v.try_cast("long").isNotNull()).alias(f"l{i}"),
-            F.count_if(present & v.rlike(DECIMAL_PATTERN)).alias(f"d{i}")]
-    stats = data.agg(*checks).first()
+    codes = data.agg(*[F.max(_type_code(F.get("fields", i))).alias(f"t{i}")
+                       for i in range(len(names))]).first()
     typed = []
     for i, name in enumerate(names):
-        present = stats[f"p{i}"]
         v = F.get("fields", i)
-        if present and stats[f"i{i}"] == present:
+        code = codes[f"t{i}"] if codes[f"t{i}"] is not None else _EMPTY
+        if code == _INT:
             col = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("int"))
-        elif present and stats[f"l{i}"] == present:
+        elif code == _LONG:
             col = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("long"))
-        elif present and stats[f"d{i}"] == present:
+        elif code == _DOUBLE:
             col = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
         else:
             col = F.when(v != "", v)

@@ -18,17 +18,17 @@ from patronage.operators import segments as segment_ops
 from patronage.plans import cleaning, lines, partials, questions
 from patronage.session import write_scratch_table
 from patronage.sources.exports import parse_export_lines, skip_first_lines, split_export_lines
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_table, spread
 
 AS_OF_YEAR = cleaning.AS_OF_YEAR
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profiles_raw")
+    return spread(read_table(spark, data_dir, "profiles_raw"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "profile_lines")
+    return spread(read_table(spark, data_dir, "profile_lines"))
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +242,8 @@ def partial_means_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # Source tree.
 
 def code_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code.code_lines_per_file(read_table(spark, data_dir, "source_files"))
+    return code.code_lines_per_file(spread(read_table(spark, data_dir, "source_files")))
 
 
 def code_lines_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code.code_lines_by_extension(read_table(spark, data_dir, "source_files"))
+    return code.code_lines_by_extension(spread(read_table(spark, data_dir, "source_files")))
