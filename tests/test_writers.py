@@ -48,3 +48,18 @@ def test_id_lists(spark):
     write_id_lists(df, out)
     text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
     assert sorted(text.splitlines()) == ["Gold\t1,5,9", "Silver\t2"]
+
+
+def test_delimited_readers(spark, sf001):
+    from patronage.sources.delimited import read_declared, read_inferred, read_positional
+    clean = clean_profiles(read_table(spark, sf001, "profiles_raw"))
+    out = os.path.join(tempfile.mkdtemp(prefix="patronage-out-"), "clean")
+    write_clean_csv(clean.repartition(2), out)
+    declared = read_declared(spark, out, CLEAN_SCHEMA)
+    assert declared.count() == clean.count()
+    assert normalised(declared.where("Education <> ''").collect()) == \
+        normalised(clean.where("Education <> ''").collect())
+    inferred = read_inferred(spark, out)
+    assert inferred.columns[0] == "ID" and dict(inferred.dtypes)["Income"] == "double"
+    positional = read_positional(spark, out)
+    assert positional.count() == clean.count() + 2          # one header per part file
