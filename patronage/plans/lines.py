@@ -227,3 +227,23 @@ def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
             col = F.when(v != "", v)
         typed.append(col.alias(name))
     return data.select("file_name", "line_no", *typed)
+
+
+def resent_export_lines(lines: DataFrame) -> DataFrame:
+    """Data lines whose exact text (after removing one trailing '\\r' and a
+    leading byte-order mark) occurs more than once across the exports: a
+    customer re-sent in the same or a later file. Columns: line, copies,
+    files (distinct files holding it), first_file and last_file (smallest
+    and largest file name). Grouping by the text pre-aggregates on the map
+    side, so a line repeated very often costs one partial row per task."""
+    text = strip_bom(strip_cr("line"))
+    data = (lines.select("file_name", text.alias("line"))
+            .where((F.col("line") != "") & (F.substring_index("line", ";", 1)
+                                            != F.lit(HEADER_FIRST_FIELD))))
+    per_file = data.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    return (per_file.groupBy("line")
+            .agg(F.sum("n").cast("long").alias("copies"),
+                 F.count(F.lit(1)).cast("long").alias("files"),
+                 F.min("file_name").alias("first_file"),
+                 F.max("file_name").alias("last_file"))
+            .where(F.col("copies") > 1))

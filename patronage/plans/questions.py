@@ -29,6 +29,8 @@ from patronage.operators.segments import (
     SegmentRules,
     classify_segments,
     id_lists,
+    segment_means,
+    segment_of,
 )
 from patronage.plans.cleaning import AS_OF_YEAR
 from patronage.schema import RANKED_COLUMNS
@@ -157,3 +159,23 @@ def spend_partials_by_cohort(df: DataFrame) -> DataFrame:
         for i, m in enumerate(["MntWines", "Income", "total_spent"])]
     return agg.select("year", F.inline(F.array(*metric_rows)))
 
+
+
+def segment_sizes(df: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """``(category, rows, customers)`` per non-empty segment: the rows that
+    get it and their distinct IDs. A compact summary of the ID lists that
+    stays small however large the segments grow."""
+    pairs = classify_segments(df, rules)
+    per_id = pairs.groupBy("category", "ID").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.groupBy("category").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("customers"))
+
+
+def cohort_segment_counts(df: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """``(year, category, cnt)``: rows per enrolment-year token and segment
+    (null category for rows without one, null year for a missing date)."""
+    means = segment_means(df)
+    return (df.groupBy(year_token().alias("year"),
+                       segment_of(means, rules).alias("category"))
+            .agg(F.count(F.lit(1)).alias("cnt")))

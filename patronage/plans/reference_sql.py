@@ -120,7 +120,7 @@ def _segments_sql(source: str, strict_paper: bool = False, low: bool = True) ->
     return f"""
 b AS (SELECT ID, {_INCOME} AS inc, {_AMOUNT_SUM} AS total, {_YEAR} AS yr FROM {source}),
 m AS (SELECT avg(inc) AS mi, avg(total) AS ms FROM b),
-seg AS (SELECT ID, CASE
+seg AS (SELECT ID, yr, CASE
     WHEN yr IS NULL OR inc IS NULL OR total IS NULL THEN NULL
     WHEN inc > 69500 AND total > 1.5 * ms AND yr = '21' THEN 'Gold'
     WHEN inc > 69500 AND total > 1.5 * ms THEN 'Silver'{low_cases}
@@ -333,6 +333,23 @@ SELECT count(w) AS cnt, coalesce(sum(w), 0) AS total,
               THEN TRY_CAST(f[10] AS DOUBLE) END AS w FROM data)"""
 
 
+SEGMENT_SIZES = "WITH " + _segments_sql("profiles_raw") + """
+SELECT category, count(*) AS rows, count(DISTINCT ID) AS customers FROM seg
+WHERE category IS NOT NULL GROUP BY category"""
+
+COHORT_SEGMENT_COUNTS = "WITH " + _segments_sql("profiles_raw") + """
+SELECT yr AS year, category, count(*) AS cnt FROM seg GROUP BY 1, 2"""
+
+RESENT_EXPORT_LINES = f"""
+WITH l AS (SELECT file_name, {_TEXT} AS t FROM profile_lines),
+d AS (SELECT file_name, CASE WHEN starts_with(t, chr(65279)) THEN substr(t, 2) ELSE t END AS line
+      FROM l)
+SELECT line, count(*) AS copies, count(DISTINCT file_name) AS files,
+       min(file_name) AS first_file, max(file_name) AS last_file
+FROM d WHERE line <> '' AND split_part(line, ';', 1) <> 'ID'
+GROUP BY line HAVING count(*) > 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query whose result SQL can state."""
     return {
@@ -381,4 +398,7 @@ def reference_sql() -> dict[str, str]:
         "education_counts_stream": EDUCATION_COUNTS_STREAM,
         "wine_mean_stream": WINE_MEAN_STREAM,
         "segments_stream": CUSTOMER_SEGMENTS,
+        "segment_sizes": SEGMENT_SIZES,
+        "cohort_segment_counts": COHORT_SEGMENT_COUNTS,
+        "resent_export_lines": RESENT_EXPORT_LINES,
     }

@@ -133,6 +133,14 @@ def low_value_segments_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.low_value_segments(_raw(spark, data_dir), strict_paper=True)
 
 
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.segment_sizes(_raw(spark, data_dir))
+
+
+def cohort_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.cohort_segment_counts(_raw(spark, data_dir))
+
+
 def spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.spend_thresholds(_raw(spark, data_dir))
 
@@ -225,6 +233,10 @@ def means_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_means(_lines(spark, data_dir))
 
 
+def resent_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.resent_export_lines(_lines(spark, data_dir))
+
+
 def segments_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.segments_from_lines(_lines(spark, data_dir))
 
