@@ -4,7 +4,6 @@ import glob
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from patronage.plans.jobs import CLEAN_SCHEMA
 from patronage.plans.cleaning import clean_profiles
