@@ -63,11 +63,19 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
 
 
 def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
-                    weight: str | None = None) -> list[float | None]:
+                    weight: str | None = None,
+                    max_distinct: int | None = None) -> list[float | None]:
     """Exact interpolated quantiles of ``column`` (nulls and NaN skipped,
     repeated values counted). ``weight`` names a column of row multiplicities
-    for pre-aggregated input. Returns None for each probability when the
-    column has no usable value."""
+    for pre-aggregated input. ``max_distinct`` is a known bound on the number
+    of distinct values (e.g. the row count of a pre-aggregated table); when
+    it is within ``DISTINCT_PER_BUCKET`` one weighted ``percentile`` answers
+    directly. Returns None for each probability when the column has no
+    usable value."""
+    if max_distinct is not None and max_distinct <= DISTINCT_PER_BUCKET:
+        row = usable_values(df, column, weight).agg(
+            F.percentile("v", list(probs), F.col("w")).alias("q")).first()
+        return [None] * len(probs) if row["q"] is None else [float(x) for x in row["q"]]
     distinct = (usable_values(df, column, weight).groupBy("v")
                 .agg(F.sum("w").alias("c"))
                 .persist(StorageLevel.MEMORY_AND_DISK))

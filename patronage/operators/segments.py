@@ -95,12 +95,13 @@ def id_lists(pairs: DataFrame, keep: Sequence[str] = REPORTED, distinct: bool =
     ID is kept, as often as it occurs.
     """
     rows = pairs.where(F.col("category").isin(list(keep))).select("category", "ID")
-    if distinct:
-        rows = rows.distinct()
     asc = not descending
+    # Every copy of an ID falls in the same chunk, so a per-chunk set removes
+    # repeats (map-side as well) without a separate distinct shuffle.
+    collect = F.collect_set if distinct else F.collect_list
     chunks = (rows.withColumn("_chunk", F.shiftright("ID", ID_CHUNK_BITS))
               .groupBy("category", "_chunk")
-              .agg(F.sort_array(F.collect_list("ID"), asc=asc).alias("_ids")))
+              .agg(F.sort_array(collect("ID"), asc=asc).alias("_ids")))
     lists = chunks.groupBy("category").agg(
         F.sort_array(F.collect_list(F.struct("_chunk", "_ids")), asc=asc).alias("_parts"))
     return lists.select("category",

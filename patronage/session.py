@@ -77,13 +77,3 @@ def write_scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    Used where a plan would otherwise re-run a long chain of aggregate-then-
-    filter steps; the reliable checkpoint survives executor loss.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
