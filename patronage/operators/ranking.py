@@ -1,38 +1,56 @@
 """Global ranks and row numbers without a single-partition window.
 
-``Window.orderBy`` with no partition key moves every row to one task. Here
-the sort keys are split at sampled cut points into ordered buckets; each
-bucket is ranked in its own window partition and shifted by the number of
-rows in earlier buckets (a table of at most ``MAX_BUCKETS`` rows, broadcast).
+``Window.orderBy`` with no partition key moves every row to one task. For
+inputs above ``ROWS_PER_PARTITION`` rows the global order is built the way a
+distributed sort builds it:
+
+1. The rows are range-partitioned on the sort keys (Spark samples the keys to
+   choose partition bounds and finds a row's partition by binary search) and
+   sorted within each partition; partition ``p`` then holds a contiguous
+   stretch of the global order.
+2. One Arrow pass per partition (``mapInArrow``) records, for every row, the
+   weight of the rows before it in its partition. A running total in
+   partition order is not expressible with built-in operators without a
+   second shuffle; Arrow keeps 64-bit keys exact.
+3. The result is written to a scratch table below the checkpoint folder, so
+   the partition numbers and positions are fixed from here on (a recomputed
+   task cannot draw other partition bounds).
+4. Per-partition totals (one row per partition, a table whose size is the
+   number of partitions) give each partition's offset; they are broadcast
+   and added to the in-partition positions.
 
 * ``rank_by``: rank = 1 + rows strictly before, so rows equal in every key
-  share a rank and the next rank skips. Rows are first collapsed to distinct
-  keys with counts (map-side partial aggregation), so a key repeated by a
-  third of the table is one row in the sort, and cut points on the full
-  composite key split a hot leading value across buckets. Ranks are joined
-  back to the rows; adaptive execution splits a skewed join partition.
+  share a rank and the next rank skips. Rows first collapse to distinct keys
+  with counts (map-side partial aggregation), so a key repeated by a third of
+  the table is one row in the sort and the range bounds see only distinct
+  keys; a hot leading value with many distinct second keys spreads over many
+  partitions. Ranks are joined back to the rows; adaptive execution splits a
+  skewed join partition.
 * ``number_rows``: 1..n with no gaps or shared numbers; rows equal in every
   key get consecutive numbers in an arbitrary order (a per-row id breaks the
-  tie, so all sort keys are unique and no join is needed).
+  tie, so all keys are unique and no join is needed).
 
-Keys are compared as in the requested direction with nulls lowest
-(last when descending, first when ascending). NaN must be turned into null
-by the caller, since Spark orders NaN above every number.
+Keys are compared in the requested direction with nulls lowest (last when
+descending, first when ascending). NaN must be turned into null by the
+caller, since Spark orders NaN above every number.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from patronage.operators.buckets import bucket_of
+from patronage.session import write_scratch_table
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 512
-SAMPLES_PER_BUCKET = 64
+ROWS_PER_PARTITION = 2_000_000
+# Partition totals are broadcast; this many partitions cover 10^12 rows.
+MAX_PARTITIONS = 500_000
 
 
 def _order(keys: Sequence[str], descending: bool) -> list[Column]:
@@ -40,53 +58,40 @@ def _order(keys: Sequence[str], descending: bool) -> list[Column]:
             for k in keys]
 
 
-def _cut_points(df: DataFrame, keys: Sequence[str], n_rows: int, n_buckets: int,
-                descending: bool) -> list[Column]:
-    """Up to ``n_buckets - 1`` distinct composite cut points, in bucket order,
-    from a bounded random sample of the keys."""
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / max(n_rows, 1))
-    sample = (df.select(*keys).sample(fraction=fraction, seed=20210314)
-              .orderBy(*_order(keys, descending)).collect())
-    if len(sample) < 2:
-        return []
-    step = len(sample) / n_buckets
-    picked: list[tuple] = []
-    for i in range(1, n_buckets):
-        row = tuple(sample[min(len(sample) - 1, int(step * i))])
-        if not picked or picked[-1] != row:
-            picked.append(row)
-    types = dict(df.select(*keys).dtypes)
-    return [F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, row)])
-            for row in picked]
+def _weights_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append ``_inb``: the total ``_w`` of the earlier rows of the partition."""
+    total = 0
+    for batch in batches:
+        w = batch.column("_w")
+        before = pc.add(pc.subtract(pc.cumulative_sum(w), w), pa.scalar(total, pa.int64()))
+        total += pc.sum(w).as_py() or 0
+        yield batch.append_column("_inb", before)
 
 
 def _positions(df: DataFrame, keys: Sequence[str], weight: Column, descending: bool,
-               n_rows: int, sample_from: DataFrame) -> DataFrame:
+               n_rows: int) -> DataFrame:
     """Adds ``_before``: the total weight of rows strictly before each row in
     the global order. Keys of ``df`` must be unique."""
-    n_buckets = min(MAX_BUCKETS, max(2, math.ceil(n_rows / ROWS_PER_BUCKET)))
-    cuts = (_cut_points(sample_from, keys, n_rows, n_buckets, descending)
-            if n_buckets > 1 else [])
-    key = F.struct(*[F.col(k) for k in keys])
-    bucketed = df.withColumn("_w", weight).withColumn(
-        "_b", bucket_of(key, cuts, descending) if cuts else F.lit(0))
-    in_bucket = Window.partitionBy("_b").orderBy(*_order(keys, descending)) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_inb", F.coalesce(F.sum("_w").over(in_bucket), F.lit(0)))
-    if not cuts:
-        return local.withColumn("_before", F.col("_inb")).drop("_w", "_b", "_inb")
-    totals = bucketed.groupBy("_b").agg(F.sum("_w").alias("_bt"))
+    n_parts = min(MAX_PARTITIONS, max(2, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    order = _order(keys, descending)
+    ranged = (df.withColumn("_w", weight.cast("long"))
+              .repartitionByRange(n_parts, *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_p", F.spark_partition_id()))
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_inb", T.LongType())])
+    stored = write_scratch_table(ranged.mapInArrow(_weights_before, schema), "rank-positions")
+    totals = stored.groupBy("_p").agg(F.sum("_w").alias("_pt"))
     offsets = totals.select(
-        "_b",
-        F.coalesce(F.sum("_bt").over(Window.orderBy("_b").rowsBetween(
+        "_p",
+        F.coalesce(F.sum("_pt").over(Window.orderBy("_p").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_b")
+    return (stored.join(F.broadcast(offsets), "_p")
             .withColumn("_before", F.col("_off") + F.col("_inb"))
-            .drop("_w", "_b", "_inb", "_off"))
+            .drop("_w", "_p", "_inb", "_off"))
 
 
 def _small(n_rows: int) -> bool:
-    return n_rows <= ROWS_PER_BUCKET
+    return n_rows <= ROWS_PER_PARTITION
 
 
 def rank_by(df: DataFrame, keys: Sequence[str], descending: bool = True,
@@ -96,14 +101,14 @@ def rank_by(df: DataFrame, keys: Sequence[str], descending: bool = True,
 
     ``n_rows`` is an upper bound on the rows of ``df`` when the caller
     already knows one; otherwise the rows are counted. Inputs of at most
-    ``ROWS_PER_BUCKET`` rows are ranked in one window partition.
+    ``ROWS_PER_PARTITION`` rows are ranked in one window partition.
     """
     n_rows = df.count() if n_rows is None else n_rows
     if _small(n_rows):
         w = Window.orderBy(*_order(keys, descending))
         return df.withColumn(rank_col, F.rank().over(w).cast("long"))
     distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = _positions(distinct, keys, F.col("_cnt"), descending, n_rows, df)
+    ranked = _positions(distinct, keys, F.col("_cnt"), descending, n_rows)
     renamed = ranked.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
                             (F.col("_before") + 1).cast("long").alias(rank_col))
     cond = None
@@ -122,6 +127,5 @@ def number_rows(df: DataFrame, keys: Sequence[str], descending: bool = False,
         w = Window.orderBy(*_order(keys, descending))
         return df.withColumn(number_col, F.row_number().over(w).cast("long"))
     with_id = df.withColumn("_uid", F.monotonically_increasing_id())
-    all_keys = list(keys) + ["_uid"]
-    pos = _positions(with_id, all_keys, F.lit(1).cast("long"), descending, n_rows, with_id)
+    pos = _positions(with_id, list(keys) + ["_uid"], F.lit(1), descending, n_rows)
     return pos.withColumn(number_col, (F.col("_before") + 1).cast("long")).drop("_before", "_uid")

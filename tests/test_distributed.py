@@ -17,7 +17,7 @@ from patronage.sources.tables import read_table
 @pytest.fixture
 def small_buckets(monkeypatch):
     monkeypatch.setattr(quantiles, "DISTINCT_PER_BUCKET", 37)
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 50)
 
 
 def _numpy_quantiles(values, probs):
@@ -86,3 +86,13 @@ def test_bucketed_numbering_is_a_permutation_in_order(spark, small_buckets):
     assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
     ordered = [tuple(r[k] for k in keys) for r in sorted(rows, key=lambda r: r["rank"])]
     assert ordered == sorted(ordered)
+
+
+def test_range_partitioned_rank_matches_reference(spark, sf001, monkeypatch):
+    from tests.compare import diff, duckdb_rows
+    from tests.queries import REFERENCE, query
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 300)
+    for name in ("top_wine_spenders", "top_wine_spenders_text_tiebreak"):
+        got = [tuple(r) for r in query(name)(spark, sf001).collect()]
+        _, want = duckdb_rows(sf001, REFERENCE[name])
+        assert not diff(got, want)

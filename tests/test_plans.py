@@ -43,10 +43,10 @@ def test_column_pruning(spark, sf001):
     assert "ReadSchema: struct<Education:string>" in plan
 
 
-def test_large_rank_is_bucketed(spark, sf001, monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 100)
+def test_large_rank_is_range_partitioned(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 100)
     raw = read_table(spark, sf001, "profiles_raw").select(
         "ID", "MntWines", F.col("Income").alias("_inc"))
     plan = _plan(rank_by(raw, ["MntWines", "_inc", "ID"]))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
-    assert "hashpartitioning(_b" in plan
+    assert "BroadcastExchange" in plan
