@@ -13,12 +13,10 @@ does not scale to high-cardinality columns. Instead:
 2. One aggregate returns n and the number of distinct values d. When d is
    at most ``DISTINCT_PER_BUCKET``, a weighted ``percentile`` over the
    distinct table finishes the job (its buffer is bounded by that number).
-3. Otherwise approximate cut points split the distinct values into at most ``max_buckets``
-   ordered buckets; per-bucket counts (at most ``max_buckets`` rows) locate
-   the bucket holding each target position.
-4. Only the target buckets are sorted, each in its own window partition of a
-   bounded number of distinct values, and the rows covering the target
-   positions (two per quantile) are returned.
+3. Otherwise the distinct values are range-partitioned and sorted, each
+   value's position in the global order comes from the stored in-partition
+   positions plus per-partition offsets (see ``ranking``), and only the rows
+   covering the target positions (two per quantile) are returned.
 
 Only bounded summaries reach the driver. The distinct-value table is persisted
 for the duration of the call and released after it.
@@ -30,16 +28,14 @@ import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import nan_to_null
-from patronage.operators.buckets import bucket_of, literal_lookup, offsets_of
+from patronage.operators.ranking import weighted_positions
 
-# Distinct values sorted together in one window partition, at most.
+# Most distinct values a single weighted percentile buffer may hold.
 DISTINCT_PER_BUCKET = 200_000
-MAX_BUCKETS = 1024
-CUT_ACCURACY = 20_000
 
 
 def usable_values(df: DataFrame, column: str | Column,
@@ -101,31 +97,18 @@ def _select(distinct: DataFrame, probs: Sequence[float]) -> list[float | None]:
 
 def _select_bucketed(distinct: DataFrame, probs: Sequence[float], n: int,
                      d: int) -> list[float | None]:
-    n_buckets = min(MAX_BUCKETS, max(2, math.ceil(d / DISTINCT_PER_BUCKET)))
-    grid = [i / n_buckets for i in range(1, n_buckets)]
-    approx = distinct.agg(F.percentile_approx("v", grid, CUT_ACCURACY).alias("cuts")).first()
-    cuts = sorted(set(approx["cuts"]))
-    n_buckets = len(cuts) + 1
+    """Many distinct values: place every distinct value in the global order
+    with the range-partitioned positions of ``ranking`` (weights are the
+    value counts), then read the values covering the target positions."""
     positions = _positions(n, probs)
     targets = sorted({k for lo, hi, _ in positions for k in (lo, hi)})
-
-    bucketed = distinct.withColumn(
-        "b", bucket_of(F.col("v"), [F.lit(float(c)) for c in cuts]))
-    counts = {r["b"]: int(r["bc"]) for r in
-              bucketed.groupBy("b").agg(F.sum("c").alias("bc")).collect()}
-    offsets = offsets_of(counts, n_buckets)
-    wanted = sorted({_bucket_at(k, offsets, counts, n_buckets) for k in targets})
-
-    w = Window.partitionBy("b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    hi_col = F.sum("c").over(w) + literal_lookup(F.col("b"), offsets)
-    ranked = (bucketed.where(F.col("b").isin(wanted))
-              .withColumn("hi", hi_col)
-              .withColumn("lo", F.col("hi") - F.col("c")))
+    placed = weighted_positions(distinct, ["v"], F.col("c"), descending=False, n_rows=d) \
+        .select("v", F.col("_before").alias("lo"), (F.col("_before") + F.col("c")).alias("hi"))
     cover = None
     for k in targets:
         cond = (F.col("lo") <= k) & (F.lit(k) < F.col("hi"))
         cover = cond if cover is None else cover | cond
-    rows = ranked.where(cover).select("v", "lo", "hi").collect()
+    rows = placed.where(cover).collect()
 
     def value_at(k: int) -> float:
         for r in rows:
@@ -137,13 +120,6 @@ def _select_bucketed(distinct: DataFrame, probs: Sequence[float], n: int,
             for lo, hi, frac in positions]
 
 
-def _bucket_at(k: int, offsets: list[int], counts: dict[int, int], n_buckets: int) -> int:
-    for b in range(n_buckets):
-        if offsets[b] <= k < offsets[b] + counts.get(b, 0):
-            return b
-    raise AssertionError(f"rank {k} outside all buckets")
-
-
 def approx_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
                      accuracy: int = 100_000) -> list[float | None]:
     """Quantiles from Spark's one-pass approximate percentile. The rank of

@@ -68,10 +68,11 @@ def _weights_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.append_column("_inb", before)
 
 
-def _positions(df: DataFrame, keys: Sequence[str], weight: Column, descending: bool,
-               n_rows: int) -> DataFrame:
+def weighted_positions(df: DataFrame, keys: Sequence[str], weight: Column,
+                       descending: bool, n_rows: int) -> DataFrame:
     """Adds ``_before``: the total weight of rows strictly before each row in
-    the global order. Keys of ``df`` must be unique."""
+    the global order of ``keys``. Keys of ``df`` must be unique; ``n_rows``
+    bounds its row count and sets the number of range partitions."""
     n_parts = min(MAX_PARTITIONS, max(2, math.ceil(n_rows / ROWS_PER_PARTITION)))
     order = _order(keys, descending)
     ranged = (df.withColumn("_w", weight.cast("long"))
@@ -108,7 +109,7 @@ def rank_by(df: DataFrame, keys: Sequence[str], descending: bool = True,
         w = Window.orderBy(*_order(keys, descending))
         return df.withColumn(rank_col, F.rank().over(w).cast("long"))
     distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = _positions(distinct, keys, F.col("_cnt"), descending, n_rows)
+    ranked = weighted_positions(distinct, keys, F.col("_cnt"), descending, n_rows)
     renamed = ranked.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
                             (F.col("_before") + 1).cast("long").alias(rank_col))
     cond = None
@@ -127,5 +128,5 @@ def number_rows(df: DataFrame, keys: Sequence[str], descending: bool = False,
         w = Window.orderBy(*_order(keys, descending))
         return df.withColumn(number_col, F.row_number().over(w).cast("long"))
     with_id = df.withColumn("_uid", F.monotonically_increasing_id())
-    pos = _positions(with_id, list(keys) + ["_uid"], F.lit(1), descending, n_rows)
+    pos = weighted_positions(with_id, list(keys) + ["_uid"], F.lit(1), descending, n_rows)
     return pos.withColumn(number_col, (F.col("_before") + 1).cast("long")).drop("_before", "_uid")

@@ -1,4 +1,4 @@
-"""The scaled code paths (bucketed quantiles, bucketed ranks) give exactly
+"""The scaled code paths (range-partitioned quantiles and ranks) give exactly
 what a brute-force computation gives, including hot keys and ties."""
 
 import random
@@ -15,7 +15,7 @@ from patronage.sources.tables import read_table
 
 
 @pytest.fixture
-def small_buckets(monkeypatch):
+def small_partitions(monkeypatch):
     monkeypatch.setattr(quantiles, "DISTINCT_PER_BUCKET", 37)
     monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 50)
 
@@ -25,7 +25,7 @@ def _numpy_quantiles(values, probs):
     return [float(np.quantile(arr, p, method="linear")) for p in probs]
 
 
-def test_bucketed_quantiles_match_numpy(spark, sf001, small_buckets):
+def test_partitioned_quantiles_match_numpy(spark, sf001, small_partitions):
     raw = read_table(spark, sf001, "profiles_raw")
     values = [r[0] for r in raw.select("Income").collect()
               if r[0] is not None and r[0] == r[0]]
@@ -34,7 +34,7 @@ def test_bucketed_quantiles_match_numpy(spark, sf001, small_buckets):
     assert got == pytest.approx(_numpy_quantiles(values, probs), rel=1e-12)
 
 
-def test_bucketed_quantiles_with_a_hot_value(spark, small_buckets):
+def test_partitioned_quantiles_with_a_hot_value(spark, small_partitions):
     rng = random.Random(7)
     values = [1234.0] * 400 + [rng.uniform(0, 5000) for _ in range(800)] + [float("nan")] * 5
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
@@ -43,7 +43,7 @@ def test_bucketed_quantiles_with_a_hot_value(spark, small_buckets):
     assert exact_quantiles(df, "x", probs) == pytest.approx(_numpy_quantiles(clean, probs))
 
 
-def test_weighted_quantiles(spark, small_buckets):
+def test_weighted_quantiles(spark, small_partitions):
     rows = [(float(v), (v % 7) + 1) for v in range(200)]
     df = spark.createDataFrame(rows, "x double, w long")
     expanded = [v for v, w in rows for _ in range(w)]
@@ -68,7 +68,7 @@ def _ties_table(spark):
     return spark.createDataFrame(rows, "ID long, MntWines long, _inc double")
 
 
-def test_bucketed_rank_equals_window_rank(spark, small_buckets):
+def test_partitioned_rank_equals_window_rank(spark, small_partitions):
     df = _ties_table(spark)
     keys = ["MntWines", "_inc", "ID"]
     got = sorted(tuple(r) for r in rank_by(df, keys, descending=True)
@@ -79,7 +79,7 @@ def test_bucketed_rank_equals_window_rank(spark, small_buckets):
     assert got == want
 
 
-def test_bucketed_numbering_is_a_permutation_in_order(spark, small_buckets):
+def test_partitioned_numbering_is_a_permutation_in_order(spark, small_partitions):
     df = _ties_table(spark).where(F.col("_inc").isNotNull())
     keys = ["MntWines", "_inc", "ID"]
     rows = number_rows(df, keys, descending=False).collect()
