@@ -2,14 +2,15 @@
 
 The q-quantile of n sorted values is taken at zero-based position
 ``(n - 1) * q``: the value at ``floor`` plus the fraction times the gap to the
-next value. This is the definition pandas ``describe`` and Spark
-``percentile`` use, and the one the cleaning job's fences depend on.
+next value. This is the common linear definition (numpy's default and
+Spark's ``percentile``), and the one the cleaning job's fences depend on.
 
 ``F.percentile`` keeps every distinct value in a single final buffer, which
 does not scale to high-cardinality columns. Instead:
 
-1. ``groupBy(value).agg(sum(weight))`` collapses repeated values with map-side partial
-   aggregation, so a value that holds a third of all rows costs one row.
+1. ``groupBy(value).agg(sum(weight))`` collapses repeated values with
+   map-side partial aggregation, so a value that holds a third of all rows
+   costs one row.
 2. One aggregate returns n and the number of distinct values d. When d is
    at most ``DISTINCT_PER_BUCKET``, a weighted ``percentile`` over the
    distinct table finishes the job (its buffer is bounded by that number).

@@ -30,7 +30,7 @@ from patronage.schema import EXPORT_WIDTH, RAW_NAMES
 from patronage.session import write_scratch_table
 from patronage.sources.exports import HEADER_FIRST_FIELD, export_fields, parse_export_lines
 
-# 1-based export positions of the fields the compiled jobs read.
+# 1-based export positions of the fields the line-level jobs read.
 ID_FIELD, EDUCATION_FIELD, INCOME_FIELD, DATE_FIELD = 1, 3, 5, 8
 AMOUNT_FIELDS = list(range(10, 16))
 WINE_FIELD = AMOUNT_FIELDS[0]
@@ -43,8 +43,8 @@ def _fields(lines: DataFrame) -> DataFrame:
 
 
 def education_counts_from_lines(lines: DataFrame) -> DataFrame:
-    """Customers per education level as the compiled question 1 counts them:
-    line 1 of every file is skipped unconditionally, field 3 is taken as
+    """Customers per education level counted straight from the text: line 1
+    of every file is skipped unconditionally, field 3 is taken as
     written, and lines with fewer than 3 fields are skipped (a header further
     down counts under 'Education')."""
     body = _fields(lines.where(F.col("line_no") > 1))
@@ -141,7 +141,7 @@ def line_means(lines: DataFrame) -> DataFrame:
 
 
 def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Gold and Silver ID lists as the compiled question 3 computes them.
+    """Gold and Silver ID lists computed straight from the export text.
 
     Each line's ID, income, six-amount total and date parts are parsed once
     and written as a compact table in the shared scratch folder (the stored

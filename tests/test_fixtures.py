@@ -8,8 +8,9 @@ from patronage.operators.outliers import fences, remove_outliers, remove_outlier
 from patronage.operators.segments import SegmentRules, classify_segments
 from patronage.plans import questions
 
-# Mean wine spend 200 (threshold 300), mean total spend 400 (bounds 100 and
-# 600), mean income 55000.
+# Customers made up for the test. Mean wine spend 200 (threshold 300), mean
+# total spend 400 (bounds 100 and 600), mean income 55000; rows sit exactly
+# on each threshold.
 THRESHOLD_ROWS = """\
 1;33;Graduation;Divorced;25000.0;7/7/20;10;2;2;2;2;2
 2;47;Graduation;Married;55000.0;8/8/21;20;2;2;2;2;2
