@@ -78,9 +78,43 @@ def segments_job(spark: SparkSession, data_dir: str, out_dir: str,
                    f"{out_dir}/segments")
 
 
+def _stream_source(data_dir: str, name: str) -> str:
+    from patronage.streaming.runs import table_stream_path
+    return table_stream_path(data_dir, name)
+
+
+def ingest_stream_job(spark: SparkSession, data_dir: str, out_dir: str,
+                      from_exports: bool = True, available_now: bool = True) -> None:
+    """Append typed rows to ``<out_dir>/typed`` as export lines arrive; the
+    checkpoint in ``<out_dir>/_checkpoints/ingest`` makes a restart resume."""
+    from patronage.streaming import streams
+    lines = streams.line_stream(spark, _stream_source(data_dir, "profile_lines"))
+    query = streams.ingest_exports(lines, f"{out_dir}/typed",
+                                   f"{out_dir}/_checkpoints/ingest", available_now)
+    query.awaitTermination()
+
+
+def counts_stream_job(spark: SparkSession, data_dir: str, out_dir: str,
+                      from_exports: bool = True, available_now: bool = True) -> None:
+    """Keep ``<out_dir>/education_counts`` and ``<out_dir>/wine_sum`` current
+    as export lines arrive, each resuming from its own checkpoint."""
+    from patronage.streaming import streams
+    source = _stream_source(data_dir, "profile_lines")
+    edu = streams.running_education_counts(
+        streams.line_stream(spark, source), f"{out_dir}/education_counts",
+        f"{out_dir}/_checkpoints/education", available_now)
+    wine = streams.running_wine_sum(
+        streams.line_stream(spark, source), f"{out_dir}/wine_sum",
+        f"{out_dir}/_checkpoints/wine", available_now)
+    edu.awaitTermination()
+    wine.awaitTermination()
+
+
 JOBS = {
     "clean": clean_job,
     "education": education_job,
     "wine": wine_job,
     "segments": segments_job,
+    "ingest-stream": ingest_stream_job,
+    "counts-stream": counts_stream_job,
 }

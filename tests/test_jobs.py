@@ -38,3 +38,19 @@ def test_wine_job_in_rank_order(spark, sf001):
     main(["wine", sf001, out])
     ranks = [int(line.split("\t")[0]) for line in _text(f"{out}/top_wine_spenders").splitlines()]
     assert ranks == sorted(ranks) and ranks[0] == 1
+
+
+def test_stream_jobs_resume(spark, sf001):
+    from patronage.streaming import results
+    out = tempfile.mkdtemp(prefix="patronage-job-")
+    main(["counts-stream", sf001, out])
+    main(["counts-stream", sf001, out])                 # a re-run finds nothing new
+    got = {r["education_status"]: r["cnt"] for r in
+           results.education_counts_result(spark, f"{out}/education_counts").collect()}
+    want = {r["education_status"]: r["cnt"] for r in
+            runs.education_counts_per_file(spark, sf001).groupBy("education_status")
+            .sum("cnt").withColumnRenamed("sum(cnt)", "cnt").collect()}
+    assert got == want
+    main(["ingest-stream", sf001, out])
+    assert spark.read.parquet(f"{out}/typed").count() == \
+        runs.load_profile_exports(spark, sf001).count()
