@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions.columns import iqr_fences, nan_to_null
-from patronage.operators.quantiles import approx_quantiles, exact_quantiles
+from patronage.operators.quantiles import approx_quantiles, quantiles_of_columns
 
 
 def _rows(agg: DataFrame, structs: list[Column]) -> DataFrame:
@@ -44,7 +44,9 @@ def describe_columns(df: DataFrame, columns: Mapping[str, str | Column]) -> Data
     values = {name: nan_to_null((F.col(c) if isinstance(c, str) else c).cast("double"))
               for name, c in columns.items()}
     base = df.select(*[v.alias(f"_v{i}") for i, v in enumerate(values.values())])
-    quarts = [exact_quantiles(base, f"_v{i}", [0.25, 0.5, 0.75]) for i in range(len(values))]
+    by_col = quantiles_of_columns(base, [f"_v{i}" for i in range(len(values))],
+                                  [0.25, 0.5, 0.75])
+    quarts = [by_col[f"_v{i}"] for i in range(len(values))]
     aggs = []
     for i in range(len(values)):
         v = F.col(f"_v{i}")
@@ -83,11 +85,12 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     ``k * IQR``, whisker ends (the most extreme values on or inside the
     fences) and the number of rows strictly outside them."""
     aggs, structs = [], []
+    exact = {} if approximate else quantiles_of_columns(df, list(columns), [0.25, 0.5, 0.75])
     for i, c in enumerate(columns):
         if approximate:
             q1, med, q3 = approx_quantiles(df, c, [0.25, 0.5, 0.75], accuracy)
         else:
-            q1, med, q3 = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+            q1, med, q3 = exact[c]
         lower, upper = (None, None) if q1 is None else iqr_fences(q1, q3, k)
         v = nan_to_null(F.col(c).cast("double"))
         lo, hi = F.lit(lower).cast("double"), F.lit(upper).cast("double")

@@ -121,6 +121,24 @@ def _select_bucketed(distinct: DataFrame, probs: Sequence[float], n: int,
             for lo, hi, frac in positions]
 
 
+def quantiles_of_columns(df: DataFrame, columns: Sequence[str],
+                         probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of several columns from one pass over ``df``.
+
+    The input is first reduced to its distinct combinations of ``columns``
+    with their multiplicities (persisted while the quantiles are taken); the
+    number of combinations bounds each column's distinct values, so small
+    cases finish with one weighted ``percentile`` per column.
+    """
+    combos = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_mult"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        bound = combos.count()
+        return {c: exact_quantiles(combos, c, probs, "_mult", bound) for c in columns}
+    finally:
+        combos.unpersist()
+
+
 def approx_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
                      accuracy: int = 100_000) -> list[float | None]:
     """Quantiles from Spark's one-pass approximate percentile. The rank of
