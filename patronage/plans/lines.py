@@ -202,9 +202,16 @@ def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
     text = strip_bom(strip_cr("line"))
     cells = lines.select("file_name", "line_no", text.alias("text")) \
         .withColumn("fields", split_fields("text", sep))
-    headers = (cells.where(F.get("fields", 0) == HEADER_FIRST_FIELD)
-               .groupBy(F.concat_ws(sep, "fields").alias("header")).count()
-               .orderBy(F.col("count").desc(), F.length("header").desc()).first())
+
+    def most_common_header(candidates: DataFrame):
+        return (candidates.where(F.substring_index("text", sep, 1) == HEADER_FIRST_FIELD)
+                .groupBy(F.col("text").alias("header")).count()
+                .orderBy(F.col("count").desc(), F.length("header").desc()).first())
+
+    # Headers stand on line 1 of (almost) every file; that filter reaches the
+    # scan. Other lines are searched only when no file starts with a header.
+    headers = most_common_header(cells.where(F.col("line_no") == 1)) \
+        or most_common_header(cells)
     if headers is None:
         names = list(RAW_NAMES)
     else:
