@@ -17,6 +17,7 @@ def table_stream_path(data_dir: str, name: str) -> str:
 
 
 def export_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed export rows loaded as a stream: the final table equals the batch load."""
     work = scratch_path(spark, "export-ingest")
     lines = streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
     streams.ingest_exports(lines, f"{work}/table", f"{work}/checkpoint").awaitTermination()
@@ -24,6 +25,7 @@ def export_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def education_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per education level kept current as export lines arrive."""
     work = scratch_path(spark, "education-counts")
     lines = streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
     streams.running_education_counts(lines, f"{work}/result",
@@ -32,6 +34,7 @@ def education_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wine_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count, sum and mean of wine spend as export lines arrive."""
     work = scratch_path(spark, "wine-mean")
     lines = streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
     streams.running_wine_sum(lines, f"{work}/result", f"{work}/checkpoint").awaitTermination()
@@ -39,6 +42,7 @@ def wine_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold and Silver ID lists kept current as customer rows arrive."""
     work = scratch_path(spark, "segments")
     rows = streams.profile_stream(spark, table_stream_path(data_dir, "profiles_raw"))
     streams.running_segment_partials(rows, f"{work}/partials",
