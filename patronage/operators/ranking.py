@@ -58,21 +58,22 @@ def _order(keys: Sequence[str], descending: bool) -> list[Column]:
             for k in keys]
 
 
-def _weights_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Append ``_inb``: the total ``_w`` of the earlier rows of the partition."""
-    total = 0
-    for batch in batches:
-        w = batch.column("_w")
-        before = pc.add(pc.subtract(pc.cumulative_sum(w), w), pa.scalar(total, pa.int64()))
-        total += pc.sum(w).as_py() or 0
-        yield batch.append_column("_inb", before)
-
-
 def weighted_positions(df: DataFrame, keys: Sequence[str], weight: Column,
                        descending: bool, n_rows: int) -> DataFrame:
     """Adds ``_before``: the total weight of rows strictly before each row in
     the global order of ``keys``. Keys of ``df`` must be unique; ``n_rows``
     bounds its row count and sets the number of range partitions."""
+    def weights_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Defined here so that it is shipped to the Python workers by value
+        # and needs nothing but pyarrow there.
+        total = 0
+        for batch in batches:
+            w = batch.column("_w")
+            before = pc.add(pc.subtract(pc.cumulative_sum(w), w),
+                            pa.scalar(total, pa.int64()))
+            total += pc.sum(w).as_py() or 0
+            yield batch.append_column("_inb", before)
+
     n_parts = min(MAX_PARTITIONS, max(2, math.ceil(n_rows / ROWS_PER_PARTITION)))
     order = _order(keys, descending)
     ranged = (df.withColumn("_w", weight.cast("long"))
@@ -80,7 +81,7 @@ def weighted_positions(df: DataFrame, keys: Sequence[str], weight: Column,
               .sortWithinPartitions(*order)
               .withColumn("_p", F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField("_inb", T.LongType())])
-    stored = write_scratch_table(ranged.mapInArrow(_weights_before, schema), "rank-positions")
+    stored = write_scratch_table(ranged.mapInArrow(weights_before, schema), "rank-positions")
     totals = stored.groupBy("_p").agg(F.sum("_w").alias("_pt"))
     offsets = totals.select(
         "_p",
