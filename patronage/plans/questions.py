@@ -179,3 +179,22 @@ def cohort_segment_counts(df: DataFrame, rules: SegmentRules = SegmentRules()) -
     return (df.groupBy(year_token().alias("year"),
                        segment_of(means, rules).alias("category"))
             .agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def reexported_customers(df: DataFrame) -> DataFrame:
+    """IDs exported with more than one distinct record (a re-export with
+    changed income, amounts or recency): ``(ID, rows, versions, min_income,
+    max_income, min_recency, max_recency)``. Rows first collapse to distinct
+    (ID, record) pairs with map-side partial aggregation, so an ID repeated
+    very often costs one partial row per task."""
+    record = F.struct(*[F.col(c) for c in df.columns if c != "ID"])
+    per_record = df.groupBy("ID", record.alias("_rec")).agg(
+        F.count(F.lit(1)).alias("n"))
+    income = nan_to_null(F.col("_rec.Income"))
+    return (per_record.groupBy("ID")
+            .agg(F.sum("n").cast("long").alias("rows"),
+                 F.count(F.lit(1)).cast("long").alias("versions"),
+                 F.min(income).alias("min_income"), F.max(income).alias("max_income"),
+                 F.min("_rec.Recency").alias("min_recency"),
+                 F.max("_rec.Recency").alias("max_recency"))
+            .where(F.col("versions") > 1))

@@ -350,6 +350,14 @@ FROM d WHERE line <> '' AND split_part(line, ';', 1) <> 'ID'
 GROUP BY line HAVING count(*) > 1"""
 
 
+REEXPORTED_CUSTOMERS = f"""
+WITH r AS (SELECT ID, {_INCOME} AS inc, Recency AS rec, count(*) AS n FROM profiles_raw
+           GROUP BY {", ".join(RAW_NAMES + EMPTY_TRAILING)})
+SELECT ID, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions, min(inc) AS min_income,
+       max(inc) AS max_income, min(rec) AS min_recency, max(rec) AS max_recency
+FROM r GROUP BY ID HAVING count(*) > 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query whose result SQL can state."""
     return {
@@ -401,4 +409,5 @@ def reference_sql() -> dict[str, str]:
         "segment_sizes": SEGMENT_SIZES,
         "cohort_segment_counts": COHORT_SEGMENT_COUNTS,
         "resent_export_lines": RESENT_EXPORT_LINES,
+        "reexported_customers": REEXPORTED_CUSTOMERS,
     }

@@ -164,6 +164,11 @@ def cohort_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.cohort_segment_counts(_raw(spark, data_dir))
 
 
+def reexported_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDs exported with more than one distinct record, with income and recency ranges."""
+    return questions.reexported_customers(_raw(spark, data_dir))
+
+
 def spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means and thresholds the questions compare against, as a stored result."""
     return stats.spend_thresholds(_raw(spark, data_dir))
