@@ -1,6 +1,7 @@
 """Command line: ``python -m patronage JOB DATA_DIR OUT_DIR [--from-exports]``.
 
-JOB is one of clean, education, wine, segments (batch) or ingest-stream,
+JOB is one of clean, education, wine, segments, line-segments (batch) or
+ingest-stream,
 counts-stream (Structured Streaming, processing what has arrived and
 stopping; re-run to resume). DATA_DIR holds the input tables as
 ``<name>.parquet`` (a file or a folder of part files); results are written

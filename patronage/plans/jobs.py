@@ -9,7 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.operators import stats
+from patronage.operators.segments import SegmentMeans
 from patronage.plans import cleaning, questions
+from patronage.plans import lines as line_jobs
 from patronage.plans.runs import AS_OF_YEAR
 from patronage.schema import CLEAN_NAMES, RANKED_COLUMNS, RAW_SCHEMA
 from patronage.sources.exports import parse_export_lines
@@ -29,10 +32,15 @@ CLEAN_SCHEMA = T.StructType([
 
 def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
               from_exports: bool = False) -> str:
-    """Clean the customer table and write it to ``<out_dir>/clean``."""
+    """Clean the customer table and write it to ``<out_dir>/clean``, with the
+    removed rows in ``<out_dir>/rejects``. From the export text, the typed
+    rows go to ``<out_dir>/typed`` and the lines whose numbers do not read
+    to ``<out_dir>/quarantine`` first."""
     if from_exports:
-        typed = parse_export_lines(read_table(spark, data_dir, "profile_lines"))
-        typed.write.mode("overwrite").parquet(f"{out_dir}/typed")
+        lines = read_table(spark, data_dir, "profile_lines")
+        parse_export_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/typed")
+        write_delimited(line_jobs.unparseable_rows(lines), f"{out_dir}/quarantine",
+                        sep="\t", header=True)
         raw = spark.read.parquet(f"{out_dir}/typed")
     else:
         raw = read_table(spark, data_dir, "profiles_raw")
@@ -56,9 +64,17 @@ def education_job(spark: SparkSession, data_dir: str, out_dir: str,
                     order=[F.col("education_status").asc_nulls_first()])
 
 
+def _stored_thresholds(spark: SparkSession, clean, out_dir: str):
+    """Write the means and thresholds as a stored result, then read them back:
+    the ranking and segment steps use the stored values."""
+    stats.spend_thresholds(clean).write.mode("overwrite").parquet(f"{out_dir}/thresholds")
+    return spark.read.parquet(f"{out_dir}/thresholds").first()
+
+
 def wine_job(spark: SparkSession, data_dir: str, out_dir: str,
              from_exports: bool = False, numbered: bool = False) -> None:
-    """Question 2: clean, then write the ranked heavy wine spenders."""
+    """Question 2: clean, store the thresholds, then write the ranked heavy
+    wine spenders."""
     clean_job(spark, data_dir, out_dir, from_exports)
     clean = _clean_table(spark, out_dir)
     if numbered:
@@ -66,16 +82,29 @@ def wine_job(spark: SparkSession, data_dir: str, out_dir: str,
         write_text_records(ranked, f"{out_dir}/top_wine_spenders", RANKED_COLUMNS,
                            order=["rank"])
     else:
-        ranked = questions.top_wine_spenders(clean)
+        stored = _stored_thresholds(spark, clean, out_dir)
+        ranked = questions.top_wine_spenders(clean, threshold=stored["wine_threshold"])
         write_delimited(ranked, f"{out_dir}/top_wine_spenders", order=["rank", "ID"])
 
 
 def segments_job(spark: SparkSession, data_dir: str, out_dir: str,
                  from_exports: bool = False) -> None:
-    """Question 3: clean, then write one record per Gold/Silver segment."""
+    """Question 3: clean, store the means, then write one record per
+    Gold/Silver segment."""
     clean_job(spark, data_dir, out_dir, from_exports)
-    write_id_lists(questions.customer_segments(_clean_table(spark, out_dir)),
-                   f"{out_dir}/segments")
+    clean = _clean_table(spark, out_dir)
+    stored = _stored_thresholds(spark, clean, out_dir)
+    means = SegmentMeans(stored["mean_income"], stored["mean_total_spent"])
+    write_id_lists(questions.customer_segments(clean, means=means), f"{out_dir}/segments")
+
+
+def line_segments_job(spark: SparkSession, data_dir: str, out_dir: str,
+                      from_exports: bool = True) -> None:
+    """Question 3 straight from the export text: store the line means, then
+    write one record per Gold/Silver segment."""
+    lines = read_table(spark, data_dir, "profile_lines")
+    line_jobs.line_means(lines).write.mode("overwrite").parquet(f"{out_dir}/line_means")
+    write_id_lists(line_jobs.segments_from_lines(lines), f"{out_dir}/line_segments")
 
 
 def _stream_source(data_dir: str, name: str) -> str:
@@ -115,6 +144,7 @@ JOBS = {
     "education": education_job,
     "wine": wine_job,
     "segments": segments_job,
+    "line-segments": line_segments_job,
     "ingest-stream": ingest_stream_job,
     "counts-stream": counts_stream_job,
 }

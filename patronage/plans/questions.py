@@ -26,6 +26,7 @@ from patronage.operators.segments import (
     BRONZE,
     PAPER,
     REPORTED,
+    SegmentMeans,
     SegmentRules,
     classify_segments,
     id_lists,
@@ -65,14 +66,19 @@ def _no_rows(df: DataFrame, as_of_year: int | None) -> DataFrame:
 
 
 def top_wine_spenders(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
-                      factor: float = 1.5, id_as_text: bool = False) -> DataFrame:
+                      factor: float = 1.5, id_as_text: bool = False,
+                      threshold: float | None = None) -> DataFrame:
     """Rows with ``MntWines > factor * mean``, ranked by wine, income (null
     or NaN lowest) and ID, all descending; full ties share a rank.
 
     ``id_as_text`` compares the ID tie-break as decimal text (so 9 ranks
-    ahead of 10). The threshold is a literal, so the filter reaches the scan.
+    ahead of 10). The threshold is a literal, so the filter reaches the scan;
+    pass a stored ``threshold`` to skip computing it.
     """
-    threshold, n_rows = wine_threshold(df, factor)
+    if threshold is None:
+        threshold, n_rows = wine_threshold(df, factor)
+    else:
+        n_rows = df.count()
     if threshold is None:
         return _no_rows(df, as_of_year)
     id_key = F.col("ID").cast("string") if id_as_text else F.col("ID")
@@ -102,9 +108,11 @@ def top_wine_spenders_numbered(df: DataFrame, as_of_year: int | None = AS_OF_YEA
     return numbered.select(*RANKED_COLUMNS)
 
 
-def customer_segments(df: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Gold and Silver ``(category, ids)``: distinct IDs ascending."""
-    return id_lists(classify_segments(df, rules), REPORTED)
+def customer_segments(df: DataFrame, rules: SegmentRules = SegmentRules(),
+                      means: SegmentMeans | None = None) -> DataFrame:
+    """Gold and Silver ``(category, ids)``: distinct IDs ascending. Pass
+    stored ``means`` to skip computing them."""
+    return id_lists(classify_segments(df, rules, means), REPORTED)
 
 
 def segment_id_bags(df: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:

@@ -31,6 +31,7 @@ def test_segments_job_from_exports(spark, sf001):
     want = {r["category"]: ",".join(map(str, r["ids"])) for r in
             runs.exports_to_segments(spark, sf001).collect()}
     assert got == want
+    assert glob.glob(f"{out}/quarantine/part-*") and glob.glob(f"{out}/typed/*.parquet")
 
 
 def test_wine_job_in_rank_order(spark, sf001):
@@ -38,6 +39,18 @@ def test_wine_job_in_rank_order(spark, sf001):
     main(["wine", sf001, out])
     ranks = [int(line.split("\t")[0]) for line in _text(f"{out}/top_wine_spenders").splitlines()]
     assert ranks == sorted(ranks) and ranks[0] == 1
+    assert len(ranks) == runs.clean_then_top_wine_spenders(spark, sf001).count()
+    assert spark.read.parquet(f"{out}/thresholds").count() == 1
+
+
+def test_line_segments_job(spark, sf001):
+    out = tempfile.mkdtemp(prefix="patronage-job-")
+    main(["line-segments", sf001, out])
+    got = dict(line.split("\t") for line in _text(f"{out}/line_segments").splitlines())
+    want = {r["category"]: ",".join(map(str, r["ids"])) for r in
+            runs.segments_from_lines(spark, sf001).collect()}
+    assert got == want
+    assert spark.read.parquet(f"{out}/line_means").count() == 1
 
 
 def test_stream_jobs_resume(spark, sf001):
