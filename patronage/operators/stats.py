@@ -27,19 +27,12 @@ def global_means(df: DataFrame, columns: Mapping[str, str | Column]) -> DataFram
                     for name, c in columns.items()])
 
 
-def attach_global_stats(df: DataFrame, stats: Mapping[str, Column]) -> DataFrame:
-    """``df`` with whole-table aggregates as extra columns on every row,
-    as one lazy plan: the one-row aggregate is broadcast (its size is fixed
-    at one row) and joined without a key. Use it where the statistics must
-    stay inside a single plan (e.g. a streaming batch or a view); jobs that
-    can afford one extra action compute the statistics first and pass them
-    as literals, which lets Parquet skip row groups."""
-    agg = df.agg(*[c.alias(name) for name, c in stats.items()])
-    return df.crossJoin(F.broadcast(agg))
-
-
 def one_row(df: DataFrame) -> dict:
-    """Collect a one-row aggregate as a dict (a bounded driver read)."""
+    """Collect a one-row aggregate as a dict (a bounded driver read).
+
+    Whole-table statistics reach the rows this way: computed first, then
+    used as literals, so that comparisons against them reach the Parquet scan
+    as pushed filters."""
     row = df.first()
     return row.asDict() if row is not None else {}
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.operators.segments import classify_segments
-from patronage.operators.stats import attach_global_stats, merge_partials, partial_sum_count
+from patronage.operators.stats import merge_partials, partial_sum_count
 from patronage.plans import questions
 from patronage.plans.cleaning import clean_profiles
 from patronage.sources.tables import read_table
@@ -76,9 +76,3 @@ def test_repartitioning_changes_nothing(spark, raw):
     assert base == shuffled
     assert normalised(questions.top_wine_spenders(raw).collect()) == \
         normalised(questions.top_wine_spenders(raw.repartition(5, "ID")).collect())
-
-
-def test_attach_global_stats(raw):
-    with_mean = attach_global_stats(raw, {"mean_wine": F.avg("MntWines")})
-    above = with_mean.where(F.col("MntWines") > 1.5 * F.col("mean_wine")).count()
-    assert above == questions.top_wine_spenders(raw).count()
