@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import nan_to_null, total_spend, year_token
+from patronage.operators.stats import global_means, one_row
 
 GOLD, SILVER, BRONZE, PAPER = "Gold", "Silver", "Bronze", "Paper"
 REPORTED = (GOLD, SILVER)
@@ -46,9 +47,8 @@ class SegmentMeans:
 def segment_means(df: DataFrame) -> SegmentMeans:
     """Mean income (null and NaN skipped) and mean total spend (rows missing
     an amount skipped), over every row, in one scan."""
-    row = df.agg(F.avg(nan_to_null("Income")).alias("i"),
-                 F.avg(total_spend().cast("double")).alias("s")).first()
-    return SegmentMeans(row["i"], row["s"])
+    row = one_row(global_means(df, {"i": "Income", "s": total_spend()}))
+    return SegmentMeans(row.get("i"), row.get("s"))
 
 
 def _num(x: float | None) -> Column:
