@@ -31,6 +31,11 @@ ID_CHUNK_BITS = 20
 
 @dataclass(frozen=True)
 class SegmentRules:
+    """The segment rule constants: the cohort's enrolment-year token ('21'),
+    the income floor for high value (69500), the spend factors for high
+    (1.5 x mean) and low (0.25 x mean) value, and whether Paper's spend
+    bound is strict."""
+
     cohort: str = "21"
     income_floor: float = 69500.0
     high_factor: float = 1.5
