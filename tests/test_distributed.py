@@ -96,3 +96,54 @@ def test_range_partitioned_rank_matches_reference(spark, sf001, monkeypatch):
         got = [tuple(r) for r in query(name)(spark, sf001).collect()]
         _, want = duckdb_rows(sf001, REFERENCE[name])
         assert not diff(got, want)
+
+
+SCALED_PATH_QUERIES = [
+    "top_wine_spenders", "top_wine_spenders_text_tiebreak", "clean_profiles",
+    "clean_then_top_wine_spenders", "clean_then_segments", "cleaning_stage_counts",
+    "cleaning_rejects", "outlier_fences_chained", "describe_columns", "boxplot_stats",
+    "remove_income_outliers", "exports_to_top_wine_spenders",
+]
+
+
+@pytest.mark.parametrize("name", SCALED_PATH_QUERIES)
+def test_scaled_paths_on_odd_rows(spark, odd_dir, monkeypatch, name):
+    from tests.compare import diff, duckdb_rows
+    from tests.queries import REFERENCE, query
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 400)
+    monkeypatch.setattr(quantiles, "DISTINCT_PER_BUCKET", 60)
+    got = [tuple(r) for r in query(name)(spark, odd_dir).collect()]
+    _, want = duckdb_rows(odd_dir, REFERENCE[name])
+    problem = diff(got, want)
+    assert not problem, problem
+
+
+WORKER_SCRIPT = """
+import sys
+sys.path.insert(0, {repo!r})
+from patronage.session import build_session, ensure_checkpoint_dir
+from patronage.operators import ranking
+from pyspark.sql import functions as F
+spark = build_session("local[2]", shuffle_partitions=4)
+ensure_checkpoint_dir(spark, {ckpt!r})
+ranking.ROWS_PER_PARTITION = 20
+df = spark.range(200).select((F.col("id") % 37).alias("k"), F.col("id").alias("ID"))
+rows = ranking.rank_by(df, ["k", "ID"], descending=True).collect()
+assert sorted(r["rank"] for r in rows) == list(range(1, 201))
+print("ranked", len(rows))
+"""
+
+
+def test_arrow_pass_needs_only_pyarrow_on_workers(tmp_path):
+    """The in-partition position pass runs on Python workers that cannot
+    import this package (the driver adds it to its own path only)."""
+    import os
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "rank_outside.py"
+    script.write_text(WORKER_SCRIPT.format(repo=repo, ckpt=str(tmp_path / "ckpt")))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env,
+                         capture_output=True, text=True, timeout=600)
+    assert "ranked 200" in out.stdout, out.stderr[-3000:]
