@@ -181,8 +181,10 @@ _EMPTY, _INT, _LONG, _DOUBLE, _STRING = 0, 1, 2, 3, 4
 
 def _type_code(v: Column) -> Column:
     whole = v.rlike(INTEGER_PATTERN)
+    # Up to 9 characters of '-' and digits always fit an int: no cast needed.
+    fits_int = (F.length(v) <= 9) | v.try_cast("int").isNotNull()
     return (F.when(v.isNull() | (v == ""), F.lit(_EMPTY))
-            .when(whole & v.try_cast("int").isNotNull(), F.lit(_INT))
+            .when(whole & fits_int, F.lit(_INT))
             .when(whole & v.try_cast("long").isNotNull(), F.lit(_LONG))
             .when(v.rlike(DECIMAL_PATTERN), F.lit(_DOUBLE))
             .otherwise(F.lit(_STRING)))
@@ -217,7 +219,8 @@ def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
     else:
         names = [n if n != "" else f"_c{i}"
                  for i, n in enumerate(headers["header"].split(sep))]
-    data = cells.where((F.col("text") != "") & (F.get("fields", 0) != HEADER_FIRST_FIELD))
+    data = cells.where((F.col("text") != "")
+                       & (F.substring_index("text", sep, 1) != HEADER_FIRST_FIELD))
     codes = data.agg(*[F.max(_type_code(F.get("fields", i))).alias(f"t{i}")
                        for i in range(len(names))]).first()
     typed = []
