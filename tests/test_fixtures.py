@@ -164,3 +164,23 @@ def test_chained_fences_use_survivors(spark):
 def test_code_line_rules(spark, text, expected):
     df = spark.createDataFrame([(text,)], "text string")
     assert df.select(code_line_count("text")).first()[0] == expected
+
+
+def test_null_in_an_unqueried_column_drops_the_row(spark, sf001):
+    from patronage.plans.cleaning import drop_incomplete_rows, prepare
+    from patronage.sources.tables import read_table
+    raw = read_table(spark, sf001, "profiles_raw").limit(200)
+    first = raw.first()["ID"]
+    holed = raw.withColumn(
+        "NumWebVisitsMonth",
+        F.when(F.col("ID") == first, F.lit(None)).otherwise(F.col("NumWebVisitsMonth")))
+    assert drop_incomplete_rows(holed).where(F.col("ID") == first).count() == 0
+    assert prepare(holed).where(F.col("ID") == first).count() == 0
+
+
+def test_age_from_birth_year(spark):
+    from patronage.plans.cleaning import derive_age
+    df = spark.createDataFrame([(1, 1980, "x")], "ID long, Year_Birth int, Education string")
+    aged = derive_age(df, 2022)
+    assert aged.columns == ["ID", "Age", "Education"]
+    assert aged.first()["Age"] == 42
