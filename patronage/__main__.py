@@ -1,32 +1,56 @@
-"""Command line: ``python -m patronage JOB DATA_DIR OUT_DIR [--from-exports]``.
-
-JOB is one of clean, education, wine, segments, line-segments (batch) or
-ingest-stream,
-counts-stream (Structured Streaming, processing what has arrived and
-stopping; re-run to resume). DATA_DIR holds the input tables as
-``<name>.parquet`` (a file or a folder of part files); results are written
-below OUT_DIR.
+"""Command line.
+
+``python -m patronage JOB DATA_DIR OUT_DIR [--from-exports]`` runs a writing
+job: clean, education, wine, segments, line-segments (batch) or
+ingest-stream, counts-stream (Structured Streaming, processing what has
+arrived and stopping; re-run to resume).
+
+``python -m patronage run NAME DATA_DIR OUT_DIR`` runs any job of
+``patronage.plans.runs`` or ``patronage.streaming.runs`` by name and writes
+its result as Parquet to OUT_DIR, replacing earlier output.
+
+DATA_DIR holds the input tables as ``<name>.parquet`` (a file or a folder of
+part files); results are written below OUT_DIR.
 """
 
 from __future__ import annotations
 
 import argparse
 
+from patronage.plans import runs
 from patronage.plans.jobs import JOBS
 from patronage.session import build_session
+from patronage.streaming import runs as stream_runs
+
+
+def _named_job(name: str):
+    for module in (runs, stream_runs):
+        fn = getattr(module, name, None)
+        if callable(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
+            return fn
+    raise SystemExit(f"unknown job: {name}")
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="patronage", description=__doc__)
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir")
-    parser.add_argument("out_dir")
+    parser = argparse.ArgumentParser(prog="patronage", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("job", choices=sorted(JOBS) + ["run"])
+    parser.add_argument("args", nargs="+", help="[NAME] DATA_DIR OUT_DIR")
     parser.add_argument("--from-exports", action="store_true",
                         help="start from the raw export lines instead of profiles_raw")
     parser.add_argument("--master", default=None, help="e.g. local[8]; default: spark-submit's")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.data_dir, args.out_dir, args.from_exports)
+    if args.job == "run":
+        if len(args.args) != 3:
+            parser.error("run needs NAME DATA_DIR OUT_DIR")
+        name, data_dir, out_dir = args.args
+        _named_job(name)(spark, data_dir).write.mode("overwrite").parquet(out_dir)
+        return 0
+    if len(args.args) != 2:
+        parser.error(f"{args.job} needs DATA_DIR OUT_DIR")
+    data_dir, out_dir = args.args
+    JOBS[args.job](spark, data_dir, out_dir, args.from_exports)
     return 0
 
 

@@ -67,3 +67,9 @@ def test_stream_jobs_resume(spark, sf001):
     main(["ingest-stream", sf001, out])
     assert spark.read.parquet(f"{out}/typed").count() == \
         runs.load_profile_exports(spark, sf001).count()
+
+
+def test_run_any_job_by_name(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="patronage-job-"), "summary")
+    main(["run", "export_file_summary", sf001, out])
+    assert spark.read.parquet(out).count() == runs.export_file_summary(spark, sf001).count()
