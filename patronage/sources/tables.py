@@ -24,6 +24,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     it is redistributed round-robin (deterministic: Spark sorts before a
     round-robin repartition). Any sizeable table already has more scan
     partitions than cores and passes through without a shuffle.
+
+    Meant for a table as read: the partition count is taken from the planned
+    scan, which for a plain scan runs no job.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
