@@ -109,3 +109,26 @@ def test_segments_resume(spark, sf001):
     got = results.segments_result(spark, f"{work}/partials").collect()
     want = questions.customer_segments(raw).collect()
     assert normalised(got) == normalised(want)
+
+
+def test_ingest_stopped_mid_run_resumes_exactly(spark, staged_lines):
+    import time
+    lines, paths = staged_lines
+    source = tempfile.mkdtemp(prefix="patronage-src-")
+    work = tempfile.mkdtemp(prefix="patronage-work-")
+    _arrive(paths, source)
+    first = streams.ingest_exports(streams.line_stream(spark, source, 1),
+                                   f"{work}/table", f"{work}/ckpt", available_now=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and not (first.recentProgress and
+                                          first.recentProgress[-1]["numInputRows"] > 0):
+        time.sleep(0.2)
+    first.stop()
+    partial = spark.read.parquet(f"{work}/table").count()
+    second = streams.ingest_exports(streams.line_stream(spark, source, 1),
+                                    f"{work}/table", f"{work}/ckpt")
+    second.awaitTermination()
+    got = spark.read.parquet(f"{work}/table")
+    want = parse_export_lines(lines)
+    assert partial < want.count()
+    assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
