@@ -16,12 +16,15 @@ plan is a single filtered scan, so the cleaned table costs one more pass.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.functions.columns import age_from_birth_year
-from patronage.operators.outliers import Fences, chained_fences
+from patronage.operators.outliers import Fences, chained_fences, fences
 from patronage.schema import CLEAN_NAMES, EMPTY_TRAILING, RAW_NAMES
 
 AS_OF_YEAR = 2022
@@ -72,6 +75,39 @@ def clean_profiles(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR,
     return prepared.where(cond)
 
 
+def clean_with_means(raw: DataFrame, columns: Mapping[str, Column],
+                     as_of_year: int | None = AS_OF_YEAR,
+                     k: float = 1.5) -> tuple[DataFrame, dict[str, float | None], int]:
+    """The clean table together with the means of ``columns`` over its rows
+    and its row count, without a separate scan of the clean rows.
+
+    The pass that collapses the prepared rows to distinct ``(Income, Age)``
+    pairs also sums each requested column per pair; once both fences are
+    known, the means over the surviving pairs come from that small persisted
+    table. The clean rows are complete, so each mean is over every clean row.
+    """
+    prepared = prepare(raw, as_of_year)
+    aggs = [F.count(F.lit(1)).alias("_mult")]
+    for i, c in enumerate(columns.values()):
+        aggs.append(F.sum(c).alias(f"_s{i}"))
+    combos = (prepared.groupBy(*FENCED).agg(*aggs)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        bound = combos.count()
+        income = fences(combos, "Income", k, weight="_mult", max_distinct=bound)
+        age = fences(combos.where(income.inside()), "Age", k, weight="_mult",
+                     max_distinct=bound)
+        kept = combos.where(income.inside() & age.inside())
+        row = kept.agg(F.sum("_mult").alias("n"),
+                       *[F.sum(f"_s{i}").alias(f"s{i}") for i in range(len(columns))]).first()
+    finally:
+        combos.unpersist()
+    n = int(row["n"] or 0)
+    means = {name: (None if n == 0 or row[f"s{i}"] is None else float(row[f"s{i}"]) / n)
+             for i, name in enumerate(columns)}
+    return prepared.where(income.inside() & age.inside()), means, n
+
+
 def _stage_flags(raw: DataFrame, as_of_year: int | None, k: float):
     aged = derive_age(raw, as_of_year)
     prepared = aged.select(*CLEAN_NAMES).where(complete(CLEAN_NAMES))

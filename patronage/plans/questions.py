@@ -67,17 +67,19 @@ def _no_rows(df: DataFrame, as_of_year: int | None) -> DataFrame:
 
 def top_wine_spenders(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
                       factor: float = 1.5, id_as_text: bool = False,
-                      threshold: float | None = None) -> DataFrame:
+                      threshold: float | None = None,
+                      n_rows: int | None = None) -> DataFrame:
     """Rows with ``MntWines > factor * mean``, ranked by wine, income (null
     or NaN lowest) and ID, all descending; full ties share a rank.
 
     ``id_as_text`` compares the ID tie-break as decimal text (so 9 ranks
     ahead of 10). The threshold is a literal, so the filter reaches the scan;
-    pass a stored ``threshold`` to skip computing it.
+    pass a stored ``threshold`` (and a bound ``n_rows`` on the rows of
+    ``df``) to skip computing them.
     """
     if threshold is None:
         threshold, n_rows = wine_threshold(df, factor)
-    else:
+    elif n_rows is None:
         n_rows = df.count()
     if threshold is None:
         return _no_rows(df, as_of_year)

@@ -10,6 +10,10 @@ result is a separate step (see ``patronage.sources.writers`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patronage.functions.columns import total_spend
+from patronage.operators.segments import SegmentMeans
 
 from patronage.operators import code_lines as code
 from patronage.operators import profiling, stats
@@ -35,11 +39,14 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_profiles(_raw(spark, data_dir), AS_OF_YEAR)
 
 
-def _clean_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every export file once into a typed table, then clean it."""
-    typed = write_scratch_table(
+def _typed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every export file once into a stored typed table."""
+    return write_scratch_table(
         parse_export_lines(_lines(spark, data_dir), keep_position=False), "typed-exports")
-    return cleaning.clean_profiles(typed, AS_OF_YEAR)
+
+
+def _clean_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_profiles(_typed_exports(spark, data_dir), AS_OF_YEAR)
 
 
 # Cleaning and profiling of the typed customer table.
@@ -196,14 +203,29 @@ def clean_then_education_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return questions.education_counts(_clean(spark, data_dir))
 
 
+def _top_wine_of_clean(raw: DataFrame) -> DataFrame:
+    clean, means, n = cleaning.clean_with_means(raw, {"wine": F.col("MntWines")})
+    threshold = None if means["wine"] is None else 1.5 * means["wine"]
+    if threshold is None:
+        return questions.top_wine_spenders(clean)
+    return questions.top_wine_spenders(clean, threshold=threshold, n_rows=n)
+
+
+def _segments_of_clean(raw: DataFrame) -> DataFrame:
+    clean, means, _ = cleaning.clean_with_means(
+        raw, {"income": F.col("Income"), "spent": total_spend()})
+    return questions.customer_segments(
+        clean, means=SegmentMeans(means["income"], means["spent"]))
+
+
 def clean_then_top_wine_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 over the clean table."""
-    return questions.top_wine_spenders(_clean(spark, data_dir))
+    return _top_wine_of_clean(_raw(spark, data_dir))
 
 
 def clean_then_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 over the clean table."""
-    return questions.customer_segments(_clean(spark, data_dir))
+    return _segments_of_clean(_raw(spark, data_dir))
 
 
 # From the raw export text.
@@ -235,12 +257,12 @@ def exports_to_education_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def exports_to_top_wine_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 2 from the raw export text: parse, clean, rank."""
-    return questions.top_wine_spenders(_clean_from_exports(spark, data_dir))
+    return _top_wine_of_clean(_typed_exports(spark, data_dir))
 
 
 def exports_to_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 from the raw export text: parse, clean, segment."""
-    return questions.customer_segments(_clean_from_exports(spark, data_dir))
+    return _segments_of_clean(_typed_exports(spark, data_dir))
 
 
 def null_profile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
