@@ -67,12 +67,14 @@ def cleaning_fences(prepared: DataFrame, approximate: bool = False,
 
 
 def clean_profiles(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR,
-                   approximate: bool = False, k: float = 1.5) -> DataFrame:
-    """The clean table: one row per surviving input row, values unchanged."""
+                   approximate: bool = False, k: float = 1.5,
+                   fences_used: list[Fences] | None = None) -> DataFrame:
+    """The clean table: one row per surviving input row, values unchanged.
+    ``fences_used`` passes Income and Age fences already computed (e.g. by
+    ``cleaning_fences``) so that several outputs share one computation."""
     prepared = prepare(raw, as_of_year)
-    steps = cleaning_fences(prepared, approximate, k)
-    cond = steps[0].inside() & steps[1].inside()
-    return prepared.where(cond)
+    income, age = fences_used or cleaning_fences(prepared, approximate, k)
+    return prepared.where(income.inside() & age.inside())
 
 
 def clean_with_means(raw: DataFrame, columns: Mapping[str, Column],
@@ -108,10 +110,11 @@ def clean_with_means(raw: DataFrame, columns: Mapping[str, Column],
     return prepared.where(income.inside() & age.inside()), means, n
 
 
-def _stage_flags(raw: DataFrame, as_of_year: int | None, k: float):
+def _stage_flags(raw: DataFrame, as_of_year: int | None, k: float,
+                 fences_used: list[Fences] | None = None):
     aged = derive_age(raw, as_of_year)
     prepared = aged.select(*CLEAN_NAMES).where(complete(CLEAN_NAMES))
-    income, age = cleaning_fences(prepared, k=k)
+    income, age = fences_used or cleaning_fences(prepared, k=k)
     ok = complete(CLEAN_NAMES)
     return aged, ok, income.inside(), age.inside(), (income, age)
 
@@ -129,10 +132,10 @@ def cleaning_stage_counts(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR,
 
 
 def cleaning_rejects(raw: DataFrame, as_of_year: int | None = AS_OF_YEAR,
-                     k: float = 1.5) -> DataFrame:
+                     k: float = 1.5, fences_used: list[Fences] | None = None) -> DataFrame:
     """``(ID, stage)`` for every row cleaning removes; stage is the first
     step that removes it: 'null', 'income' or 'age'."""
-    aged, ok, inc, age, _ = _stage_flags(raw, as_of_year, k)
+    aged, ok, inc, age, _ = _stage_flags(raw, as_of_year, k, fences_used)
     stage = (F.when(~ok, F.lit("null")).when(~inc, F.lit("income"))
              .when(~age, F.lit("age")))
     return (aged.select("ID", stage.alias("stage"))

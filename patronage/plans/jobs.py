@@ -44,8 +44,9 @@ def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
         raw = spark.read.parquet(f"{out_dir}/typed")
     else:
         raw = read_table(spark, data_dir, "profiles_raw")
-    clean = cleaning.clean_profiles(raw, AS_OF_YEAR)
-    rejects = cleaning.cleaning_rejects(raw, AS_OF_YEAR)
+    fences_used = cleaning.cleaning_fences(cleaning.prepare(raw, AS_OF_YEAR))
+    clean = cleaning.clean_profiles(raw, AS_OF_YEAR, fences_used=fences_used)
+    rejects = cleaning.cleaning_rejects(raw, AS_OF_YEAR, fences_used=fences_used)
     write_clean_csv(clean, f"{out_dir}/clean")
     write_delimited(rejects, f"{out_dir}/rejects", sep=";", header=True)
     return f"{out_dir}/clean"
