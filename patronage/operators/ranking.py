@@ -131,3 +131,12 @@ def number_rows(df: DataFrame, keys: Sequence[str], descending: bool = False,
     with_id = df.withColumn("_uid", F.monotonically_increasing_id())
     pos = weighted_positions(with_id, list(keys) + ["_uid"], F.lit(1), descending, n_rows)
     return pos.withColumn(number_col, (F.col("_before") + 1).cast("long")).drop("_before", "_uid")
+
+
+def skip_first_rows(df: DataFrame, keys: Sequence[str], n: int = 1,
+                    descending: bool = False) -> DataFrame:
+    """``df`` without its first ``n`` rows in the order of ``keys`` (a
+    DataFrame has no order of its own, so the caller names one). Rows tied
+    on every key are cut in an arbitrary order."""
+    numbered = number_rows(df, keys, descending, number_col="_row")
+    return numbered.where(F.col("_row") > F.lit(n)).drop("_row")

@@ -147,3 +147,12 @@ def test_arrow_pass_needs_only_pyarrow_on_workers(tmp_path):
     out = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env,
                          capture_output=True, text=True, timeout=600)
     assert "ranked 200" in out.stdout, out.stderr[-3000:]
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 7])
+def test_skip_first_rows(spark, monkeypatch, limit):
+    from patronage.operators.ranking import skip_first_rows
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", limit)
+    df = spark.createDataFrame([(i % 5, i) for i in range(40)], "k long, v long")
+    kept = skip_first_rows(df, ["k", "v"], 3).collect()
+    assert sorted((r["k"], r["v"]) for r in kept) == sorted((i % 5, i) for i in range(40))[3:]
