@@ -63,3 +63,37 @@ def read_clean_csv(spark, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema).options(**_KEEP_SPACES)
             .option("sep", ";").option("header", "true")
             .option("nullValue", _NEVER_WRITTEN).csv(path))
+
+
+def read_text_records(spark, path: str, schema, sep: str = ", ",
+                      free_field: str | None = None) -> DataFrame:
+    """Read back lines written by ``write_text_records``: split on ``sep`` and
+    cast each field to ``schema``. An empty field is null in numeric columns
+    and the empty string in text columns (the record format writes a null
+    text value as empty, so the two cannot be told apart).
+
+    Fields before ``free_field`` are read by position from the start and
+    fields after it by position from the end, so that one text column (such
+    as a free-form education note) may itself contain ``sep``; without
+    ``free_field`` every field is read by position.
+    """
+    parts = F.split(F.col("value"), _regex_escape(sep), -1)
+    names = [f.name for f in schema.fields]
+    j = names.index(free_field) if free_field else None
+    cols = []
+    for i, f in enumerate(schema.fields):
+        if j is None or i < j:
+            raw = F.get(parts, i)
+        elif i > j:
+            raw = F.element_at(parts, i - len(names))
+        else:
+            after = len(names) - j - 1
+            raw = F.array_join(F.slice(parts, j + 1, F.size(parts) - after - j), sep)
+        if f.dataType.typeName() != "string":
+            raw = F.when(raw != "", raw).try_cast(f.dataType)
+        cols.append(raw.alias(f.name))
+    return spark.read.text(path).select(*cols)
+
+
+def _regex_escape(sep: str) -> str:
+    return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)

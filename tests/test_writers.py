@@ -62,3 +62,19 @@ def test_delimited_readers(spark, sf001):
     assert inferred.columns[0] == "ID" and dict(inferred.dtypes)["Income"] == "double"
     positional = read_positional(spark, out)
     assert positional.count() == clean.count() + 2          # one header per part file
+
+
+def test_text_records_round_trip(spark, sf001):
+    from patronage.plans import questions
+    from patronage.schema import RANKED_COLUMNS
+    from patronage.sources.writers import read_text_records, write_text_records
+    raw = read_table(spark, sf001, "profiles_raw")
+    numbered = questions.top_wine_spenders_numbered(raw)
+    out = os.path.join(tempfile.mkdtemp(prefix="patronage-out-"), "numbered")
+    write_text_records(numbered, out, RANKED_COLUMNS, order=["rank"])
+    back = read_text_records(spark, out, numbered.schema, free_field="Education")
+
+    def blank_text(rows):            # null text is written as empty text
+        return normalised([tuple("" if v is None and i in (3, 4) else v
+                                 for i, v in enumerate(r)) for r in rows])
+    assert blank_text(back.collect()) == blank_text(numbered.collect())
