@@ -3,7 +3,12 @@
 ``python -m patronage JOB DATA_DIR OUT_DIR [--from-exports]`` runs a writing
 job: clean, education, wine, segments, line-segments (batch) or
 ingest-stream, counts-stream (Structured Streaming, processing what has
-arrived and stopping; re-run to resume).
+arrived and stopping; re-run to resume). ``--raw-csv FILE`` reads the raw
+customers from a ';'-separated export with a header instead of DATA_DIR;
+``--clean-csv FILE`` answers a question from an existing clean table.
+
+``python -m patronage code-size SOURCE_DIR OUT_DIR [--ext java pig]`` counts
+the code lines of a source tree on disk.
 
 ``python -m patronage run NAME DATA_DIR OUT_DIR`` runs any job of
 ``patronage.plans.runs`` or ``patronage.streaming.runs`` by name and writes
@@ -38,6 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("args", nargs="+", help="[NAME] DATA_DIR OUT_DIR")
     parser.add_argument("--from-exports", action="store_true",
                         help="start from the raw export lines instead of profiles_raw")
+    parser.add_argument("--raw-csv", default=None,
+                        help="raw customer export (';', header) instead of profiles_raw")
+    parser.add_argument("--clean-csv", default=None,
+                        help="existing clean table to answer a question from")
+    parser.add_argument("--ext", nargs="+", default=["java", "pig"],
+                        help="extensions for code-size")
     parser.add_argument("--master", default=None, help="e.g. local[8]; default: spark-submit's")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -50,7 +61,15 @@ def main(argv: list[str] | None = None) -> int:
     if len(args.args) != 2:
         parser.error(f"{args.job} needs DATA_DIR OUT_DIR")
     data_dir, out_dir = args.args
-    JOBS[args.job](spark, data_dir, out_dir, args.from_exports)
+    if args.job == "code-size":
+        JOBS[args.job](spark, data_dir, out_dir, extensions=tuple(args.ext))
+    elif args.job == "clean":
+        JOBS[args.job](spark, data_dir, out_dir, args.from_exports, raw_csv=args.raw_csv)
+    elif args.job in ("education", "wine", "segments"):
+        JOBS[args.job](spark, data_dir, out_dir, args.from_exports,
+                       raw_csv=args.raw_csv, clean_csv=args.clean_csv)
+    else:
+        JOBS[args.job](spark, data_dir, out_dir, args.from_exports)
     return 0
 
 

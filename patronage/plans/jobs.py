@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.operators import code_lines as code
 from patronage.operators import stats
 from patronage.operators.segments import SegmentMeans
 from patronage.plans import cleaning, questions
 from patronage.plans import lines as line_jobs
 from patronage.plans.runs import AS_OF_YEAR
 from patronage.schema import CLEAN_NAMES, RANKED_COLUMNS, RAW_SCHEMA
+from patronage.sources.delimited import read_declared
 from patronage.sources.exports import parse_export_lines
+from patronage.sources.source_tree import read_source_tree
 from patronage.sources.tables import read_table
 from patronage.sources.writers import (
     read_clean_csv,
@@ -30,8 +33,16 @@ CLEAN_SCHEMA = T.StructType([
     for f in RAW_SCHEMA.fields if f.name in CLEAN_NAMES or f.name == "Year_Birth"])
 
 
+def _raw_table(spark: SparkSession, data_dir: str, raw_csv: str | None):
+    """The raw customer table: a ';'-separated export file or folder with a
+    header (31 fields), or the ``profiles_raw`` table of ``data_dir``."""
+    if raw_csv:
+        return read_declared(spark, raw_csv, RAW_SCHEMA)
+    return read_table(spark, data_dir, "profiles_raw")
+
+
 def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
-              from_exports: bool = False) -> str:
+              from_exports: bool = False, raw_csv: str | None = None) -> str:
     """Clean the customer table and write it to ``<out_dir>/clean``, with the
     removed rows in ``<out_dir>/rejects``. From the export text, the typed
     rows go to ``<out_dir>/typed`` and the lines whose numbers do not read
@@ -43,7 +54,7 @@ def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
                         sep="\t", header=True)
         raw = spark.read.parquet(f"{out_dir}/typed")
     else:
-        raw = read_table(spark, data_dir, "profiles_raw")
+        raw = _raw_table(spark, data_dir, raw_csv)
     fences_used = cleaning.cleaning_fences(cleaning.prepare(raw, AS_OF_YEAR))
     clean = cleaning.clean_profiles(raw, AS_OF_YEAR, fences_used=fences_used)
     rejects = cleaning.cleaning_rejects(raw, AS_OF_YEAR, fences_used=fences_used)
@@ -52,15 +63,26 @@ def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
     return f"{out_dir}/clean"
 
 
-def _clean_table(spark: SparkSession, out_dir: str):
-    return read_clean_csv(spark, f"{out_dir}/clean", CLEAN_SCHEMA)
+def _clean_table(spark: SparkSession, out_dir: str, clean_csv: str | None = None):
+    return read_clean_csv(spark, clean_csv or f"{out_dir}/clean", CLEAN_SCHEMA)
+
+
+def _cleaned(spark: SparkSession, data_dir: str, out_dir: str, from_exports: bool,
+             raw_csv: str | None, clean_csv: str | None):
+    """The clean table a question reads: an existing clean CSV as given, or
+    the output of ``clean_job``."""
+    if clean_csv:
+        return _clean_table(spark, out_dir, clean_csv)
+    clean_job(spark, data_dir, out_dir, from_exports, raw_csv)
+    return _clean_table(spark, out_dir)
 
 
 def education_job(spark: SparkSession, data_dir: str, out_dir: str,
-                  from_exports: bool = False) -> None:
+                  from_exports: bool = False, raw_csv: str | None = None,
+                  clean_csv: str | None = None) -> None:
     """Question 1: clean, then write ``education_status<TAB>cnt`` lines."""
-    clean_job(spark, data_dir, out_dir, from_exports)
-    counts = questions.education_counts(_clean_table(spark, out_dir))
+    clean = _cleaned(spark, data_dir, out_dir, from_exports, raw_csv, clean_csv)
+    counts = questions.education_counts(clean)
     write_delimited(counts, f"{out_dir}/education_counts",
                     order=[F.col("education_status").asc_nulls_first()])
 
@@ -73,11 +95,11 @@ def _stored_thresholds(spark: SparkSession, clean, out_dir: str):
 
 
 def wine_job(spark: SparkSession, data_dir: str, out_dir: str,
-             from_exports: bool = False, numbered: bool = False) -> None:
+             from_exports: bool = False, raw_csv: str | None = None,
+             clean_csv: str | None = None, numbered: bool = False) -> None:
     """Question 2: clean, store the thresholds, then write the ranked heavy
     wine spenders."""
-    clean_job(spark, data_dir, out_dir, from_exports)
-    clean = _clean_table(spark, out_dir)
+    clean = _cleaned(spark, data_dir, out_dir, from_exports, raw_csv, clean_csv)
     if numbered:
         ranked = questions.top_wine_spenders_numbered(clean)
         write_text_records(ranked, f"{out_dir}/top_wine_spenders", RANKED_COLUMNS,
@@ -89,11 +111,11 @@ def wine_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def segments_job(spark: SparkSession, data_dir: str, out_dir: str,
-                 from_exports: bool = False) -> None:
+                 from_exports: bool = False, raw_csv: str | None = None,
+                 clean_csv: str | None = None) -> None:
     """Question 3: clean, store the means, then write one record per
     Gold/Silver segment."""
-    clean_job(spark, data_dir, out_dir, from_exports)
-    clean = _clean_table(spark, out_dir)
+    clean = _cleaned(spark, data_dir, out_dir, from_exports, raw_csv, clean_csv)
     stored = _stored_thresholds(spark, clean, out_dir)
     means = SegmentMeans(stored["mean_income"], stored["mean_total_spent"])
     write_id_lists(questions.customer_segments(clean, means=means), f"{out_dir}/segments")
@@ -140,8 +162,21 @@ def counts_stream_job(spark: SparkSession, data_dir: str, out_dir: str,
     wine.awaitTermination()
 
 
+def code_size_job(spark: SparkSession, source_dir: str, out_dir: str,
+                  from_exports: bool = False,
+                  extensions: tuple[str, ...] = ("java", "pig")) -> None:
+    """Code lines of every file below ``source_dir`` (``<out_dir>/per_file``)
+    and per requested extension (``<out_dir>/per_extension``)."""
+    files = read_source_tree(spark, source_dir)
+    write_delimited(code.code_lines_per_file(files), f"{out_dir}/per_file",
+                    header=True, order=["path"])
+    write_delimited(code.code_lines_by_extension(files, extensions),
+                    f"{out_dir}/per_extension", header=True, order=["ext"])
+
+
 JOBS = {
     "clean": clean_job,
+    "code-size": code_size_job,
     "education": education_job,
     "wine": wine_job,
     "segments": segments_job,

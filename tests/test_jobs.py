@@ -73,3 +73,36 @@ def test_run_any_job_by_name(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="patronage-job-"), "summary")
     main(["run", "export_file_summary", sf001, out])
     assert spark.read.parquet(out).count() == runs.export_file_summary(spark, sf001).count()
+
+
+def test_clean_from_a_raw_csv_and_questions_from_a_clean_csv(spark, sf001):
+    from patronage.plans.jobs import CLEAN_SCHEMA
+    from patronage.sources.tables import read_table
+    from patronage.sources.writers import read_clean_csv, write_delimited
+    from tests.compare import normalised
+    work = tempfile.mkdtemp(prefix="patronage-job-")
+    write_delimited(read_table(spark, sf001, "profiles_raw"), f"{work}/raw_csv",
+                    sep=";", header=True)
+    main(["clean", "unused", f"{work}/out", "--raw-csv", f"{work}/raw_csv"])
+    clean = read_clean_csv(spark, f"{work}/out/clean", CLEAN_SCHEMA)
+    assert normalised(clean.collect()) == normalised(runs.clean_profiles(spark, sf001).collect())
+    main(["education", "unused", f"{work}/q1", "--clean-csv", f"{work}/out/clean"])
+    rows = list(csv.reader(io.StringIO(_text(f"{work}/q1/education_counts")), delimiter="\t"))
+    want = sorted((r["education_status"], str(r["cnt"])) for r in
+                  runs.clean_then_education_counts(spark, sf001).collect())
+    assert [tuple(x) for x in rows] == want
+
+
+def test_code_size_of_a_folder(spark):
+    # Source files made up for the test.
+    work = tempfile.mkdtemp(prefix="patronage-src-")
+    files = {"a/Main.java": "class A {\n// c\n/* x\n*/\nint x;\n}\n",
+             "b/q1.pig": "-- c\nA = LOAD 'x';\n\nSTORE A INTO 'y';\n",
+             "b/run_pig": "echo\n", "notes.txt": "hello\n"}
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(work, "src", name)), exist_ok=True)
+        with open(os.path.join(work, "src", name), "w") as fh:
+            fh.write(text)
+    main(["code-size", f"{work}/src", f"{work}/out"])
+    rows = list(csv.reader(io.StringIO(_text(f"{work}/out/per_extension")), delimiter="\t"))
+    assert rows == [["ext", "code_lines"], ["java", "3"], ["pig", "3"]]
