@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: Callable[[], str]) -> str:
+    """Use the configured checkpoint folder; only when none is set, use the
+    folder ``fallback()`` makes (tests and local runs)."""
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
+        spark.sparkContext.setCheckpointDir(fallback())
         return checkpoint_root(spark)
 
 

@@ -12,7 +12,7 @@ from patronage.session import build_session, ensure_checkpoint_dir  # after path
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="patronage-tests", shuffle_partitions=8)
-    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="patronage-test-ckpt-"))
+    ensure_checkpoint_dir(session, lambda: tempfile.mkdtemp(prefix="patronage-test-ckpt-"))
     yield session
 
 

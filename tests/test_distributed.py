@@ -125,7 +125,7 @@ from patronage.session import build_session, ensure_checkpoint_dir
 from patronage.operators import ranking
 from pyspark.sql import functions as F
 spark = build_session("local[2]", shuffle_partitions=4)
-ensure_checkpoint_dir(spark, {ckpt!r})
+ensure_checkpoint_dir(spark, lambda: {ckpt!r})
 ranking.ROWS_PER_PARTITION = 20
 df = spark.range(200).select((F.col("id") % 37).alias("k"), F.col("id").alias("ID"))
 rows = ranking.rank_by(df, ["k", "ID"], descending=True).collect()
