@@ -8,7 +8,7 @@ special: its lines are spread over many scan tasks and pre-aggregated there.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.parse import (
@@ -26,7 +26,7 @@ from patronage.functions.parse import (
 )
 from patronage.operators.profiling import null_profile
 from patronage.operators.segments import REPORTED, SegmentMeans, SegmentRules, id_lists, segment_of
-from patronage.schema import EXPORT_WIDTH, RAW_NAMES
+from patronage.schema import AMOUNTS, EXPORT_WIDTH, RAW_NAMES
 from patronage.session import write_scratch_table
 from patronage.sources.exports import HEADER_FIRST_FIELD, export_fields, parse_export_lines
 
@@ -257,3 +257,67 @@ def resent_export_lines(lines: DataFrame) -> DataFrame:
                  F.min("file_name").alias("first_file"),
                  F.max("file_name").alias("last_file"))
             .where(F.col("copies") > 1))
+
+
+# Dated export files are named like 'profiles_20190430_s00_f00000.csv': the
+# export date is the eight digits after 'profiles_'.
+EXPORT_DATE_PATTERN = r"profiles_(\d{8})_"
+# Fields whose change between two exports of one customer is reported.
+TRACKED_FIELDS = ["Income", *AMOUNTS, "Recency"]
+
+
+def export_date(file_name: str | Column = "file_name") -> Column:
+    """The export date a file name carries, or null when it carries none
+    (such as the full snapshot) or the digits are not a calendar date."""
+    token = F.regexp_extract(file_name, EXPORT_DATE_PATTERN, 1)
+    return F.when(token != "", F.try_to_date(token, "yyyyMMdd"))
+
+
+def customer_changes(lines: DataFrame) -> DataFrame:
+    """Customers re-exported with changed income, amounts or recency.
+
+    Each customer's state on an export date is the record in the last line
+    exported that day (largest file name, then line number). Every state is
+    compared with the same customer's state on the previous export date; a
+    row is returned when any tracked field differs (null counts as a value).
+    Lines of files without an export date and lines without a readable ID
+    are left out, since they cannot be placed in time.
+
+    Columns: ID, export_date, previous_date, changed (the tracked fields that
+    differ, in a fixed order), and income, spend (the six amounts added) and
+    recency before and after.
+
+    The day state is a map-side partial aggregate over (ID, export date),
+    so copies of a hot customer collapse before any shuffle; the window per
+    customer then holds at most one row per distinct export date.
+    """
+    rows = (parse_export_lines(lines)
+            .select("ID", export_date().alias("export_date"), "file_name", "line_no",
+                    *TRACKED_FIELDS)
+            .where(F.col("ID").isNotNull() & F.col("export_date").isNotNull()))
+    states = rows.groupBy("ID", "export_date").agg(
+        F.max_by(F.struct(*TRACKED_FIELDS), F.struct("file_name", "line_no")).alias("now"))
+    by_customer = Window.partitionBy("ID").orderBy("export_date")
+    paired = states.select(
+        "ID", "export_date", "now",
+        F.lag("export_date").over(by_customer).alias("previous_date"),
+        F.lag("now").over(by_customer).alias("before"))
+    changed = F.filter(
+        F.array(*[F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}")), F.lit(c))
+                  for c in TRACKED_FIELDS]),
+        lambda name: name.isNotNull())
+
+    def spend(state: str) -> Column:
+        total = F.col(f"{state}.{AMOUNTS[0]}").cast("long")
+        for c in AMOUNTS[1:]:
+            total = total + F.col(f"{state}.{c}")
+        return total
+
+    return (paired.where(F.col("previous_date").isNotNull())
+            .select("ID", "export_date", "previous_date", changed.alias("changed"),
+                    F.col("before.Income").alias("income_before"),
+                    F.col("now.Income").alias("income_after"),
+                    spend("before").alias("spend_before"), spend("now").alias("spend_after"),
+                    F.col("before.Recency").alias("recency_before"),
+                    F.col("now.Recency").alias("recency_after"))
+            .where(F.size("changed") > 0))

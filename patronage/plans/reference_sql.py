@@ -8,7 +8,7 @@ the same definition the cleaning job uses.
 
 from __future__ import annotations
 
-from patronage.schema import EMPTY_TRAILING, RAW_COLUMNS, RAW_NAMES, TEXT_COLUMNS
+from patronage.schema import AMOUNTS, EMPTY_TRAILING, RAW_COLUMNS, RAW_NAMES, TEXT_COLUMNS
 
 _AMOUNT_SUM = ("MntWines + MntFruits + MntMeatProducts + MntFishProducts"
                " + MntSweetProducts + MntGoldProds")
@@ -358,6 +358,36 @@ SELECT ID, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions, min(inc) AS min
 FROM r GROUP BY ID HAVING count(*) > 1"""
 
 
+
+_TRACKED = ["Income", *AMOUNTS, "Recency"]
+_DAY_TOKEN = r"regexp_extract(file_name, 'profiles_([0-9]{8})_', 1)"
+
+
+def _spend(prefix: str) -> str:
+    return " + ".join(f"CAST({prefix}{c} AS BIGINT)" for c in AMOUNTS)
+
+
+REPEAT_CUSTOMER_CHANGES = "WITH " + _TYPED_CTES + f""",
+dated AS (SELECT ID, CASE WHEN {_DAY_TOKEN} <> ''
+                      THEN CAST(try_strptime({_DAY_TOKEN}, '%Y%m%d') AS DATE) END AS export_date,
+                 file_name, line_no, {", ".join(_TRACKED)} FROM typed),
+day AS (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY ID, export_date
+                                       ORDER BY file_name DESC, line_no DESC) AS rn
+          FROM dated WHERE ID IS NOT NULL AND export_date IS NOT NULL) WHERE rn = 1),
+pairs AS (SELECT ID, export_date, lag(export_date) OVER w AS previous_date,
+                 {", ".join(_TRACKED)},
+                 {", ".join(f"lag({c}) OVER w AS b_{c}" for c in _TRACKED)}
+          FROM day WINDOW w AS (PARTITION BY ID ORDER BY export_date)),
+diffs AS (SELECT *, list_filter([{", ".join(
+    f"CASE WHEN {c} IS DISTINCT FROM b_{c} THEN '{c}' END" for c in _TRACKED)}],
+    lambda x: x IS NOT NULL) AS changed FROM pairs WHERE previous_date IS NOT NULL)
+SELECT ID, export_date, previous_date, changed, b_Income AS income_before,
+       Income AS income_after, {_spend("b_")} AS spend_before, {_spend("")} AS spend_after,
+       b_Recency AS recency_before, Recency AS recency_after
+FROM diffs WHERE len(changed) > 0"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query whose result SQL can state."""
     return {
@@ -410,4 +440,5 @@ def reference_sql() -> dict[str, str]:
         "cohort_segment_counts": COHORT_SEGMENT_COUNTS,
         "resent_export_lines": RESENT_EXPORT_LINES,
         "reexported_customers": REEXPORTED_CUSTOMERS,
+        "repeat_customer_changes": REPEAT_CUSTOMER_CHANGES,
     }

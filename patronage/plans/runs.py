@@ -310,6 +310,11 @@ def resent_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.resent_export_lines(_lines(spark, data_dir))
 
 
+def repeat_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers re-exported with changed income, amounts or recency, with the values before and after, per export date."""
+    return lines.customer_changes(_lines(spark, data_dir))
+
+
 def segments_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 straight from the export text, skipping lines whose numbers do not read."""
     return lines.segments_from_lines(_lines(spark, data_dir))
