@@ -14,6 +14,9 @@ the code lines of a source tree on disk.
 ``patronage.plans.runs`` or ``patronage.streaming.runs`` by name and writes
 its result as Parquet to OUT_DIR, replacing earlier output.
 
+Scratch tables a job writes below the checkpoint folder are removed when it
+ends.
+
 DATA_DIR holds the input tables as ``<name>.parquet`` (a file or a folder of
 part files); results are written below OUT_DIR.
 """
@@ -24,7 +27,7 @@ import argparse
 
 from patronage.plans import runs
 from patronage.plans.jobs import JOBS
-from patronage.session import build_session
+from patronage.session import build_session, scratch_scope
 from patronage.streaming import runs as stream_runs
 
 
@@ -52,12 +55,18 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="e.g. local[8]; default: spark-submit's")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
+    with scratch_scope(spark):
+        _run(parser, args, spark)
+    return 0
+
+
+def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, spark) -> None:
     if args.job == "run":
         if len(args.args) != 3:
             parser.error("run needs NAME DATA_DIR OUT_DIR")
         name, data_dir, out_dir = args.args
         _named_job(name)(spark, data_dir).write.mode("overwrite").parquet(out_dir)
-        return 0
+        return
     if len(args.args) != 2:
         parser.error(f"{args.job} needs DATA_DIR OUT_DIR")
     data_dir, out_dir = args.args
@@ -70,7 +79,6 @@ def main(argv: list[str] | None = None) -> int:
                        raw_csv=args.raw_csv, clean_csv=args.clean_csv)
     else:
         JOBS[args.job](spark, data_dir, out_dir, args.from_exports)
-    return 0
 
 
 if __name__ == "__main__":

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +64,38 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: Callable[[], str]) -> s
         return checkpoint_root(spark)
 
 
+# Scratch folders this process has handed out, oldest first.
+_MADE: list[str] = []
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/patronage/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/patronage/{purpose}-{uuid.uuid4().hex}"
+    _MADE.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete, when the block ends, the scratch folders made inside it.
+
+    Wrap a job whose results are fully written inside the block: the
+    DataFrames the jobs return read their scratch tables lazily, so a
+    result still to be read must not leave the block. Deletion goes through
+    the file system of the checkpoint folder (HDFS, object store or local)
+    and touches only folders this process handed out.
+    """
+    start = len(_MADE)
+    try:
+        yield
+    finally:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        made = _MADE[start:]
+        del _MADE[start:]
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)
 
 
 def write_scratch_table(df: DataFrame, purpose: str) -> DataFrame:

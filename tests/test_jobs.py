@@ -106,3 +106,30 @@ def test_code_size_of_a_folder(spark):
     main(["code-size", f"{work}/src", f"{work}/out"])
     rows = list(csv.reader(io.StringIO(_text(f"{work}/out/per_extension")), delimiter="\t"))
     assert rows == [["ext", "code_lines"], ["java", "3"], ["pig", "3"]]
+
+
+def _scratch_folders(spark):
+    from patronage.session import checkpoint_root
+    root = checkpoint_root(spark).removeprefix("file:")
+    return set(glob.glob(f"{root}/patronage/*"))
+
+
+def test_scratch_scope_removes_only_what_it_made(spark):
+    from patronage.session import scratch_scope, write_scratch_table
+    kept = write_scratch_table(spark.range(5), "kept-outside")
+    before = _scratch_folders(spark)
+    with scratch_scope(spark):
+        inner = write_scratch_table(spark.range(3), "made-inside")
+        assert inner.count() == 3
+        assert len(_scratch_folders(spark) - before) == 1
+    assert _scratch_folders(spark) == before
+    assert kept.count() == 5
+
+
+def test_job_leaves_no_scratch(spark, sf001):
+    before = _scratch_folders(spark)
+    out = os.path.join(tempfile.mkdtemp(prefix="patronage-job-"), "counts")
+    main(["run", "exports_to_education_counts", sf001, out])
+    assert _scratch_folders(spark) == before
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(tuple(r) for r in runs.exports_to_education_counts(spark, sf001).collect())
