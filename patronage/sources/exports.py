@@ -50,10 +50,13 @@ def export_fields(lines: DataFrame, sep: str = ";") -> DataFrame:
     line_no, fields.
     """
     text = strip_bom(strip_cr("line"))
+    # The header test reads the text before the first separator instead of
+    # the split array: the filter is pushed below the split, and this keeps
+    # the split to one per line.
     return (lines.select("file_name", "line_no", text.alias("text"))
-            .where(F.col("text") != "")
-            .select("file_name", "line_no", split_fields("text", sep).alias("fields"))
-            .where(F.get("fields", 0) != F.lit(HEADER_FIRST_FIELD)))
+            .where((F.col("text") != "")
+                   & (F.substring_index("text", sep, 1) != F.lit(HEADER_FIRST_FIELD)))
+            .select("file_name", "line_no", split_fields("text", sep).alias("fields")))
 
 
 def typed_field(fields: Column, position: int, name: str, dtype) -> Column:
