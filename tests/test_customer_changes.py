@@ -86,3 +86,76 @@ def test_matches_sql(spark, lines, tmp_path):
     spark_rows = [tuple(r) for r in customer_changes(lines).collect()]
     assert not diff(spark_rows, duck)
     assert len(duck) == len(EXPECTED)
+
+
+def _brute_force(rows):
+    """The same rules in plain Python, line by line."""
+    import re
+
+    def number(text, pattern, cast):
+        return cast(text) if text is not None and re.fullmatch(pattern, text) else None
+
+    states = {}
+    for name, line_no, line in rows:
+        text = line[:-1] if line.endswith("\r") else line
+        text = text[1:] if text.startswith("﻿") else text
+        fields = text.split(";")
+        if text == "" or fields[0] == "ID":
+            continue
+        match = re.search(r"profiles_(\d{8})_", name)
+        try:
+            day = datetime.datetime.strptime(match.group(1), "%Y%m%d").date() if match else None
+        except ValueError:
+            day = None
+        customer = number(fields[0], r"-?[0-9]+", int)
+        if day is None or customer is None:
+            continue
+        cell = [fields[i] if i < len(fields) else None for i in range(15)]
+        state = (number(cell[4], r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", float),
+                 *[number(cell[i], r"-?[0-9]+", int) for i in range(9, 15)],
+                 number(cell[8], r"-?[0-9]+", int))
+        key = (customer, day)
+        if key not in states or (name, line_no) > states[key][0]:
+            states[key] = ((name, line_no), state)
+    names = ["Income", "MntWines", "MntFruits", "MntMeatProducts", "MntFishProducts",
+             "MntSweetProducts", "MntGoldProds", "Recency"]
+    out = []
+    by_customer = {}
+    for (customer, day), (_, state) in states.items():
+        by_customer.setdefault(customer, []).append((day, state))
+    for customer, days in by_customer.items():
+        days.sort()
+        for (before_day, before), (day, now) in zip(days, days[1:]):
+            changed = [n for n, a, b in zip(names, before, now) if a != b]
+            if changed:
+                spent = [None if None in s[1:7] else sum(s[1:7]) for s in (before, now)]
+                out.append((customer, day, before_day, changed, before[0], now[0],
+                            spent[0], spent[1], before[7], now[7]))
+    return sorted(out)
+
+
+def test_random_lines_match_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    days = ["20200101", "20200102", "20200215", "20210301", "20210230", None]
+    files = []
+    for i in range(14):
+        day = rng.choice(days)
+        files.append(f"exports/x/profiles_{day}_s{i % 3:02d}_f{i:05d}.csv" if day
+                     else f"exports/full/snapshot_{i}.csv")
+    rows = []
+    for name in files:
+        lines = [HEADER]
+        for _ in range(rng.randint(5, 30)):
+            customer = rng.choice(["1", "2", "3", "4", "5", "x7", ""])
+            amounts = [rng.choice([0, 5, 5, 5, None]) for _ in range(6)]
+            text = record(customer, rng.choice(["100", "100.0", "250", "", "n/a"]),
+                          rng.choice([1, 1, 2]), amounts)
+            lines.append(text + rng.choice(["", "", "\r"]))
+        lines.insert(rng.randint(1, len(lines)), "")
+        rows.extend((name, i + 1, text) for i, text in enumerate(lines))
+    want = _brute_force(rows)
+    got = sorted(tuple(r) for r in
+                 customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
+    assert got == want
+    assert len(want) > 5
