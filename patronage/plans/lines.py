@@ -321,3 +321,28 @@ def customer_changes(lines: DataFrame) -> DataFrame:
                     F.col("before.Recency").alias("recency_before"),
                     F.col("now.Recency").alias("recency_after"))
             .where(F.size("changed") > 0))
+
+
+def latest_customer_records(lines: DataFrame) -> DataFrame:
+    """One current record per customer from the exports: the typed record of
+    the customer's last exported line, ordered by export date, then file
+    name, then line number. Lines of files without an export date rank
+    below every dated line (a snapshot is the base the dated exports
+    update). Lines without a readable ID are left out.
+
+    Columns: the 27 raw fields, then export_date, file_name and line_no of
+    the chosen line, and lines (how many data lines the customer had).
+
+    One aggregation per ID with map-side partial aggregation: a customer
+    exported very often costs one partial row per task.
+    """
+    rows = (parse_export_lines(lines)
+            .withColumn("export_date", export_date())
+            .where(F.col("ID").isNotNull()))
+    fields = [c for c in RAW_NAMES if c != "ID"]
+    chosen = F.max_by(F.struct(*fields, "export_date", "file_name", "line_no"),
+                      F.struct("export_date", "file_name", "line_no"))
+    return (rows.groupBy("ID")
+            .agg(chosen.alias("r"), F.count(F.lit(1)).alias("lines"))
+            .select("ID", *[F.col(f"r.{c}").alias(c) for c in fields],
+                    "r.export_date", "r.file_name", "r.line_no", "lines"))

@@ -388,6 +388,16 @@ SELECT ID, export_date, previous_date, changed, b_Income AS income_before,
 FROM diffs WHERE len(changed) > 0"""
 
 
+LATEST_CUSTOMER_RECORDS = "WITH " + _TYPED_CTES + f""",
+dated AS (SELECT *, CASE WHEN {_DAY_TOKEN} <> ''
+                    THEN CAST(try_strptime({_DAY_TOKEN}, '%Y%m%d') AS DATE) END AS export_date
+          FROM typed WHERE ID IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY ID ORDER BY export_date DESC NULLS LAST,
+                                        file_name DESC, line_no DESC) AS rn,
+                  count(*) OVER (PARTITION BY ID) AS lines FROM dated)
+SELECT {", ".join(RAW_NAMES)}, export_date, file_name, line_no, lines FROM ranked WHERE rn = 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL for every query whose result SQL can state."""
     return {
@@ -441,4 +451,5 @@ def reference_sql() -> dict[str, str]:
         "resent_export_lines": RESENT_EXPORT_LINES,
         "reexported_customers": REEXPORTED_CUSTOMERS,
         "repeat_customer_changes": REPEAT_CUSTOMER_CHANGES,
+        "latest_customer_records": LATEST_CUSTOMER_RECORDS,
     }

@@ -315,6 +315,11 @@ def repeat_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.customer_changes(_lines(spark, data_dir))
 
 
+def latest_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per customer: the last exported line, by export date, file and line."""
+    return lines.latest_customer_records(_lines(spark, data_dir))
+
+
 def segments_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Question 3 straight from the export text, skipping lines whose numbers do not read."""
     return lines.segments_from_lines(_lines(spark, data_dir))

@@ -7,7 +7,7 @@ import datetime
 import duckdb
 import pytest
 
-from patronage.plans.lines import customer_changes, export_date
+from patronage.plans.lines import customer_changes, export_date, latest_customer_records
 from patronage.plans.reference_sql import REPEAT_CUSTOMER_CHANGES
 from patronage.schema import LINES_SCHEMA
 from tests.compare import diff
@@ -134,9 +134,9 @@ def _brute_force(rows):
     return sorted(out)
 
 
-def test_random_lines_match_brute_force(spark):
+def _random_lines(seed):
     import random
-    rng = random.Random(7)
+    rng = random.Random(seed)
     days = ["20200101", "20200102", "20200215", "20210301", "20210230", None]
     files = []
     for i in range(14):
@@ -154,8 +154,48 @@ def test_random_lines_match_brute_force(spark):
             lines.append(text + rng.choice(["", "", "\r"]))
         lines.insert(rng.randint(1, len(lines)), "")
         rows.extend((name, i + 1, text) for i, text in enumerate(lines))
+    return rows
+
+
+def test_random_lines_match_brute_force(spark):
+    rows = _random_lines(7)
     want = _brute_force(rows)
     got = sorted(tuple(r) for r in
                  customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
     assert got == want
     assert len(want) > 5
+
+
+def test_latest_records(lines):
+    got = {r["ID"]: r for r in latest_customer_records(lines).collect()}
+    assert sorted(got) == [1, 2, 3]
+    assert (got[1]["Income"], got[1]["MntGoldProds"], got[1]["export_date"]) == \
+        (150.0, 60, datetime.date(2020, 3, 20))
+    assert got[1]["lines"] == 5
+    assert (got[2]["Recency"], got[2]["file_name"], got[2]["line_no"]) == \
+        (9, "exports/2020/02/profiles_20200215_s01_f00003.csv", 2)
+    assert got[3]["MntFruits"] == 2
+
+
+def test_latest_records_match_brute_force(spark):
+    import re
+    rows = _random_lines(11)
+    best = {}
+    for name, line_no, line in rows:
+        text = line[:-1] if line.endswith("\r") else line
+        text = text[1:] if text.startswith("\ufeff") else text
+        first = text.split(";")[0]
+        if text == "" or first == "ID" or not re.fullmatch(r"-?[0-9]+", first):
+            continue
+        match = re.search(r"profiles_(\d{8})_", name)
+        try:
+            day = datetime.datetime.strptime(match.group(1), "%Y%m%d").date() if match else None
+        except ValueError:
+            day = None
+        key = (day is not None, day or datetime.date.min, name, line_no)
+        seen = best.get(int(first))
+        best[int(first)] = (max(seen[0], key) if seen else key, (seen[1] if seen else 0) + 1)
+    got = {r["ID"]: ((r["export_date"] is not None, r["export_date"] or datetime.date.min,
+                      r["file_name"], r["line_no"]), r["lines"])
+           for r in latest_customer_records(spark.createDataFrame(rows, LINES_SCHEMA)).collect()}
+    assert got == best
