@@ -16,10 +16,30 @@ def table_stream_path(data_dir: str, name: str) -> str:
     return table_path(data_dir, name) + "*"
 
 
+def spread_stream(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
+    """Give a stream over a narrow input enough partitions to use every core.
+
+    A file stream plans one task per file split, so a source stored as a few
+    single-row-group files would be parsed on a few cores. When a batch scan
+    of ``path`` (planned, not run) has fewer partitions than the session's
+    default parallelism, each micro-batch is redistributed round-robin;
+    sources with many files or splits pass through without a shuffle.
+    """
+    want = spark.sparkContext.defaultParallelism
+    if spark.read.parquet(path).rdd.getNumPartitions() >= want:
+        return stream
+    return stream.repartition(want)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_stream_path(data_dir, "profile_lines")
+    return spread_stream(spark, streams.line_stream(spark, path), path)
+
+
 def export_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed export rows loaded as a stream: the final table equals the batch load."""
     work = scratch_path(spark, "export-ingest")
-    lines = streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
+    lines = _lines(spark, data_dir)
     streams.ingest_exports(lines, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/table")
 
@@ -27,7 +47,7 @@ def export_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def education_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per education level kept current as export lines arrive."""
     work = scratch_path(spark, "education-counts")
-    lines = streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
+    lines = _lines(spark, data_dir)
     streams.running_education_counts(lines, f"{work}/result",
                                      f"{work}/checkpoint").awaitTermination()
     return results.education_counts_result(spark, f"{work}/result")
@@ -36,7 +56,7 @@ def education_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def wine_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, sum and mean of wine spend as export lines arrive."""
     work = scratch_path(spark, "wine-mean")
-    lines = streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
+    lines = _lines(spark, data_dir)
     streams.running_wine_sum(lines, f"{work}/result", f"{work}/checkpoint").awaitTermination()
     return results.wine_mean_result(spark, f"{work}/result")
 
@@ -44,7 +64,8 @@ def wine_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold and Silver ID lists kept current as customer rows arrive."""
     work = scratch_path(spark, "segments")
-    rows = streams.profile_stream(spark, table_stream_path(data_dir, "profiles_raw"))
+    path = table_stream_path(data_dir, "profiles_raw")
+    rows = spread_stream(spark, streams.profile_stream(spark, path), path)
     streams.running_segment_partials(rows, f"{work}/partials",
                                      f"{work}/checkpoint").awaitTermination()
     return results.segments_result(spark, f"{work}/partials")

@@ -132,3 +132,15 @@ def test_ingest_stopped_mid_run_resumes_exactly(spark, staged_lines):
     want = parse_export_lines(lines)
     assert partial < want.count()
     assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
+
+
+def test_narrow_stream_sources_are_spread(spark):
+    from patronage.streaming.runs import spread_stream
+    folder = tempfile.mkdtemp(prefix="patronage-spread-")
+    narrow, wide = f"{folder}/narrow", f"{folder}/wide"
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(100).coalesce(1).write.parquet(narrow)
+    spark.range(100).repartition(cores).write.parquet(wide)
+    for path, spread in ((narrow, True), (wide, False)):
+        stream = spark.readStream.schema("id long").parquet(path)
+        assert (spread_stream(spark, stream, path) is not stream) == spread
