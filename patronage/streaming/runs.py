@@ -21,12 +21,12 @@ def spread_stream(spark: SparkSession, stream: DataFrame, path: str) -> DataFram
 
     A file stream plans one task per file split, so a source stored as a few
     single-row-group files would be parsed on a few cores. When a batch scan
-    of ``path`` (planned, not run) has fewer partitions than the session's
+    of ``path`` (planned with the stream's schema, not run) has fewer partitions than the session's
     default parallelism, each micro-batch is redistributed round-robin;
     sources with many files or splits pass through without a shuffle.
     """
     want = spark.sparkContext.defaultParallelism
-    if spark.read.parquet(path).rdd.getNumPartitions() >= want:
+    if spark.read.schema(stream.schema).parquet(path).rdd.getNumPartitions() >= want:
         return stream
     return stream.repartition(want)
 
