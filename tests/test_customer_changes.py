@@ -134,7 +134,9 @@ def _brute_force(rows):
     return sorted(out)
 
 
-def _random_lines(seed):
+def _random_lines(seed, hot_share=0.0):
+    """Random export files; with ``hot_share``, customer 1 takes about that
+    share of all data lines (a hot key)."""
     import random
     rng = random.Random(seed)
     days = ["20200101", "20200102", "20200215", "20210301", "20210230", None]
@@ -147,7 +149,8 @@ def _random_lines(seed):
     for name in files:
         lines = [HEADER]
         for _ in range(rng.randint(5, 30)):
-            customer = rng.choice(["1", "2", "3", "4", "5", "x7", ""])
+            customer = "1" if rng.random() < hot_share else \
+                rng.choice(["1", "2", "3", "4", "5", "x7", ""])
             amounts = [rng.choice([0, 5, 5, 5, None]) for _ in range(6)]
             text = record(customer, rng.choice(["100", "100.0", "250", "", "n/a"]),
                           rng.choice([1, 1, 2]), amounts)
@@ -177,9 +180,10 @@ def test_latest_records(lines):
     assert got[3]["MntFruits"] == 2
 
 
-def test_latest_records_match_brute_force(spark):
+@pytest.mark.parametrize("hot_share", [0.0, 0.4])
+def test_latest_records_match_brute_force(spark, hot_share):
     import re
-    rows = _random_lines(11)
+    rows = _random_lines(11, hot_share)
     best = {}
     for name, line_no, line in rows:
         text = line[:-1] if line.endswith("\r") else line
@@ -199,3 +203,11 @@ def test_latest_records_match_brute_force(spark):
                       r["file_name"], r["line_no"]), r["lines"])
            for r in latest_customer_records(spark.createDataFrame(rows, LINES_SCHEMA)).collect()}
     assert got == best
+
+
+def test_hot_customer_matches_brute_force(spark):
+    rows = _random_lines(23, hot_share=0.4)
+    got = sorted(tuple(r) for r in
+                 customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
+    assert got == _brute_force(rows)
+    assert any(r[0] == 1 for r in got)
