@@ -11,8 +11,14 @@ from patronage.llm.line_quality import fit, quality_score, training_sample
 from patronage.llm.packing import pack_documents
 from patronage.llm.secret_scan import BASE_RULES, describe_spans, find_secrets
 from patronage.llm.simhash_dedup import near_duplicates
+from patronage.llm.topk_search import top_inner_products
+from patronage.llm.url_filter import HostRule, judge_url
 
 GOOD_FROM = 0.3
+URL_RULES = (
+    HostRule("allow", "com", "/"), HostRule("block", "example.com", "/en/"),
+    HostRule("allow", "www.example.com", "/en/"), HostRule("block", "net", "/es/"), HostRule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +77,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced_shards(_table(spark, data_dir, "documents"), 24).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of highest inner product with every twentieth one, after
+    rounding components down to 64ths. Vectors that are null or hold null or
+    non-finite components take no part."""
+    finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('inf'))"
+    vectors = (_table(spark, data_dir, "embeddings").where(finite)
+               .select(F.col("vec_id").alias("id"),
+                       F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int")).alias("vector")))
+    found = top_inner_products(vectors, vectors.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, and whether its URL is allowed."""
+    pages = _table(spark, data_dir, "pages")
+    return pages.select("page_id", judge_url(F.col("url"), URL_RULES).alias("judged")).select("page_id", "judged.*")
