@@ -161,6 +161,6 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     def of(rows: pa.Array) -> pa.Array:
         own = codec(path)
-        return pa.array([None if r is None else own.decode(r) for r in map(pa.Scalar.as_py, rows)], pa.string())
+        return pa.array([own.decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
 
     return F.arrow_udf(of, "string")(ids)
