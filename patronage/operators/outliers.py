@@ -41,14 +41,13 @@ class Fences:
 
 def fences(df: DataFrame, column: str, k: float = 1.5,
            approximate: bool = False, accuracy: int = 100_000,
-           weight: str | None = None, max_distinct: int | None = None) -> Fences:
+           weight: str | None = None) -> Fences:
     """Quartiles and fences of ``column`` (nulls and NaN skipped).
-    ``weight`` names a multiplicity column of pre-aggregated input and
-    ``max_distinct`` bounds its distinct values (exact quartiles only)."""
+    ``weight`` names a multiplicity column of pre-aggregated input."""
     if approximate:
         q1, q3 = approx_quantiles(df, column, [0.25, 0.75], accuracy)
     else:
-        q1, q3 = exact_quantiles(df, column, [0.25, 0.75], weight, max_distinct)
+        q1, q3 = exact_quantiles(df, column, [0.25, 0.75], weight)
     if q1 is None:
         return Fences(column, None, None, None, None)
     lower, upper = iqr_fences(q1, q3, k)
@@ -84,10 +83,9 @@ def chained_fences(df: DataFrame, columns: list[str], k: float = 1.5,
     combos = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_mult"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        bound = combos.count()
         current = combos
         for column in columns:
-            f = fences(current, column, k, weight="_mult", max_distinct=bound)
+            f = fences(current, column, k, weight="_mult")
             out.append(f)
             current = current.where(f.inside())
     finally:

@@ -11,13 +11,10 @@ does not scale to high-cardinality columns. Instead:
 1. ``groupBy(value).agg(sum(weight))`` collapses repeated values with
    map-side partial aggregation, so a value that holds a third of all rows
    costs one row.
-2. One aggregate returns n and the number of distinct values d. When d is
-   at most ``DISTINCT_PER_BUCKET``, a weighted ``percentile`` over the
-   distinct table finishes the job (its buffer is bounded by that number).
-3. Otherwise the distinct values are range-partitioned and sorted, each
-   value's position in the global order comes from the stored in-partition
-   positions plus per-partition offsets (see ``ranking``), and only the rows
-   covering the target positions (two per quantile) are returned.
+2. The distinct values are range-partitioned and sorted, and each one's
+   position in the global order comes from the stored in-partition positions
+   plus per-partition offsets (see ``ranking``).
+3. Only the values at the target positions (two per quantile) are returned.
 
 Only bounded summaries reach the driver. The distinct-value table is persisted
 for the duration of the call and released after it.
@@ -35,9 +32,6 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import nan_to_null
 from patronage.operators.ranking import weighted_positions
 
-# Most distinct values a single weighted percentile buffer may hold.
-DISTINCT_PER_BUCKET = 200_000
-
 
 def usable_values(df: DataFrame, column: str | Column,
                   weight: str | None = None) -> DataFrame:
@@ -60,19 +54,11 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
 
 
 def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
-                    weight: str | None = None,
-                    max_distinct: int | None = None) -> list[float | None]:
+                    weight: str | None = None) -> list[float | None]:
     """Exact interpolated quantiles of ``column`` (nulls and NaN skipped,
     repeated values counted). ``weight`` names a column of row multiplicities
-    for pre-aggregated input. ``max_distinct`` is a known bound on the number
-    of distinct values (e.g. the row count of a pre-aggregated table); when
-    it is within ``DISTINCT_PER_BUCKET`` one weighted ``percentile`` answers
-    directly. Returns None for each probability when the column has no
-    usable value."""
-    if max_distinct is not None and max_distinct <= DISTINCT_PER_BUCKET:
-        row = usable_values(df, column, weight).agg(
-            F.percentile("v", list(probs), F.col("w")).alias("q")).first()
-        return [None] * len(probs) if row["q"] is None else [float(x) for x in row["q"]]
+    for pre-aggregated input. Returns None for each probability when the
+    column has no usable value."""
     distinct = (usable_values(df, column, weight).groupBy("v")
                 .agg(F.sum("w").alias("c"))
                 .persist(StorageLevel.MEMORY_AND_DISK))
@@ -82,28 +68,19 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
         distinct.unpersist()
 
 
+def _interpolated(low: float, high: float, fraction: float) -> float:
+    """Between two neighbours, rounded like Spark's ``percentile``."""
+    return low if fraction == 0 or low == high else (1 - fraction) * low + fraction * high
+
+
 def _select(distinct: DataFrame, probs: Sequence[float]) -> list[float | None]:
     head = distinct.agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).first()
     n = int(head["n"] or 0)
     if n == 0:
         return [None] * len(probs)
-    d = int(head["d"])
-    if d <= DISTINCT_PER_BUCKET:
-        # Few distinct values: one weighted percentile, whose final buffer
-        # holds at most DISTINCT_PER_BUCKET (value, count) pairs.
-        row = distinct.agg(F.percentile("v", list(probs), F.col("c")).alias("q")).first()
-        return [float(x) for x in row["q"]]
-    return _select_bucketed(distinct, probs, n, d)
-
-
-def _select_bucketed(distinct: DataFrame, probs: Sequence[float], n: int,
-                     d: int) -> list[float | None]:
-    """Many distinct values: place every distinct value in the global order
-    with the range-partitioned positions of ``ranking`` (weights are the
-    value counts), then read the values covering the target positions."""
     positions = _positions(n, probs)
     targets = sorted({k for lo, hi, _ in positions for k in (lo, hi)})
-    placed = weighted_positions(distinct, ["v"], F.col("c"), descending=False, n_rows=d) \
+    placed = weighted_positions(distinct, ["v"], F.col("c"), descending=False, n_rows=int(head["d"])) \
         .select("v", F.col("_before").alias("lo"), (F.col("_before") + F.col("c")).alias("hi"))
     cover = None
     for k in targets:
@@ -117,8 +94,7 @@ def _select_bucketed(distinct: DataFrame, probs: Sequence[float], n: int,
                 return float(r["v"])
         raise AssertionError(f"rank {k} not covered")
 
-    return [value_at(lo) + frac * (value_at(hi) - value_at(lo))
-            for lo, hi, frac in positions]
+    return [_interpolated(value_at(lo), value_at(hi), frac) for lo, hi, frac in positions]
 
 
 def quantiles_of_columns(df: DataFrame, columns: Sequence[str],
@@ -126,25 +102,27 @@ def quantiles_of_columns(df: DataFrame, columns: Sequence[str],
     """Exact quantiles of several columns from one pass over ``df``.
 
     The input is first reduced to its distinct combinations of ``columns``
-    with their multiplicities (persisted while the quantiles are taken); the
-    number of combinations bounds each column's distinct values, so small
-    cases finish with one weighted ``percentile`` per column.
+    with their multiplicities, persisted while the quantiles are taken.
     """
     combos = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_mult"))
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        bound = combos.count()
-        return {c: exact_quantiles(combos, c, probs, "_mult", bound) for c in columns}
+        return {c: exact_quantiles(combos, c, probs, "_mult") for c in columns}
     finally:
         combos.unpersist()
 
 
 def approx_quantiles(df: DataFrame, column: str | Column, probs: Sequence[float],
                      accuracy: int = 100_000) -> list[float | None]:
-    """Quantiles from Spark's one-pass approximate percentile. The rank of
-    each result is within ``n / accuracy`` of the exact position."""
-    row = usable_values(df, column).select("v").agg(
-        F.percentile_approx("v", list(probs), accuracy).alias("q")).first()
-    if row["q"] is None:
+    """Quantiles from Spark's approximate percentile, interpolated between
+    neighbours like the exact ones. The rank of each neighbour is within
+    ``n / accuracy`` of the exact position."""
+    values = usable_values(df, column).select("v")
+    n = values.count()
+    if n == 0:
         return [None] * len(probs)
-    return [float(x) for x in row["q"]]
+    positions = _positions(n, probs)
+    wanted = [(k + 0.5) / n for lo, hi, _ in positions for k in (lo, hi)]
+    found = values.agg(F.percentile_approx("v", wanted, accuracy).alias("q")).first()["q"]
+    return [_interpolated(float(a), float(b), frac)
+            for a, b, (_, _, frac) in zip(found[::2], found[1::2], positions)]

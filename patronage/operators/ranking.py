@@ -1,8 +1,8 @@
 """Global ranks and row numbers without a single-partition window.
 
-``Window.orderBy`` with no partition key moves every row to one task. For
-inputs above ``ROWS_PER_PARTITION`` rows the global order is built the way a
-distributed sort builds it:
+``Window.orderBy`` with no partition key moves every row to one task. The
+global order is built the way a distributed sort builds it instead, for
+inputs of any size:
 
 1. The rows are range-partitioned on the sort keys (Spark samples the keys to
    choose partition bounds and finds a row's partition by binary search) and
@@ -48,9 +48,8 @@ from pyspark.sql import types as T
 
 from patronage.session import write_scratch_table
 
+# Sets the number of range partitions, and nothing else.
 ROWS_PER_PARTITION = 2_000_000
-# Partition totals are broadcast; this many partitions cover 10^12 rows.
-MAX_PARTITIONS = 500_000
 
 
 def _order(keys: Sequence[str], descending: bool) -> list[Column]:
@@ -74,7 +73,7 @@ def weighted_positions(df: DataFrame, keys: Sequence[str], weight: Column,
             total += pc.sum(w).as_py() or 0
             yield batch.append_column("_inb", before)
 
-    n_parts = min(MAX_PARTITIONS, max(2, math.ceil(n_rows / ROWS_PER_PARTITION)))
+    n_parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
     order = _order(keys, descending)
     ranged = (df.withColumn("_w", weight.cast("long"))
               .repartitionByRange(n_parts, *order)
@@ -92,23 +91,15 @@ def weighted_positions(df: DataFrame, keys: Sequence[str], weight: Column,
             .drop("_w", "_p", "_inb", "_off"))
 
 
-def _small(n_rows: int) -> bool:
-    return n_rows <= ROWS_PER_PARTITION
-
-
 def rank_by(df: DataFrame, keys: Sequence[str], descending: bool = True,
             rank_col: str = "rank", n_rows: int | None = None) -> DataFrame:
     """``df`` with ``rank_col`` = 1 + number of rows strictly before the row
     in the order of ``keys`` (all ascending or all descending).
 
     ``n_rows`` is an upper bound on the rows of ``df`` when the caller
-    already knows one; otherwise the rows are counted. Inputs of at most
-    ``ROWS_PER_PARTITION`` rows are ranked in one window partition.
+    already knows one; otherwise the rows are counted.
     """
     n_rows = df.count() if n_rows is None else n_rows
-    if _small(n_rows):
-        w = Window.orderBy(*_order(keys, descending))
-        return df.withColumn(rank_col, F.rank().over(w).cast("long"))
     distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
     ranked = weighted_positions(distinct, keys, F.col("_cnt"), descending, n_rows)
     renamed = ranked.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
@@ -125,9 +116,6 @@ def number_rows(df: DataFrame, keys: Sequence[str], descending: bool = False,
     """``df`` with ``number_col`` numbering rows 1..n in the order of
     ``keys``; full ties take consecutive numbers in an arbitrary order."""
     n_rows = df.count() if n_rows is None else n_rows
-    if _small(n_rows):
-        w = Window.orderBy(*_order(keys, descending))
-        return df.withColumn(number_col, F.row_number().over(w).cast("long"))
     with_id = df.withColumn("_uid", F.monotonically_increasing_id())
     pos = weighted_positions(with_id, list(keys) + ["_uid"], F.lit(1), descending, n_rows)
     return pos.withColumn(number_col, (F.col("_before") + 1).cast("long")).drop("_before", "_uid")

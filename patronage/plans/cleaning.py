@@ -95,10 +95,8 @@ def clean_with_means(raw: DataFrame, columns: Mapping[str, Column],
     combos = (prepared.groupBy(*FENCED).agg(*aggs)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        bound = combos.count()
-        income = fences(combos, "Income", k, weight="_mult", max_distinct=bound)
-        age = fences(combos.where(income.inside()), "Age", k, weight="_mult",
-                     max_distinct=bound)
+        income = fences(combos, "Income", k, weight="_mult")
+        age = fences(combos.where(income.inside()), "Age", k, weight="_mult")
         kept = combos.where(income.inside() & age.inside())
         row = kept.agg(F.sum("_mult").alias("n"),
                        *[F.sum(f"_s{i}").alias(f"s{i}") for i in range(len(columns))]).first()

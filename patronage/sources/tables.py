@@ -13,22 +13,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table. Columns and filters chosen later reach the Parquet
     scan as ``ReadSchema`` and ``PushedFilters``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give a narrow input enough partitions to use every core.
-
-    A table stored as a few large files with one row group each scans in a
-    few tasks, and per-row work (parsing, hashing) would run on a few cores.
-    When ``df`` has fewer partitions than the session's default parallelism
-    it is redistributed round-robin (deterministic: Spark sorts before a
-    round-robin repartition). Any sizeable table already has more scan
-    partitions than cores and passes through without a shuffle.
-
-    Meant for a table as read: the partition count is taken from the planned
-    scan, which for a plain scan runs no job.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)

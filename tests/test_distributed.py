@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from patronage.operators import quantiles, ranking
+from patronage.operators import ranking
 from patronage.operators.quantiles import exact_quantiles
 from patronage.operators.ranking import number_rows, rank_by
 from patronage.sources.tables import read_table
@@ -16,7 +16,6 @@ from patronage.sources.tables import read_table
 
 @pytest.fixture
 def small_partitions(monkeypatch):
-    monkeypatch.setattr(quantiles, "DISTINCT_PER_BUCKET", 37)
     monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 50)
 
 
@@ -52,6 +51,19 @@ def test_weighted_quantiles(spark, small_partitions):
         _numpy_quantiles(expanded, probs))
 
 
+def test_value_on_a_fence_is_an_outlier(spark, small_partitions):
+    from patronage.operators.outliers import remove_outliers
+    values = [10.73, 11.88, 14.31, 35.18, 39.4, 47.94, 55.18, 58.16, 78.46, 88.94, 133.6575]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    assert sorted(r["x"] for r in remove_outliers(df, "x").collect()) == values[:10]
+
+
+def test_approximate_quantiles_of_few_values(spark):
+    from patronage.operators.quantiles import approx_quantiles
+    df = spark.createDataFrame([(v,) for v in (1.0, 2.0, 3.0, 4.0)], "x double")
+    assert approx_quantiles(df, "x", [0.25, 0.5, 0.75]) == [1.75, 2.5, 3.25]
+
+
 def test_quantiles_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(df, "x", [0.25, 0.75]) == [None, None]
@@ -111,7 +123,6 @@ def test_scaled_paths_on_odd_rows(spark, odd_dir, monkeypatch, name):
     from tests.compare import diff, duckdb_rows
     from tests.queries import REFERENCE, query
     monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 400)
-    monkeypatch.setattr(quantiles, "DISTINCT_PER_BUCKET", 60)
     got = [tuple(r) for r in query(name)(spark, odd_dir).collect()]
     _, want = duckdb_rows(odd_dir, REFERENCE[name])
     problem = diff(got, want)
