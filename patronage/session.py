@@ -55,11 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: Callable[[], str]) -> str:
-    """Use the configured checkpoint folder; only when none is set, use the
-    folder ``fallback()`` makes (tests and local runs)."""
+    """Use the configured checkpoint folder; only when none is set, and the
+    session runs in this process alone, use the folder ``fallback()`` makes.
+    On a cluster the missing setting stays an error, since executors would
+    each write to a disk of their own."""
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise
         spark.sparkContext.setCheckpointDir(fallback())
         return checkpoint_root(spark)
 

@@ -26,12 +26,28 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def latest_result(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result below ``output``, where each batch stores
+    its own. No folder at all means that no batch has run yet: an empty
+    result. A folder without a complete result is an error."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(output)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return spark.createDataFrame([], schema)
+    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("result-")]
+    whole = [str(p) for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    if not whole:
+        raise FileNotFoundError(f"no complete result in {output}")
+    return spark.read.schema(schema).parquet(max(whole))
+
+
 def education_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    return _read(spark, output, COUNT_SCHEMA)
+    return latest_result(spark, output, COUNT_SCHEMA)
 
 
 def wine_mean_result(spark: SparkSession, output: str) -> DataFrame:
-    sums = _read(spark, output, SPEND_SCHEMA)
+    sums = latest_result(spark, output, SPEND_SCHEMA)
     merged = sums.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("cnt"),
                       F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"))
     return merged.withColumn("mean", F.try_divide("total", F.col("cnt").cast("double")))

@@ -12,28 +12,13 @@ from patronage.sources.tables import table_path
 
 def table_stream_path(data_dir: str, name: str) -> str:
     """Stream source path of a table stored as ``<name>.parquet``: a pattern
-    that matches the table whether it is one file or a folder of parts."""
-    return table_path(data_dir, name) + "*"
-
-
-def spread_stream(spark: SparkSession, stream: DataFrame, path: str) -> DataFrame:
-    """Give a stream over a narrow input enough partitions to use every core.
-
-    A file stream plans one task per file split, so a source stored as a few
-    single-row-group files would be parsed on a few cores. When a batch scan
-    of ``path`` (planned with the stream's schema, not run) has fewer partitions than the session's
-    default parallelism, each micro-batch is redistributed round-robin;
-    sources with many files or splits pass through without a shuffle.
-    """
-    want = spark.sparkContext.defaultParallelism
-    if spark.read.schema(stream.schema).parquet(path).rdd.getNumPartitions() >= want:
-        return stream
-    return stream.repartition(want)
+    that matches this table alone, whether it is one file or a folder of parts
+    (a stream takes a single file only by a pattern)."""
+    return table_path(data_dir, name)[:-1] + "[t]"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_stream_path(data_dir, "profile_lines")
-    return spread_stream(spark, streams.line_stream(spark, path), path)
+    return streams.line_stream(spark, table_stream_path(data_dir, "profile_lines"))
 
 
 def export_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +49,7 @@ def wine_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold and Silver ID lists kept current as customer rows arrive."""
     work = scratch_path(spark, "segments")
-    path = table_stream_path(data_dir, "profiles_raw")
-    rows = spread_stream(spark, streams.profile_stream(spark, path), path)
+    rows = streams.profile_stream(spark, table_stream_path(data_dir, "profiles_raw"))
     streams.running_segment_partials(rows, f"{work}/partials",
                                      f"{work}/checkpoint").awaitTermination()
     return results.segments_result(spark, f"{work}/partials")

@@ -48,9 +48,11 @@ def ingest_exports(lines: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def _overwrite_result(output: str):
+def _store_result(output: str):
+    """Write every batch's whole result to a folder of its own, so that readers
+    always find a complete one (see ``results.latest_result``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/result-{batch_id:012d}")
     return write
 
 
@@ -64,7 +66,7 @@ def running_education_counts(lines: DataFrame, output: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("cnt")))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_result(output)))
+              .foreachBatch(_store_result(output)))
     return _trigger(writer, available_now).start()
 
 
@@ -77,7 +79,7 @@ def running_wine_sum(lines: DataFrame, output: str, checkpoint: str,
                                     F.coalesce(F.sum(wine), F.lit(0.0)).alias("total"))
     writer = (sums.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite_result(output)))
+              .foreachBatch(_store_result(output)))
     return _trigger(writer, available_now).start()
 
 
@@ -98,6 +100,7 @@ def running_segment_partials(rows: DataFrame, output: str, checkpoint: str,
                & total.isNotNull(), side).alias("category"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         spend = batch.agg(F.count("total").alias("cnt"),
                           F.coalesce(F.sum(F.col("total").cast("double")),
                                      F.lit(0.0)).alias("total"))
@@ -105,6 +108,7 @@ def running_segment_partials(rows: DataFrame, output: str, checkpoint: str,
         best = (batch.where(F.col("category").isNotNull())
                 .groupBy("category", "ID").agg(F.max("total").alias("best")))
         best.write.mode("overwrite").parquet(f"{output}/candidates/batch={batch_id}")
+        batch.unpersist()
 
     writer = (prepared.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(write))

@@ -134,13 +134,17 @@ def test_ingest_stopped_mid_run_resumes_exactly(spark, staged_lines):
     assert normalised(got.select(*want.columns).collect()) == normalised(want.collect())
 
 
-def test_narrow_stream_sources_are_spread(spark):
-    from patronage.streaming.runs import spread_stream
-    folder = tempfile.mkdtemp(prefix="patronage-spread-")
-    narrow, wide = f"{folder}/narrow", f"{folder}/wide"
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(100).coalesce(1).write.parquet(narrow)
-    spark.range(100).repartition(cores).write.parquet(wide)
-    for path, spread in ((narrow, True), (wide, False)):
-        stream = spark.readStream.schema("id long").parquet(path)
-        assert (spread_stream(spark, stream, path) is not stream) == spread
+def test_streams_read_their_own_table_only(spark, sf001, tmp_path):
+    from patronage.streaming import runs
+    lines = read_table(spark, sf001, "profile_lines").limit(500)
+    for name in ("profile_lines.parquet", "profile_lines.parquet_old"):
+        lines.write.parquet(f"{tmp_path}/{name}")
+    want = line_jobs.wine_partials_by_file(read_table(spark, str(tmp_path), "profile_lines")).agg(F.sum("cnt")).first()[0]
+    assert runs.wine_mean_stream(spark, str(tmp_path)).first()["cnt"] == want
+
+
+def test_missing_results_are_not_empty_results(spark, tmp_path):
+    assert results.education_counts_result(spark, f"{tmp_path}/no_batch_yet").count() == 0
+    (tmp_path / "broken" / "result-000000000000").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        results.education_counts_result(spark, f"{tmp_path}/broken")
