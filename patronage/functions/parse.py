@@ -70,3 +70,38 @@ def non_empty(value: str | Column) -> Column:
     """Text field, with the empty string read as missing."""
     value = _col(value)
     return F.when(value != "", value)
+
+
+# Text that exports write for a missing value.
+MISSING_TEXT = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
+
+
+def is_missing(value: Column) -> Column:
+    """Whether a field is absent, empty, blank or text for a missing value."""
+    return value.isNull() | (F.trim(value) == "") | value.isin(*MISSING_TEXT)
+
+
+# Type codes for inference, from narrowest to widest.
+EMPTY, INT, LONG, DOUBLE, STRING = 0, 1, 2, 3, 4
+
+
+def type_code(value: Column) -> Column:
+    """The narrowest type that reads a field; ``EMPTY`` for a missing one."""
+    whole = value.rlike(INTEGER_PATTERN)
+    # Up to 9 characters of '-' and digits always fit an int: no cast needed.
+    fits_int = (F.length(value) <= 9) | value.try_cast("int").isNotNull()
+    return (F.when(is_missing(value), F.lit(EMPTY))
+            .when(whole & fits_int, F.lit(INT))
+            .when(whole & value.try_cast("long").isNotNull(), F.lit(LONG))
+            .when(value.rlike(DECIMAL_PATTERN), F.lit(DOUBLE))
+            .otherwise(F.lit(STRING)))
+
+
+def as_type(value: Column, code: int | None) -> Column:
+    """A field read as the type that a column was found to have; text for a
+    column without values."""
+    if code in (INT, LONG):
+        return F.when(value.rlike(INTEGER_PATTERN), value.try_cast("int" if code == INT else "long"))
+    if code == DOUBLE:
+        return F.when(value.rlike(DECIMAL_PATTERN), value.try_cast("double"))
+    return F.when(~is_missing(value), value)

@@ -43,7 +43,8 @@ def _raw_table(spark: SparkSession, data_dir: str, raw_csv: str | None):
 
 def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
               from_exports: bool = False, raw_csv: str | None = None) -> str:
-    """Clean the customer table and write it to ``<out_dir>/clean``, with the
+    """Clean the customer table and write it to ``<out_dir>/clean`` as CSV and
+    to ``<out_dir>/clean_table`` as Parquet, which later steps read, with the
     removed rows in ``<out_dir>/rejects``. From the export text, the typed
     rows go to ``<out_dir>/typed`` and the lines whose numbers do not read
     to ``<out_dir>/quarantine`` first."""
@@ -58,23 +59,20 @@ def clean_job(spark: SparkSession, data_dir: str, out_dir: str,
     fences_used = cleaning.cleaning_fences(cleaning.prepare(raw, AS_OF_YEAR))
     clean = cleaning.clean_profiles(raw, AS_OF_YEAR, fences_used=fences_used)
     rejects = cleaning.cleaning_rejects(raw, AS_OF_YEAR, fences_used=fences_used)
-    write_clean_csv(clean, f"{out_dir}/clean")
+    clean.write.mode("overwrite").parquet(f"{out_dir}/clean_table")
+    write_clean_csv(spark.read.parquet(f"{out_dir}/clean_table"), f"{out_dir}/clean")
     write_delimited(rejects, f"{out_dir}/rejects", sep=";", header=True)
     return f"{out_dir}/clean"
 
 
-def _clean_table(spark: SparkSession, out_dir: str, clean_csv: str | None = None):
-    return read_clean_csv(spark, clean_csv or f"{out_dir}/clean", CLEAN_SCHEMA)
-
-
 def _cleaned(spark: SparkSession, data_dir: str, out_dir: str, from_exports: bool,
              raw_csv: str | None, clean_csv: str | None):
     """The clean table a question reads: an existing clean CSV as given, or
-    the output of ``clean_job``."""
+    the table that ``clean_job`` stores."""
     if clean_csv:
-        return _clean_table(spark, out_dir, clean_csv)
+        return read_clean_csv(spark, clean_csv, CLEAN_SCHEMA)
     clean_job(spark, data_dir, out_dir, from_exports, raw_csv)
-    return _clean_table(spark, out_dir)
+    return spark.read.parquet(f"{out_dir}/clean_table")
 
 
 def education_job(spark: SparkSession, data_dir: str, out_dir: str,
@@ -127,7 +125,27 @@ def line_segments_job(spark: SparkSession, data_dir: str, out_dir: str,
     write one record per Gold/Silver segment."""
     lines = read_table(spark, data_dir, "profile_lines")
     line_jobs.line_means(lines).write.mode("overwrite").parquet(f"{out_dir}/line_means")
-    write_id_lists(line_jobs.segments_from_lines(lines), f"{out_dir}/line_segments")
+    stored = spark.read.parquet(f"{out_dir}/line_means").first()
+    means = SegmentMeans(stored["mean_income"], stored["mean_total_spent"])
+    write_id_lists(line_jobs.segments_from_lines(lines, means=means), f"{out_dir}/line_segments")
+
+
+def line_education_job(spark: SparkSession, data_dir: str, out_dir: str, from_exports: bool = True) -> None:
+    """Question 1 straight from the export text, as tab-separated lines."""
+    counts = line_jobs.education_counts_from_lines(read_table(spark, data_dir, "profile_lines"))
+    write_delimited(counts, f"{out_dir}/line_education_counts",
+                    order=[F.col("education_status").asc_nulls_first()])
+
+
+def segments_stream_job(spark: SparkSession, data_dir: str, out_dir: str,
+                        from_exports: bool = False, available_now: bool = True) -> None:
+    """Keep segment candidates current in ``<out_dir>/segment_partials`` as
+    customer rows arrive, resuming from its checkpoint, and write the lists."""
+    from patronage.streaming import results, streams
+    rows = streams.profile_stream(spark, _stream_source(data_dir, "profiles_raw"))
+    streams.running_segment_partials(rows, f"{out_dir}/segment_partials", f"{out_dir}/_checkpoints/segments",
+                                     available_now=available_now).awaitTermination()
+    write_id_lists(results.segments_result(spark, f"{out_dir}/segment_partials"), f"{out_dir}/segments")
 
 
 def _stream_source(data_dir: str, name: str) -> str:
@@ -181,6 +199,8 @@ JOBS = {
     "wine": wine_job,
     "segments": segments_job,
     "line-segments": line_segments_job,
+    "line-education": line_education_job,
+    "segments-stream": segments_stream_job,
     "ingest-stream": ingest_stream_job,
     "counts-stream": counts_stream_job,
 }

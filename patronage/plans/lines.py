@@ -17,9 +17,11 @@ from patronage.functions.parse import (
     DECIMAL_PATTERN,
     INTEGER_CORE,
     INTEGER_PATTERN,
+    as_type,
     field,
     read_decimal,
     read_integer,
+    type_code,
     split_fields,
     strip_bom,
     strip_cr,
@@ -140,29 +142,31 @@ def line_means(lines: DataFrame) -> DataFrame:
         F.avg(_amount_sum(f)).alias("mean_total_spent"))
 
 
-def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Gold and Silver ID lists computed straight from the export text.
+def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules(),
+                        means: SegmentMeans | None = None) -> DataFrame:
+    """Gold and Silver ID lists computed straight from the export text, with
+    the stored ``means`` if given.
 
     Each line's ID, income, six-amount total and date parts are parsed once
     and written as a compact table in the shared scratch folder (the stored
     intermediate the mean and classification steps read). The means come
     from that table (each over the lines where its own value reads), then a
     line is classified when its ID, Income and six amounts read and its date
-    field has at least three '/'-parts; the year is the third part.
+    field has at least three '/'-parts, trailing empty ones not counted; the year is the third part.
 
     Without the stored table, the segment filter would be pushed down into
     the parsing projection and every field would be split and parsed again
     for each reference.
     """
     f = F.col("fields")
-    parts = F.split(field(f, DATE_FIELD), "/", -1)
+    parts = F.split(F.regexp_replace(field(f, DATE_FIELD), r"/+\z", ""), "/", -1)
     parsed = write_scratch_table(_fields(lines).select(
         read_integer(field(f, ID_FIELD), "long").alias("ID"),
         _decimal(f, INCOME_FIELD).alias("income"),
         _amount_sum(f).alias("total"),
         F.when(F.size(parts) >= 3, F.get(parts, 2)).alias("year")), "line-segments")
-    means_row = parsed.agg(F.avg("income").alias("i"), F.avg("total").alias("s")).first()
-    means = SegmentMeans(means_row["i"], means_row["s"])
+    if means is None:
+        means = SegmentMeans(*parsed.agg(F.avg("income"), F.avg("total")).first())
     classified = (parsed.where(F.col("ID").isNotNull())
                   .select("ID", segment_of(means, rules, income=F.col("income"),
                                            total=F.col("total"),
@@ -175,29 +179,15 @@ def null_profile_exports(lines: DataFrame) -> DataFrame:
     return null_profile(parse_export_lines(lines, keep_position=False), RAW_NAMES)
 
 
-# Type codes for inference, from narrowest to widest.
-_EMPTY, _INT, _LONG, _DOUBLE, _STRING = 0, 1, 2, 3, 4
-
-
-def _type_code(v: Column) -> Column:
-    whole = v.rlike(INTEGER_PATTERN)
-    # Up to 9 characters of '-' and digits always fit an int: no cast needed.
-    fits_int = (F.length(v) <= 9) | v.try_cast("int").isNotNull()
-    return (F.when(v.isNull() | (v == ""), F.lit(_EMPTY))
-            .when(whole & fits_int, F.lit(_INT))
-            .when(whole & v.try_cast("long").isNotNull(), F.lit(_LONG))
-            .when(v.rlike(DECIMAL_PATTERN), F.lit(_DOUBLE))
-            .otherwise(F.lit(_STRING)))
-
-
 def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
     """Typed rows whose column names come from the export header and whose
     types are inferred from the values.
 
     Names: the most common header layout (first field 'ID', byte-order mark
     removed); an empty name becomes ``_c<position>``. Types: the narrowest of
-    int, long, double and string that reads every non-empty value of the
-    column; a column with no values stays string. Inference is one
+    int, long, double and string that reads every value of the column, where
+    empty fields and text such as 'NA' or 'nan' count as missing; a column
+    with no values stays string. Inference is one
     aggregation pass (the widest type code per column) over the data lines;
     the typed rows are a projection of the same lines.
     """
@@ -210,10 +200,7 @@ def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
                 .groupBy(F.col("text").alias("header")).count()
                 .orderBy(F.col("count").desc(), F.length("header").desc()).first())
 
-    # Headers stand on line 1 of (almost) every file; that filter reaches the
-    # scan. Other lines are searched only when no file starts with a header.
-    headers = most_common_header(cells.where(F.col("line_no") == 1)) \
-        or most_common_header(cells)
+    headers = most_common_header(cells)
     if headers is None:
         names = list(RAW_NAMES)
     else:
@@ -221,21 +208,8 @@ def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
                  for i, n in enumerate(headers["header"].split(sep))]
     data = cells.where((F.col("text") != "")
                        & (F.substring_index("text", sep, 1) != HEADER_FIRST_FIELD))
-    codes = data.agg(*[F.max(_type_code(F.get("fields", i))).alias(f"t{i}")
-                       for i in range(len(names))]).first()
-    typed = []
-    for i, name in enumerate(names):
-        v = F.get("fields", i)
-        code = codes[f"t{i}"] if codes[f"t{i}"] is not None else _EMPTY
-        if code == _INT:
-            col = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("int"))
-        elif code == _LONG:
-            col = F.when(v.rlike(INTEGER_PATTERN), v.try_cast("long"))
-        elif code == _DOUBLE:
-            col = F.when(v.rlike(DECIMAL_PATTERN), v.try_cast("double"))
-        else:
-            col = F.when(v != "", v)
-        typed.append(col.alias(name))
+    codes = data.agg(*[F.max(type_code(F.get("fields", i))) for i in range(len(names))]).first()
+    typed = [as_type(F.get("fields", i), codes[i]).alias(name) for i, name in enumerate(names)]
     return data.select("file_name", "line_no", *typed)
 
 

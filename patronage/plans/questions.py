@@ -144,7 +144,7 @@ def cohort_token_disagreements(df: DataFrame) -> DataFrame:
                     last.alias("last_token"))
             .where(F.col("third_token").isNull()
                    | (F.col("third_token") != F.col("last_token"))
-                   | ~F.col("last_token").rlike("^[0-9]{2}$")))
+                   | ~F.col("last_token").rlike(r"^[0-9]{2}\z")))
 
 
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:

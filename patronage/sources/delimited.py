@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.functions.parse import as_type, type_code
+
 # A quoted empty field ("") reads as an empty string and only an unquoted
 # empty field as null: the null marker is a character no export holds.
 _OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -52,7 +54,10 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, sep: str
 def read_inferred(spark: SparkSession, path: str, sep: str = ";",
                   null_tokens: Sequence[str] = ()) -> DataFrame:
     """Names from the header, types inferred from the values (an extra pass
-    over the input; prefer a declared schema for large inputs)."""
-    df = (spark.read.options(**_OPTIONS).option("sep", sep).option("header", "true")
-          .option("inferSchema", "true").csv(path))
-    return _null_tokens(df, null_tokens)
+    over the input; prefer a declared schema for large inputs). Text for a
+    missing value ('NA', 'nan' and the like, besides ``null_tokens``) is null
+    and never makes a column of numbers text."""
+    text = _null_tokens(read_positional(spark, path, sep, header=True), null_tokens)
+    columns = [F.col(f"`{c}`") for c in text.columns]
+    codes = text.agg(*[F.max(type_code(c)) for c in columns]).first()
+    return text.select(*[as_type(c, code).alias(name) for c, code, name in zip(columns, codes, text.columns)])
