@@ -174,7 +174,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     by_text = write_scratch_table(rendered.groupBy("content").agg(F.map_from_entries(
         F.collect_list(F.struct("mention", "surrogate"))).alias("surrogates"))
         .select(F.struct("content", "surrogates").alias("surrogates_of")), "surrogates")
-    joined = docs.join(by_text, content == by_text["surrogates_of.content"], "left")
+    # Most corpora name too many people for a broadcast, so the join is planned alike for all.
+    joined = docs.join(by_text.hint("merge"), content == by_text["surrogates_of.content"], "left")
     known = by_text["surrogates_of.surrogates"]
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     put = F.zip_with(F.split(text, ANY, -1), found, lambda gap, mention: F.concat(
