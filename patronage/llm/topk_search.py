@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from patronage.session import write_scratch_table
 
-LEAF = 256
+LEAF = 1024
 CHILDREN = 8
 # Slack for the rounding of distances, far below the effect of one unit of score.
 SLACK = 1e-6
