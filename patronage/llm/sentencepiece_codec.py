@@ -2,8 +2,8 @@
 
 The model file is a protobuf message. Its normaliser, white-space marker,
 pieces with their scores and byte fallback are rebuilt as a tokenizer of the
-other library, which encodes whole batches on several threads. Each task
-compares a share of its texts with SentencePiece itself and fails on any
+other library, which encodes whole batches on as many threads as the task has
+cores. Each task compares a share of its texts with SentencePiece itself and fails on any
 difference.
 """
 
@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -127,7 +128,10 @@ class Codec:
 
 @lru_cache(maxsize=1)
 def codec(path: str) -> Codec:
-    """The codec of a model file, kept by each Python worker."""
+    """The codec of a model file, kept by each Python worker. Its threads are
+    those of the task: more would take other tasks' cores."""
+    task = TaskContext.get()
+    os.environ.setdefault("RAYON_NUM_THREADS", str(task.cpus() if task else os.cpu_count()))
     return Codec(path)
 
 
@@ -161,6 +165,8 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     def of(rows: pa.Array) -> pa.Array:
         own = codec(path)
-        return pa.array([own.decode(r.as_py()) if r.is_valid else None for r in rows], pa.string())
+        flat, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+        return pa.array([own.decode(flat[start:end].tolist()) if known else None
+                         for start, end, known in zip(ends, ends[1:], rows.is_valid().to_pylist())], pa.string())
 
     return F.arrow_udf(of, "string")(ids)
