@@ -31,7 +31,7 @@ BYTE = 6
 COMPARE_EVERY = 64
 TEXTS_AT_ONCE = 512
 # Distinct words whose IDs each Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -120,7 +120,7 @@ class Codec:
         """The text of some IDs. Special pieces and broken byte sequences are
         left to the rebuilt tokenizer, the rest only needs joining."""
         try:
-            text = b"".join([self.bytes_of[i] for i in ids]).decode()
+            text = b"".join(map(self.bytes_of.__getitem__, ids)).decode()
         except (TypeError, UnicodeDecodeError):
             return self.built.decode(ids, skip_special_tokens=False)
         return text[1:] if self.prefixed and text.startswith(" ") else text
