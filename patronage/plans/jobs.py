@@ -14,8 +14,9 @@ from patronage.operators import stats
 from patronage.operators.segments import SegmentMeans
 from patronage.plans import cleaning, questions
 from patronage.plans import lines as line_jobs
-from patronage.plans.runs import AS_OF_YEAR
+from patronage.plans.runs import AS_OF_YEAR, customer_history
 from patronage.schema import CLEAN_NAMES, RANKED_COLUMNS, RAW_SCHEMA
+from patronage.session import write_scratch_table
 from patronage.sources.delimited import read_declared
 from patronage.sources.exports import parse_export_lines
 from patronage.sources.source_tree import read_source_tree
@@ -148,6 +149,22 @@ def segments_stream_job(spark: SparkSession, data_dir: str, out_dir: str,
     write_id_lists(results.segments_result(spark, f"{out_dir}/segment_partials"), f"{out_dir}/segments")
 
 
+def question_reports_job(spark: SparkSession, data_dir: str, out_dir: str, from_exports: bool = False) -> None:
+    """Answer all three questions over the table as given and write each
+    report as text without a header, in line order: ``<out_dir>/education``,
+    ``<out_dir>/wine`` and ``<out_dir>/segments``."""
+    reports = write_scratch_table(questions.question_reports(read_table(spark, data_dir, "profiles_raw")), "reports")
+    for name in ("education", "wine", "segments"):
+        (reports.where(F.col("report") == name).orderBy("line_no").select("line")
+         .write.mode("overwrite").text(f"{out_dir}/{name}"))
+
+
+def customer_history_job(spark: SparkSession, data_dir: str, out_dir: str, from_exports: bool = True) -> None:
+    """Write every version of every customer's record to
+    ``<out_dir>/customer_history`` as Parquet."""
+    customer_history(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/customer_history")
+
+
 def _stream_source(data_dir: str, name: str) -> str:
     from patronage.streaming.runs import table_stream_path
     return table_stream_path(data_dir, name)
@@ -200,6 +217,8 @@ JOBS = {
     "segments": segments_job,
     "line-segments": line_segments_job,
     "line-education": line_education_job,
+    "question-reports": question_reports_job,
+    "customer-history": customer_history_job,
     "segments-stream": segments_stream_job,
     "ingest-stream": ingest_stream_job,
     "counts-stream": counts_stream_job,

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from patronage.functions.parse import (
     BOM,
     DECIMAL_CORE,
-    DECIMAL_PATTERN,
+    DOUBLE,
+    EMPTY,
+    INT,
     INTEGER_CORE,
     INTEGER_PATTERN,
+    LONG,
+    STRING,
     as_type,
     field,
+    non_empty,
     read_decimal,
     read_integer,
     type_code,
@@ -28,6 +33,7 @@ from patronage.functions.parse import (
 )
 from patronage.operators.profiling import null_profile
 from patronage.operators.segments import REPORTED, SegmentMeans, SegmentRules, id_lists, segment_of
+from patronage.operators.stats import merge_partials
 from patronage.schema import AMOUNTS, EXPORT_WIDTH, RAW_NAMES
 from patronage.session import write_scratch_table
 from patronage.sources.exports import HEADER_FIRST_FIELD, export_fields, parse_export_lines
@@ -142,36 +148,82 @@ def line_means(lines: DataFrame) -> DataFrame:
         F.avg(_amount_sum(f)).alias("mean_total_spent"))
 
 
-def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules(),
-                        means: SegmentMeans | None = None) -> DataFrame:
-    """Gold and Silver ID lists computed straight from the export text, with
-    the stored ``means`` if given.
-
-    Each line's ID, income, six-amount total and date parts are parsed once
-    and written as a compact table in the shared scratch folder (the stored
-    intermediate the mean and classification steps read). The means come
-    from that table (each over the lines where its own value reads), then a
-    line is classified when its ID, Income and six amounts read and its date
-    field has at least three '/'-parts, trailing empty ones not counted; the year is the third part.
-
-    Without the stored table, the segment filter would be pushed down into
-    the parsing projection and every field would be split and parsed again
-    for each reference.
-    """
+def _segment_values(lines: DataFrame) -> DataFrame:
+    """What the segment rules read of each line: ID, income, six-amount total
+    and the third '/'-part of the date (trailing empty parts not counted),
+    null where a value does not read.
+
+    The values are stored in the shared scratch folder. Otherwise the segment
+    filter would be pushed down into the parsing, and every field would be
+    split and parsed again for each reference."""
     f = F.col("fields")
     parts = F.split(F.regexp_replace(field(f, DATE_FIELD), r"/+\z", ""), "/", -1)
-    parsed = write_scratch_table(_fields(lines).select(
+    return write_scratch_table(_fields(lines).select(
+        "file_name", "line_no",
         read_integer(field(f, ID_FIELD), "long").alias("ID"),
         _decimal(f, INCOME_FIELD).alias("income"),
         _amount_sum(f).alias("total"),
         F.when(F.size(parts) >= 3, F.get(parts, 2)).alias("year")), "line-segments")
+
+
+def _classified_lines(values: DataFrame, means: SegmentMeans, rules: SegmentRules) -> DataFrame:
+    """``(file_name, line_no, ID, category)`` of the lines with a readable ID."""
+    category = segment_of(means, rules, income=F.col("income"), total=F.col("total"), year=F.col("year"))
+    return (values.where(F.col("ID").isNotNull())
+            .select("file_name", "line_no", "ID", category.alias("category")))
+
+
+def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules(),
+                        means: SegmentMeans | None = None) -> DataFrame:
+    """Gold and Silver ID lists computed straight from the export text, with
+    the stored ``means`` if given; otherwise each mean is taken over the lines
+    where its own value reads. A line is classified when its ID, Income, six
+    amounts and enrolment year read."""
+    values = _segment_values(lines)
     if means is None:
-        means = SegmentMeans(*parsed.agg(F.avg("income"), F.avg("total")).first())
-    classified = (parsed.where(F.col("ID").isNotNull())
-                  .select("ID", segment_of(means, rules, income=F.col("income"),
-                                           total=F.col("total"),
-                                           year=F.col("year")).alias("category")))
-    return id_lists(classified, REPORTED)
+        means = SegmentMeans(*values.agg(F.avg("income"), F.avg("total")).first())
+    return id_lists(_classified_lines(values, means, rules), REPORTED)
+
+
+def segments_with_stored_means(lines: DataFrame, partials: DataFrame) -> DataFrame:
+    """The segment of each incoming line, by the means that earlier loads
+    stored as ``partials`` (metrics 'Income' and 'total_spent'), so that a new
+    load is classified without reading the old ones. A missing mean fails
+    every comparison with it; Paper's spend bound is strict."""
+    wanted = partials.where(F.col("metric").isin("Income", "total_spent"))
+    stored = {r["metric"]: r["mean"] for r in merge_partials(wanted, ["metric"]).collect()}
+    means = SegmentMeans(stored.get("Income"), stored.get("total_spent"))
+    return (_classified_lines(_segment_values(lines), means, SegmentRules(strict_paper=True))
+            .where(F.col("category").isNotNull()))
+
+
+def export_schemas(lines: DataFrame) -> DataFrame:
+    """The inferred schema of every export file, to find files whose columns
+    or types drift: one row per file and field position, with the name in the
+    file's first header, the narrowest type that reads all values (null
+    without values), the values missing and those that are no number.
+
+    Each task sums up its own lines first, so the shuffle carries one row per
+    task, file and position; the window then holds one row per position."""
+    text = strip_bom(strip_cr("line"))
+    cells = (lines.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
+             .select("file_name", "line_no",
+                     (F.substring_index("text", ";", 1) == HEADER_FIRST_FIELD).alias("header"),
+                     F.posexplode(split_fields("text")).alias("at", "value"))
+             .withColumn("code", F.when(~F.col("header"), type_code(F.col("value")))))
+    columns = cells.groupBy("file_name", "at").agg(
+        F.min(F.when(F.col("header"), F.struct("line_no", "value"))).alias("named"),
+        F.count("code").alias("lines"), F.count_if(F.col("code") != EMPTY).alias("values"),
+        F.count_if(F.col("code") == STRING).alias("non_numeric"), F.max("code").alias("widest"))
+    file = Window.partitionBy("file_name")
+    name = F.when(F.col("named.line_no") == F.min("named.line_no").over(file), non_empty("named.value"))
+    return columns.select(
+        "file_name", (F.col("at") + 1).alias("position"),
+        F.coalesce(name, F.concat(F.lit("Unnamed: "), "at")).alias("column_name"),
+        F.when(F.col("widest").isin(INT, LONG), "long").when(F.col("widest") == DOUBLE, "double")
+        .when(F.col("widest") == STRING, "string").alias("type"),
+        # Every line has a first field, so position 1 counts the file's lines.
+        (F.max("lines").over(file) - F.col("values")).alias("missing"), "non_numeric")
 
 
 def null_profile_exports(lines: DataFrame) -> DataFrame:

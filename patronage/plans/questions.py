@@ -10,11 +10,13 @@ and the stored summaries (thresholds, per-cohort partial sums).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import (
     age_from_birth_year,
+    format_id_list,
+    format_record,
     greater_than,
     nan_to_null,
     third_token,
@@ -95,7 +97,8 @@ def top_wine_spenders(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
 def top_wine_spenders_numbered(df: DataFrame, as_of_year: int | None = AS_OF_YEAR,
                                factor: float = 1.5) -> DataFrame:
     """Heavy wine spenders with ID, birth year and income present, numbered
-    1..n ascending by wine, income and ID (full ties in arbitrary order)."""
+    1..n ascending by wine, income and ID, then by the other columns, so that
+    every run gives the same numbers."""
     threshold, n_rows = wine_threshold(df, factor)
     if threshold is None:
         return _no_rows(df, as_of_year)
@@ -105,8 +108,8 @@ def top_wine_spenders_numbered(df: DataFrame, as_of_year: int | None = AS_OF_YEA
                      & age.isNotNull() & nan_to_null("Income").isNotNull())
             .select("ID", age.alias("Age"), "Education", "Marital_Status", "Income",
                     "MntWines"))
-    numbered = number_rows(kept, ["MntWines", "Income", "ID"], descending=False,
-                           n_rows=n_rows)
+    numbered = number_rows(kept, ["MntWines", "Income", "ID", "Age", "Education", "Marital_Status"],
+                           descending=False, n_rows=n_rows)
     return numbered.select(*RANKED_COLUMNS)
 
 
@@ -191,6 +194,35 @@ def cohort_segment_counts(df: DataFrame, rules: SegmentRules = SegmentRules()) -
             .agg(F.count(F.lit(1)).alias("cnt")))
 
 
+CAMPAIGNS = ["AcceptedCmp1", "AcceptedCmp2", "AcceptedCmp3", "AcceptedCmp4", "AcceptedCmp5", "Response"]
+
+
+def campaign_take_up_by_segment(df: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """``(category, campaign, customers, accepted, rate)``: how the rows of
+    each segment, and those without one (null), answered each campaign."""
+    accepted = [F.count_if(F.col(c) == 1).alias(c) for c in CAMPAIGNS]
+    counts = (df.groupBy(segment_of(segment_means(df), rules).alias("category"))
+              .agg(F.count(F.lit(1)).alias("customers"), *accepted))
+    campaigns = F.array(*[F.struct(F.lit(c).alias("campaign"), F.col(c).alias("accepted")) for c in CAMPAIGNS])
+    return (counts.select("category", "customers", F.inline(campaigns))
+            .select("category", "campaign", "customers", "accepted",
+                    (F.col("accepted") / F.col("customers")).alias("rate")))
+
+
+def question_reports(df: DataFrame) -> DataFrame:
+    """The three questions as lines of text reports: ``(report, line_no,
+    line)`` for the reports 'education', 'wine' and 'segments'."""
+    education = number_rows(education_counts(df), ["education_status"]).select(
+        F.lit("education").alias("report"), F.col("rank").alias("line_no"),
+        format_record(["education_status", "cnt"], "\t").alias("line"))
+    wine = top_wine_spenders_numbered(df).select(
+        F.lit("wine"), "rank", format_record(RANKED_COLUMNS))
+    segments = customer_segments(df).select(
+        F.lit("segments"), F.row_number().over(Window.orderBy("category")).cast("long"),  # two rows at most
+        F.concat_ws("\t", "category", format_id_list("ids")))
+    return education.union(wine).union(segments)
+
+
 def reexported_customers(df: DataFrame) -> DataFrame:
     """IDs exported with more than one distinct record (a re-export with
     changed income, amounts or recency): ``(ID, rows, versions, min_income,

@@ -1,7 +1,7 @@
 """Runnable jobs over a data folder.
 
 Each function takes a session and the folder holding the tables
-(``profiles_raw``, ``profile_lines``, ``source_files``, ``mean_partials`` as
+(``profiles_raw``, ``profile_lines``, ``profile_updates``, ``source_files``, ``mean_partials`` as
 ``<name>.parquet``) and returns the job's result as a DataFrame. Writing a
 result is a separate step (see ``patronage.sources.writers`` and
 ``patronage.plans.jobs``).
@@ -19,7 +19,8 @@ from patronage.operators import code_lines as code
 from patronage.operators import profiling, stats
 from patronage.operators.outliers import remove_outliers
 from patronage.operators import segments as segment_ops
-from patronage.plans import cleaning, lines, partials, questions
+from patronage.operators.response_model import response_scores
+from patronage.plans import cleaning, customer_timeline, lines, partials, questions
 from patronage.session import write_scratch_table
 from patronage.sources.exports import parse_export_lines, skip_first_lines, split_export_lines
 from patronage.sources.tables import read_table
@@ -176,6 +177,21 @@ def reexported_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.reexported_customers(_raw(spark, data_dir))
 
 
+def campaign_take_up_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the customers of each segment answered each of the six campaigns."""
+    return questions.campaign_take_up_by_segment(_raw(spark, data_dir))
+
+
+def campaign_response_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is to accept the last campaign, by models that never saw that customer."""
+    return response_scores(cleaning.drop_incomplete_rows(_raw(spark, data_dir)))
+
+
+def question_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three questions as lines of text reports."""
+    return questions.question_reports(_raw(spark, data_dir))
+
+
 def spend_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The means and thresholds the questions compare against, as a stored result."""
     return stats.spend_thresholds(_raw(spark, data_dir))
@@ -325,6 +341,27 @@ def segments_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.segments_from_lines(_lines(spark, data_dir))
 
 
+def segments_with_stored_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment of each export line, by the means that earlier loads stored."""
+    return lines.segments_with_stored_means(_lines(spark, data_dir), read_table(spark, data_dir, "mean_partials"))
+
+
+def export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred columns and types of every export file, to find files that drift."""
+    return lines.export_schemas(_lines(spark, data_dir))
+
+
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer's record over all exports, with the dates it was valid."""
+    updates = read_table(spark, data_dir, "profile_updates")
+    return customer_timeline.customer_history(_lines(spark, data_dir).unionByName(updates))
+
+
+def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose segment changes once the later exports are taken in."""
+    return customer_timeline.segment_changes(_lines(spark, data_dir), read_table(spark, data_dir, "profile_updates"))
+
+
 # Stored partial means.
 
 def merge_partial_means(spark: SparkSession, data_dir: str) -> DataFrame:
