@@ -10,7 +10,7 @@ from patronage.llm.balanced_shards import balanced_shards
 from patronage.llm.line_quality import fit, quality_score, training_sample
 from patronage.llm.packing import pack_documents
 from patronage.llm.secret_scan import BASE_RULES, describe_spans, find_secrets
-from patronage.llm.sentencepiece_codec import decode, encode
+from patronage.llm.sentencepiece_codec import round_trip
 from patronage.llm.simhash_dedup import near_duplicates
 from patronage.llm.surrogates import replace_personal_data
 from patronage.llm.topk_search import top_inner_products
@@ -102,9 +102,9 @@ def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token IDs of every document, their number, and whether decoding
     them gives the text back (a null text counts as empty)."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return (docs.withColumn("ids", encode(F.col("text")))
-            .select("doc_id", "ids", F.size("ids").alias("n_tokens"), (decode(F.col("ids")) == F.col("text")).alias("restored")))
+    docs = _table(spark, data_dir, "documents")
+    return (docs.select("doc_id", round_trip(F.col("text")).alias("encoded"))
+            .select("doc_id", "encoded.ids", F.size("encoded.ids").alias("n_tokens"), "encoded.restored"))
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

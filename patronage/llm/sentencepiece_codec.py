@@ -10,7 +10,9 @@ difference.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ COMPARE_EVERY = 64
 TEXTS_AT_ONCE = 512
 # Distinct words whose IDs each Python worker remembers.
 REMEMBERED = 1_000_000
+# New words encoded in one string, which saves most of the cost of a call.
+WORDS_AT_ONCE = 32
 
 
 def _merges(scores: dict[str, float]) -> list[tuple[str, str]]:
@@ -92,6 +96,9 @@ class Codec:
         rules = model.normalizer_spec
         # A word then gets the same IDs alone as after a single space.
         self.by_word = words_stand_alone(model) and rules.add_dummy_prefix and rules.escape_whitespaces
+        # Where nothing but a space becomes a marker, the markers tell joined words apart.
+        self.joins = self.by_word and not rules.precompiled_charsmap
+        self.opens = np.array([p.piece.startswith(MARK) for p in model.pieces])
         self.known: dict[str, bytes] = {}
         self.prefixed = rules.add_dummy_prefix
         self.bytes_of = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE
@@ -105,12 +112,24 @@ class Codec:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in set().union(*words) if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.built.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.int32).tobytes()
+        plain = [w for w in new if self.joins and w and " " not in w and MARK not in w]
+        self._learn([plain[at:at + WORDS_AT_ONCE] for at in range(0, len(plain), WORDS_AT_ONCE)])
+        self._learn([[w] for w in new if w not in self.known])
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
+    def _learn(self, groups: list[list[str]]) -> None:
+        """Remember the IDs of some words, each group encoded as one string."""
+        found = self.built.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for words, encoded in zip(groups, found):
+            ids = np.array(encoded.ids, np.int32)
+            data = ids.tobytes()
+            if len(words) == 1:
+                self.known[words[0]] = data
+                continue
+            ends = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), len(data)]
+            for word, (start, end) in zip(words, pairwise(ends), strict=True):
+                self.known[word] = data[start:end]
+
     def compare(self, text: str, ids: list[int]) -> None:
         """Fail unless SentencePiece encodes and decodes the text alike."""
         if self.exact.encode(text) != ids or self.exact.decode(ids) != self.decode(ids):
@@ -139,6 +158,27 @@ def model_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _encoded(own: Codec, texts: list[str]) -> pa.ListArray:
+    """The IDs of some texts, a share of them compared with SentencePiece."""
+    found = own.encode(texts)
+    for k in range(0, len(texts), COMPARE_EVERY):
+        own.compare(texts[k], np.frombuffer(found[k], np.int32).tolist())
+    ends = np.cumsum([0, *[len(f) // 4 for f in found]], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
+def _restored(own: Codec, rows: pa.ListArray) -> list[str | None]:
+    """The texts of some arrays of IDs."""
+    flat, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+    return [own.decode(flat[start:end].tolist()) if known else None
+            for (start, end), known in zip(pairwise(ends), rows.is_valid().to_pylist())]
+
+
+def _parts(texts: pa.Array) -> Iterator[list[str]]:
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield [t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+
+
 def encode(text: Column, path: str | None = None) -> Column:
     """Token IDs of a text, without begin and end tokens; none for a null or
     empty text. ``path`` is a SentencePiece model that every task can read, by
@@ -146,27 +186,34 @@ def encode(text: Column, path: str | None = None) -> Column:
     path = model_path(path)
 
     def of(texts: pa.Array) -> pa.Array:
-        own, parts = codec(path), []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            part = [t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
-            found = own.encode(part)
-            for k in range(0, len(part), COMPARE_EVERY):
-                own.compare(part[k], np.frombuffer(found[k], np.int32).tolist())
-            ends = np.cumsum([0, *[len(f) // 4 for f in found]], dtype=np.int32)
-            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        own = codec(path)
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *[_encoded(own, part) for part in _parts(texts)]])
 
     return F.arrow_udf(of, "array<int>")(text)
 
 
+def round_trip(text: Column, path: str | None = None) -> Column:
+    """A struct of the token IDs of a text (``ids``, as ``encode`` gives them)
+    and whether ``decode`` gives the text back (``restored``; a null text
+    counts as empty). Both come from one pass: Spark would encode again for a
+    decoding of the encoded column."""
+    path = model_path(path)
+
+    def of(texts: pa.Array) -> pa.Array:
+        own, ids, same = codec(path), [pa.array([], pa.list_(pa.int32()))], []
+        for part in _parts(texts):
+            ids.append(_encoded(own, part))
+            same += [a == b for a, b in zip(part, _restored(own, ids[-1]), strict=True)]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.array(same, pa.bool_())], ["ids", "restored"])
+
+    return F.arrow_udf(of, "struct<ids:array<int>,restored:boolean>")(text)
+
+
 def decode(ids: Column, path: str | None = None) -> Column:
     """The text of an array of token IDs; null for null."""
     path = model_path(path)
 
     def of(rows: pa.Array) -> pa.Array:
-        own = codec(path)
-        flat, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
-        return pa.array([own.decode(flat[start:end].tolist()) if known else None
-                         for start, end, known in zip(ends, ends[1:], rows.is_valid().to_pylist())], pa.string())
+        return pa.array(_restored(codec(path), rows), pa.string())
 
     return F.arrow_udf(of, "string")(ids)

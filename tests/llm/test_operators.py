@@ -233,11 +233,13 @@ def test_urls(spark):
 def test_token_ids_equal_sentencepiece(spark, odd_docs):
     from sentencepiece import SentencePieceProcessor
 
-    from patronage.llm.sentencepiece_codec import decode, encode, model_path
+    from patronage.llm.sentencepiece_codec import decode, encode, model_path, round_trip
     exact = SentencePieceProcessor(model_file=model_path(None))
     docs = odd_docs.union(frame(spark, ["  a  b ", "日本 🎉 \x00", "▁x▁ <s>", " lead"]).withColumn("id", F.lit("")))
-    for r in docs.withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids"))).collect():
+    both = docs.withColumn("ids", encode(F.col("text"))).withColumn("back", decode(F.col("ids")))
+    for r in both.withColumn("trip", round_trip(F.col("text"))).collect():
         assert r["ids"] == exact.encode(r["text"] or "") and r["back"] == exact.decode(r["ids"])
+        assert r["trip"]["ids"] == r["ids"] and r["trip"]["restored"] == (r["back"] == (r["text"] or ""))
 
 
 def test_surrogates(spark, odd_docs):
