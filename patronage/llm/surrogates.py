@@ -36,6 +36,9 @@ SYLLABLES = {
     "Cyrillic": ("ба", "во", "ги", "ду", "ка", "ле", "ми", "но", "па", "ро", "си", "ту", "фе", "хо", "це", "ша"),
     "Greek": ("βα", "γο", "δι", "ζε", "θα", "κο", "λι", "με", "να", "πο", "ρι", "σε", "τα", "φο", "χι", "ψε"),
 }
+# Draws that keep an entity's exact form. Later ones may be longer, so that even
+# a corpus that uses up all addresses or names of one form gets surrogates.
+FORM_DRAWS = 6
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TITLE = "|".join(t for both in TITLES.values() for t in both)
 # Possessive quantifiers and the look-behinds keep the search linear in long texts.
@@ -69,12 +72,14 @@ def _pick(options: tuple[str, ...], draw: Column, place: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _name(entity: Column, draw: Column) -> Column:
-    """A name of the entity's gender, script and number of words."""
+def _name(entity: Column, draw: Column, longer: Column) -> Column:
+    """A name of the entity's gender, script and number of words; its family
+    name has twelve syllables instead of four if it is to be ``longer``."""
     found = F.lit(None).cast("string")
     script = {s: entity.rlike(rf"\p{{Is{s}}}") for s in ("Cyrillic", "Greek")} | {"Latin": F.lit(True)}
     for name, fits in reversed(script.items()):
-        family = F.initcap(F.concat(*[_pick(SYLLABLES[name], draw, k) for k in range(8, 12)]))
+        syllables = [_pick(SYLLABLES[name], draw, k) for k in range(8, 20)]
+        family = F.initcap(F.concat(*syllables[:4], F.when(longer, F.concat(*syllables[4:])).otherwise("")))
         given = F.when(entity.startswith("f "), _pick(GIVEN[name, "f"], draw, 0)).otherwise(_pick(GIVEN[name, "m"], draw, 0))
         whole = F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", given, family)).otherwise(family)
         found = F.when(fits, whole).otherwise(found)
@@ -111,21 +116,33 @@ def _checked(number: Column, entity: Column, draw: Column) -> Column:
     return F.element_at(ends, F.conv(F.substring(draw, 1, 4), 16, 10).cast("int") % F.size(ends) + 1)
 
 
+def _longer(kind: Column, made: Column, draw: Column) -> Column:
+    """A surrogate from a wider range: an e-mail address with a longer first
+    part, any network address; phone numbers have digits enough as they are."""
+    number = lambda k: F.conv(F.substring(draw, 2 * k + 1, 2), 16, 10).cast("int")
+    return (F.when(kind == "email", F.concat(F.substring(draw, 1, 12), made))
+            .when(kind == "network", F.concat_ws(".", number(0) % 223 + 1, number(1), number(2), number(3)))
+            .otherwise(made))
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to every distinct ``(kind, entity)``.
 
     Surrogates that two entities share, or that are entities themselves, are
     drawn again, for all but one of those that share it, until there are none.
+    After ``FORM_DRAWS`` draws they may be longer than the entity.
     """
     state = entities.select("kind", "entity", F.lit(0).alias("attempt"))
     while True:
         draw = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "attempt"), 256)
         entity, drawing, made = F.col("entity"), F.col("draw"), F.col("made")
+        longer = F.col("attempt") >= FORM_DRAWS
         drawn = (state.withColumn("draw", draw)
                  .withColumn("made", _characters(F.col("kind"), entity, drawing))
                  .select("kind", "entity", "attempt",
-                         F.when(F.col("kind") == "name", _name(entity, drawing))
+                         F.when(F.col("kind") == "name", _name(entity, drawing, longer))
                          .when(F.col("kind") == "card", _checked(made, entity, drawing))
+                         .when(longer, _longer(F.col("kind"), made, drawing))
                          .otherwise(made).alias("surrogate")).checkpoint())
         first = (drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("keeper"))
                  .join(entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real")),

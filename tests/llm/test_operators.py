@@ -273,6 +273,17 @@ def test_few_letters_force_new_draws(spark):
     assert len(made) == len(rows) == 36 and not made & {r["entity"] for r in rows}
 
 
+def test_entities_that_use_up_their_form_get_surrogates(spark):
+    from patronage.llm.surrogates import draw_surrogates
+    digits = "123456789"
+    entities = spark.createDataFrame(
+        [("network", f"{a}.{b}.{c}.{d}") for a in digits for b in digits for c in digits for d in digits]
+        + [("email", f"{chr(97 + i // 26)}@{chr(97 + i % 26)}.c") for i in range(676)], "kind string, entity string")
+    rows = draw_surrogates(entities, "key").collect()
+    made = {r["surrogate"] for r in rows}
+    assert len(made) == len(rows) == 9 ** 4 + 676 and not made & {r["entity"] for r in rows}
+
+
 def test_pipeline_stages(spark, data_root, tmp_path):
     import corpus_pipeline
     folder = os.path.join(data_root, "odd")
