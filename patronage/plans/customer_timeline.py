@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.columns import total_spend, year_token
 from patronage.operators.segments import SegmentMeans, SegmentRules, segment_of
-from patronage.plans.lines import export_date
+from patronage.plans.lines import export_date, line_customer
 from patronage.schema import RAW_NAMES
 from patronage.session import write_scratch_table
 from patronage.sources.exports import parse_export_lines
@@ -32,7 +32,7 @@ def customer_history(lines: DataFrame) -> DataFrame:
     The states come from one aggregation with map-side partial results, so
     the window of a customer holds at most one row per export date.
     """
-    states = (parse_export_lines(lines).where(F.col("ID").isNotNull())
+    states = (parse_export_lines(lines.where(line_customer().isNotNull()))
               .groupBy("ID", export_date().alias("valid_from"))
               .agg(F.max_by(F.struct(*RECORD), F.struct("file_name", "line_no")).alias("record")))
     in_time = Window.partitionBy("ID").orderBy(F.col("valid_from").asc_nulls_first())

@@ -34,9 +34,9 @@ from patronage.functions.parse import (
 from patronage.operators.profiling import null_profile
 from patronage.operators.segments import REPORTED, SegmentMeans, SegmentRules, id_lists, segment_of
 from patronage.operators.stats import merge_partials
-from patronage.schema import AMOUNTS, EXPORT_WIDTH, RAW_NAMES
+from patronage.schema import AMOUNTS, EXPORT_WIDTH, RAW_COLUMNS, RAW_NAMES
 from patronage.session import write_scratch_table
-from patronage.sources.exports import HEADER_FIRST_FIELD, export_fields, parse_export_lines
+from patronage.sources.exports import HEADER_FIRST_FIELD, export_fields, parse_export_lines, typed_field
 
 # 1-based export positions of the fields the line-level jobs read.
 ID_FIELD, EDUCATION_FIELD, INCOME_FIELD, DATE_FIELD = 1, 3, 5, 8
@@ -270,19 +270,26 @@ def resent_export_lines(lines: DataFrame) -> DataFrame:
     leading byte-order mark) occurs more than once across the exports: a
     customer re-sent in the same or a later file. Columns: line, copies,
     files (distinct files holding it), first_file and last_file (smallest
-    and largest file name). Grouping by the text pre-aggregates on the map
-    side, so a line repeated very often costs one partial row per task."""
+    and largest file name).
+
+    Lines are counted by a SHA-256 digest, pre-aggregated on the map side, so
+    a line repeated very often costs one partial row per task. Only the
+    repeated ones then look up their text, in the first file that holds it."""
     text = strip_bom(strip_cr("line"))
     data = (lines.select("file_name", text.alias("line"))
             .where((F.col("line") != "") & (F.substring_index("line", ";", 1)
-                                            != F.lit(HEADER_FIRST_FIELD))))
-    per_file = data.groupBy("line", "file_name").agg(F.count(F.lit(1)).alias("n"))
-    return (per_file.groupBy("line")
-            .agg(F.sum("n").cast("long").alias("copies"),
-                 F.count(F.lit(1)).cast("long").alias("files"),
-                 F.min("file_name").alias("first_file"),
-                 F.max("file_name").alias("last_file"))
-            .where(F.col("copies") > 1))
+                                            != F.lit(HEADER_FIRST_FIELD)))
+            .withColumn("digest", F.unhex(F.sha2("line", 256))))
+    per_file = data.groupBy("digest", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    repeated = (per_file.groupBy("digest")
+                .agg(F.sum("n").cast("long").alias("copies"),
+                     F.count(F.lit(1)).cast("long").alias("files"),
+                     F.min("file_name").alias("first_file"),
+                     F.max("file_name").alias("last_file"))
+                .where(F.col("copies") > 1))
+    texts = data.select("digest", F.col("file_name").alias("first_file"), "line")
+    return (repeated.join(texts, ["digest", "first_file"]).dropDuplicates(["digest"])
+            .select("line", "copies", "files", "first_file", "last_file"))
 
 
 # Dated export files are named like 'profiles_20190430_s00_f00000.csv': the
@@ -299,6 +306,13 @@ def export_date(file_name: str | Column = "file_name") -> Column:
     return F.when(token != "", F.try_to_date(token, "yyyyMMdd"))
 
 
+def line_customer() -> Column:
+    """The customer ID at the start of an export line, null where none reads.
+    Filters on it run before the line is split; a filter on the parsed ID
+    would split every line a second time."""
+    return read_integer(F.substring_index(strip_bom(strip_cr("line")), ";", 1), "long")
+
+
 def customer_changes(lines: DataFrame) -> DataFrame:
     """Customers re-exported with changed income, amounts or recency.
 
@@ -317,10 +331,9 @@ def customer_changes(lines: DataFrame) -> DataFrame:
     so copies of a hot customer collapse before any shuffle; the window per
     customer then holds at most one row per distinct export date.
     """
-    rows = (parse_export_lines(lines)
+    rows = (parse_export_lines(lines.where(line_customer().isNotNull() & export_date().isNotNull()))
             .select("ID", export_date().alias("export_date"), "file_name", "line_no",
-                    *TRACKED_FIELDS)
-            .where(F.col("ID").isNotNull() & F.col("export_date").isNotNull()))
+                    *TRACKED_FIELDS))
     states = rows.groupBy("ID", "export_date").agg(
         F.max_by(F.struct(*TRACKED_FIELDS), F.struct("file_name", "line_no")).alias("now"))
     by_customer = Window.partitionBy("ID").orderBy("export_date")
@@ -360,15 +373,17 @@ def latest_customer_records(lines: DataFrame) -> DataFrame:
     the chosen line, and lines (how many data lines the customer had).
 
     One aggregation per ID with map-side partial aggregation: a customer
-    exported very often costs one partial row per task.
+    exported very often costs one partial row per task. It picks lines as
+    text, so only the chosen ones are split and typed.
     """
-    rows = (parse_export_lines(lines)
-            .withColumn("export_date", export_date())
-            .where(F.col("ID").isNotNull()))
-    fields = [c for c in RAW_NAMES if c != "ID"]
-    chosen = F.max_by(F.struct(*fields, "export_date", "file_name", "line_no"),
-                      F.struct("export_date", "file_name", "line_no"))
-    return (rows.groupBy("ID")
-            .agg(chosen.alias("r"), F.count(F.lit(1)).alias("lines"))
-            .select("ID", *[F.col(f"r.{c}").alias(c) for c in fields],
-                    "r.export_date", "r.file_name", "r.line_no", "lines"))
+    place = ["export_date", "file_name", "line_no"]
+    chosen = (lines.select(line_customer().alias("ID"), export_date().alias("export_date"),
+                           "file_name", "line_no", "line")
+              .where(F.col("ID").isNotNull()).groupBy("ID")
+              .agg(F.max_by(F.struct(*place, "line"), F.struct(*place)).alias("r"),
+                   F.count(F.lit(1)).alias("lines"))
+              .select("ID", *[f"r.{c}" for c in place], "lines",
+                      split_fields(strip_bom(strip_cr("r.line"))).alias("fields")))
+    typed = [typed_field(F.col("fields"), i + 1, name, dtype)
+             for i, (name, dtype) in enumerate(RAW_COLUMNS) if name != "ID"]
+    return chosen.select("ID", *typed, *place, "lines")

@@ -53,7 +53,7 @@ def write_text_records(df: DataFrame, path: str, columns: Sequence[str], sep: st
 def write_id_lists(df: DataFrame, path: str, sep: str = "\t") -> None:
     """One text record per segment: its name, then its IDs joined by commas."""
     records = df.select(F.concat_ws(sep, F.col("category"), format_id_list("ids"))
-                        .alias("value")).orderBy("value")
+                        .alias("value"), "category").orderBy("category").select("value")
     records.write.mode("overwrite").text(path)
 
 
