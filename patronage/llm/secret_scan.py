@@ -37,9 +37,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A private key reaches from its BEGIN line through its END line. If that is
+# missing, the key is what follows of header fields, long lines of base64 and up
+# to two short last ones; line breaks can be escaped, quoted or turned to spaces.
+# Possessive quantifiers keep the search linear and off the stack.
+_LABEL = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_TO_END = rf"[^-]*+(?:-(?!----(?:BEGIN|END)\x20)[^-]*+)*+-----END {_LABEL}"
+_BREAK = r"""(?:[\s>"'|#*,]|\\[nrt])"""
+_LONG_LINE = r"[A-Za-z0-9+/=]{24,}+"
+_FIELD = rf"[A-Z][A-Za-z-]{{3,15}}: [^\n\\]{{0,200}}?(?={_BREAK}++(?:[A-Z][A-Za-z-]{{3,15}}: |{_LONG_LINE}))"
+_LAST_LINE = r"""[A-Za-z0-9+/=]{1,23}+(?:(?<==)|(?=[ \t"',]*+(?:[\r\n]|\\[nr]|$)))"""
+_KEY_LINES = (rf"(?:(?:{_BREAK}++{_FIELD})*+(?:{_BREAK}++{_LONG_LINE})++)?+"
+              rf"(?:{_BREAK}{{1,8}}+{_LAST_LINE}){{0,2}}+")
 # Prefixes that the issuers of these credentials publish.
 PROVIDER_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_LABEL}(?:{_TO_END}|{_KEY_LINES})"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}[.]eyJ[A-Za-z0-9_-]{8,}[.][A-Za-z0-9_-]+"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),

@@ -99,6 +99,25 @@ def test_masks_cover_overlapping_spans(spark):
     assert {r["t"] for r in row} == {'é [secret]" end', "plain", None}
 
 
+def test_masks_leave_no_line_of_a_private_key(spark):
+    from patronage.llm.secret_scan import find_secrets, mask_secrets
+    # Made-up keys: no real key has these lines.
+    lines = ["MIIB+made/up" + "Qx7" * 17 + c for c in "abc"] + ["Zz9w=="]
+    begin, end = "-----BEGIN {}-----", "-----END {}-----"
+    texts, wanted = [], []
+    for kind in ("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"):
+        for fields in ([], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]):
+            for gap in ("\n", "\r\n", "\\n", " ", "\n  > "):
+                key = [begin.format(kind), *fields, *lines]
+                texts += [f"é {gap.join([*key, end.format(kind)])} then", f"é {gap.join(key)}\nThen it went on."]
+                wanted += ["é [secret] then", "é [secret]\nThen it went on."]
+    texts += ["see -----BEGIN PRIVATE KEY----- in a file", begin.format("PRIVATE KEY") + ("\n" + lines[0]) * 20_000 + "\n" + end.format("PRIVATE KEY"),
+              begin.format("PRIVATE KEY") + "\n" + lines[0] + "\n\nA text. " + begin.format("PRIVATE KEY") + "\n" + lines[1]]
+    wanted += ["see [secret] in a file", "[secret]", "[secret]\n\nA text. [secret]"]
+    rows = find_secrets(frame(spark, texts)).select("doc_id", mask_secrets(F.col("text"), F.col("secrets")).alias("t")).collect()
+    assert [r["t"] for r in sorted(rows)] == wanted
+
+
 def test_packing_is_an_exact_round_trip(spark, odd_docs):
     from tokenizers import Tokenizer
 
