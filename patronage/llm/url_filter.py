@@ -2,11 +2,13 @@
 
 A rule for the longest matching host and path decides. Where none fits, an
 Aho-Corasick automaton finds the vocabulary's terms in the URL in one pass:
-one strict term, or several different soft ones, block it.
+one strict term, several different soft ones, or a soft one that names the
+site, block it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -21,6 +23,14 @@ STRICT_TERMS = ("casino", "escort", "hentai", "jackpot", "malware", "phishing",
 SOFT_TERMS = ("adult", "ads", "bet", "bets", "bonus", "cheap", "click", "crack", "deals", "dating", "farm", "free",
               "keygen", "loan", "loans", "nude", "pills", "poker", "popup", "prize", "rx", "sex", "spam", "torrent",
               "track", "tracker", "win", "winner")
+# Soft terms that mark a site on their own if they are words of its host name,
+# and the words beside which they are harmless there, as in adult-education.
+HOST_TERMS = frozenset(("adult", "nude", "poker", "sex"))
+HARMLESS_BESIDE = frozenset((
+    "care", "center", "centre", "class", "classes", "college", "course", "courses", "ed", "education", "equality",
+    "health", "learner", "learners", "learning", "literacy", "protection", "safeguarding", "school", "services",
+    "skills", "social", "therapy", "training", "young"))
+_WORD = re.compile(r"[^\W_]+")
 
 
 class HostRule(NamedTuple):
@@ -61,8 +71,9 @@ def vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automa
 
 
 def is_objectionable(url: str, terms: ahocorasick.Automaton, most_soft: int = 1) -> bool:
-    """Whether a URL holds a strict term, or more than ``most_soft`` different
-    soft ones. Terms count only where no letter or digit touches them."""
+    """Whether a URL holds a strict term, more than ``most_soft`` different soft
+    ones, or a soft one of ``HOST_TERMS`` in its host name without a harmless
+    word there. Terms count only where no letter or digit touches them."""
     text, soft = url.lower(), set()
     for last, (term, strict) in terms.iter(text):
         first = last - len(term) + 1
@@ -71,7 +82,12 @@ def is_objectionable(url: str, terms: ahocorasick.Automaton, most_soft: int = 1)
         if strict:
             return True
         soft.add(term)
-    return len(soft) > most_soft
+    if len(soft) > most_soft:
+        return True
+    if not soft & HOST_TERMS:
+        return False
+    words = set(_WORD.findall(split_url(text)[0]))
+    return bool(words & soft & HOST_TERMS) and not words & HARMLESS_BESIDE
 
 
 def judge_url(url: Column, rules: Sequence[HostRule] = (), strict: Sequence[str] = STRICT_TERMS,

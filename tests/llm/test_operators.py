@@ -243,6 +243,10 @@ def test_urls(spark):
         "https://my-casino.org/a": ("my-casino.org", "/a", None, "block"),
         "https://free.org/free": ("free.org", "/free", None, "allow"),
         "https://free.org/pills": ("free.org", "/pills", None, "block"),
+        "https://blog.adult-x.example.net/en/1": ("blog.adult-x.example.net", "/en/1", None, "block"),
+        "https://Poker.org": ("poker.org", "", None, "block"),
+        "https://adult-education.org/a": ("adult-education.org", "/a", None, "allow"),
+        "https://essex.org/adult": ("essex.org", "/adult", None, "allow"),
         "no address": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     rows = spark.createDataFrame([(u,) for u in cases], "url string").select("url", judge_url(F.col("url"), URL_RULES).alias("j")).collect()
