@@ -1,9 +1,10 @@
 """Sharding a corpus into shards of nearly equal bytes, copies kept together.
 
-Groups of equal texts are indivisible. They are dealt out by Karmarkar-Karp
-differencing: every group starts as a partition of its own, and the two
-partial partitions with the largest spread are combined over and over, the
-fullest shard of one with the emptiest of the other.
+Groups of equal texts are indivisible. Small ones are combined into bundles,
+and bundles and large groups are dealt out together by Karmarkar-Karp
+differencing: each starts as a partition of its own, and the two partial
+partitions with the largest spread are combined over and over, the fullest
+shard of one with the emptiest of the other.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 
 from patronage.session import write_scratch_table
 
-# Groups differenced together: bounds a task's memory and time.
-GROUPS_AT_ONCE = 50_000
+# The largest bundle is this part of a shard's bytes. Each next one is half as
+# large, down to the last of these sizes: small ones even out the large.
+BUNDLES_A_SHARD = 512
+BUNDLE_SIZES = 6
 
 
 def _merged(a: list[int], b: list[int]) -> list[int]:
@@ -29,64 +32,46 @@ def _merged(a: list[int], b: list[int]) -> list[int]:
     return longer
 
 
-def combine_partitions(loads: np.ndarray) -> np.ndarray:
-    """Combine partial partitions by differencing.
-
-    ``loads`` has a row for each partial partition and a column for each
-    shard. Returns, in the same shape, the shard that each of its columns
-    goes to in the combined partition.
-    """
-    parts, shards = loads.shape
-    # One entry for each partial partition: its loads in ascending order, and
-    # for each place the (part, column) pairs gathered there.
-    heap = []
-    for k in range(parts):
-        order = np.argsort(loads[k], kind="stable")
-        load = loads[k][order]
-        members = [[k * shards + int(c)] for c in order]
-        heap.append((int(load[0] - load[-1]), k, load, members))
+def difference_sizes(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each indivisible size."""
+    # One entry for each partial partition: the loads of the shards it uses in
+    # ascending order, and the sizes gathered in each.
+    heap = [(-int(size), k, np.array([size], np.int64), [[k]]) for k, size in enumerate(sizes)]
     heapq.heapify(heap)
-    number = parts
+    number = len(heap)
     while len(heap) > 1:
         _, _, load, members = heapq.heappop(heap)
         _, _, other, more = heapq.heappop(heap)
-        load = load + other[::-1]
-        order = np.argsort(load, kind="stable")
-        joined = [_merged(a, b) for a, b in zip(members, reversed(more))]
-        members, load = [joined[i] for i in order], load[order]
-        heapq.heappush(heap, (int(load[0] - load[-1]), number, load, members))
+        used = min(len(load) + len(other), shards)
+        alone, more = used - len(load), more[::-1]
+        joined = np.zeros(used, np.int64)
+        joined[alone:] += load
+        joined[:len(other)] += other[::-1]
+        both = len(other) - alone
+        gathered = more[:alone] + [_merged(a, b) for a, b in zip(members, more[alone:])] + members[both:]
+        order = np.argsort(joined, kind="stable")
+        joined = joined[order]
+        spread = joined[-1] - (joined[0] if used == shards else 0)
+        heapq.heappush(heap, (-int(spread), number, joined, [gathered[i] for i in order]))
         number += 1
-    shard_of = np.zeros(parts * shards, np.int64)
-    for shard, cells in enumerate(heap[0][3] if heap else []):
-        shard_of[cells] = shard
-    return shard_of.reshape(parts, shards)
-
-
-def difference_sizes(sizes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each indivisible size, by the same differencing."""
-    loads = np.zeros((len(sizes), shards), np.int64)
-    loads[:, -1] = sizes
-    return combine_partitions(loads)[:, -1]
-
-
-def _deal(shards: int):
-    names = ["part", "place", "group_key", "bytes"]
+    shard_of = np.zeros(len(sizes), np.int64)
+    for shard, held in enumerate(heap[0][3] if heap else []):
+        shard_of[held] = shard
+    return shard_of
 
-    def dealt(keys: np.ndarray, sizes: np.ndarray, part: int) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(np.full(len(keys), part)), pa.array(difference_sizes(sizes, shards)),
-                                pa.array(keys), pa.array(sizes)], names)
 
+def _bundle(largest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = TaskContext.get().partitionId() << 32, []
+        bundle, held = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= GROUPS_AT_ONCE:
-                table = pa.Table.from_batches(held)
-                yield dealt(table["group_key"].to_numpy(), table["bytes"].to_numpy(), part)
-                part, held = part + 1, []
-        if held:
-            table = pa.Table.from_batches(held)
-            yield dealt(table["group_key"].to_numpy(), table["bytes"].to_numpy(), part)
+            bundles = []
+            for size in batch["bytes"].to_pylist():
+                if held and held + size > largest >> bundle % BUNDLE_SIZES:
+                    bundle, held = bundle + 1, 0
+                held += size
+                bundles.append(bundle)
+            yield pa.record_batch([pa.array(bundles, pa.int64()), batch["group_key"], batch["bytes"]],
+                                  ["bundle", "group_key", "bytes"])
 
     return run
 
@@ -101,9 +86,9 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     as equal. Repeated rows and null IDs are kept; other columns are ignored.
     Only a group of copies larger than a shard's share can upset the balance.
 
-    Each task differences its own groups; what is left for the driver is one
-    row of ``shards`` sums for each of these parts, which it combines in the
-    same way. Rows travel as IDs and numbers, never with their text.
+    Each task bundles its own groups; the driver deals out the bundles, whose
+    number depends on that of shards and tasks and not on the corpus. Rows
+    travel as IDs and numbers, never with their text.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = write_scratch_table(
@@ -111,19 +96,14 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
                     F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("group_key")),
         "shard-rows")
     groups = rows.groupBy("group_key").agg(F.sum("size").alias("bytes"))
-    dealt = write_scratch_table(
-        groups.mapInArrow(_deal(shards), "part long, place long, group_key long, bytes long"), "shard-groups")
-    sums = dealt.groupBy("part", "place").agg(F.sum("bytes").alias("bytes")).collect()
-    parts = {p: i for i, p in enumerate(sorted({r["part"] for r in sums}))}
-    loads = np.zeros((len(parts), shards), np.int64)
-    for r in sums:
-        loads[parts[r["part"]], r["place"]] = r["bytes"]
-    shard_of = combine_partitions(loads)
-    spark = docs.sparkSession
-    moves = spark.createDataFrame(
-        [(p, place, int(shard_of[i, place])) for p, i in parts.items() for place in range(shards)],
-        "part long, place long, shard int")
-    placed = (dealt.join(moves, ["part", "place"]).select("group_key", "shard"))
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    bundled = write_scratch_table(groups.mapInArrow(
+        _bundle(total // (shards * BUNDLES_A_SHARD)), "bundle long, group_key long, bytes long"), "shard-groups")
+    sums = bundled.groupBy("bundle").agg(F.sum("bytes").alias("bytes")).orderBy("bundle").collect()
+    shard_of = difference_sizes(np.array([r["bytes"] for r in sums], np.int64), shards)
+    moves = docs.sparkSession.createDataFrame(
+        [(r["bundle"], shard) for r, shard in zip(sums, shard_of.tolist())], "bundle long, shard int")
+    placed = bundled.join(F.broadcast(moves), "bundle").select("group_key", "shard")
     sharded = write_scratch_table(rows.join(placed, "group_key").select(
         "id", "size", "text_crc32", "shard", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(1024)).alias("cell")),
         "sharded-rows")

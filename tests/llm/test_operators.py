@@ -195,6 +195,14 @@ def test_shards_are_even_and_keep_copies_together(spark, odd_docs):
     assert balanced_shards(odd_docs.limit(0), 3).count() == 0
 
 
+def test_a_large_group_of_copies_leaves_shards_even(spark):
+    from patronage.llm.balanced_shards import balanced_shards
+    docs = spark.range(240_000).select("id", F.when(F.col("id") < 20_000, "copy " * 20).otherwise(
+        F.concat(F.repeat(F.lit("ab "), (F.col("id") % 40).cast("int")), F.col("id").cast("string"))).alias("text"))
+    sizes = [r["n"] for r in balanced_shards(docs, 7, "id").groupBy("shard").agg(F.sum("size").alias("n")).collect()]
+    assert len(sizes) == 7 and max(sizes) - min(sizes) <= 16
+
+
 def test_sample_collisions_estimate_weighted_similarity():
     from patronage.llm.fingerprints import weighted_samples
     rng = np.random.default_rng(3)
