@@ -40,13 +40,33 @@ SYLLABLES = {
 # a corpus that uses up all addresses or names of one form gets surrogates.
 FORM_DRAWS = 6
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]{1,4}"
+# What can stand between two digits of a phone number, and a trunk zero in brackets.
+_GAP = r"(?:[ \u00a0./-]?\(|\)[ \u00a0./-]?|[ \u00a0./-])?+"
+_TRUNK = r"(?: ?\(0\))?+"
+# Numbers with a country code, in any grouping. Where its countries' numbers have
+# one length, the search ends there and leaves figures that follow alone.
+_ABROAD = (rf"\+(?:(?:[17]|30|44){_TRUNK}(?:{_GAP}[0-9]){{10}}|(?:3[134]|4[18]|61){_TRUNK}(?:{_GAP}[0-9]){{9}}"
+           rf"|[0-9](?:{_GAP}[0-9]){{7,14}}+)(?![0-9])")
+# Numbers without one, as the countries group them.
+_AT_HOME = "|".join((
+    r"(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4}",
+    r"1?[2-9][0-9]{2}[2-9][0-9]{6}",
+    r"0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4}|[0-9]{8,10})",
+    r"(?:\(0[1-9][0-9]{1,3}\)[ /-]?|0[1-9][0-9]{1,3}[ /-])[0-9]{5,8}",
+    r"[0-9]{2,3} [0-9]{3}(?: [0-9]{2}){2}", r"[6-9][0-9]{2}(?: [0-9]{2}){3}", r"[67][0-9]{2}(?: (?!000)[0-9]{3}){2}",
+    r"(?:8[ -]?)?(?:\([0-9]{3}\)|[0-9]{3})[ -]?[0-9]{3}-[0-9]{2}-[0-9]{2}",
+    r"2[1-8][0-9] ?[0-9]{7}|69[0-9]{8}",
+))
 _TITLE = "|".join(t for both in TITLES.values() for t in both)
 # Possessive quantifiers and the look-behinds keep the search linear in long texts.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "network": rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?![0-9A-Za-z])",
+    "network6": (rf"(?<![0-9A-Za-z:.])(?=[A-Fa-f:]*+[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)"
+                 r"(?![0-9A-Za-z]|:[0-9A-Fa-f:]|\.[0-9])"),
+    "card": r"(?<![0-9A-Za-z+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
+    "phone": rf"(?<![0-9A-Za-z+])(?:{_ABROAD}|(?:{_AT_HOME})(?![0-9A-Za-z]))",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]*+(?: \p{{Lu}}[\p{{L}}'-]*+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -101,7 +121,7 @@ def _characters(kind: Column, entity: Column, draw: Column) -> Column:
         digit = (F.when(hundreds & ~inner, "1").when(leads & ~inner, (number % 9 + 1).cast("string"))
                  .otherwise((number % 10).cast("string")))
         return (F.when(at >= free, letter).when(letter.rlike("[0-9]"), digit)
-                .when(letter.rlike("[a-z]"), F.char(number % 26 + 97)).otherwise(letter))
+                .when(letter.rlike("[a-z]"), F.char(number % F.when(kind == "network6", 6).otherwise(26) + 97)).otherwise(letter))
 
     return F.array_join(F.transform(F.split(entity, ""), other), "")
 
@@ -122,6 +142,7 @@ def _longer(kind: Column, made: Column, draw: Column) -> Column:
     number = lambda k: F.conv(F.substring(draw, 2 * k + 1, 2), 16, 10).cast("int")
     return (F.when(kind == "email", F.concat(F.substring(draw, 1, 12), made))
             .when(kind == "network", F.concat_ws(".", number(0) % 223 + 1, number(1), number(2), number(3)))
+            .when(kind == "network6", F.concat_ws(":", *[F.substring(draw, 4 * k + 1, 4) for k in range(8)]))
             .otherwise(made))
 
 

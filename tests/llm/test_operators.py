@@ -325,3 +325,25 @@ def test_pipeline_stages(spark, data_root, tmp_path):
         before, docs = docs, spark.read.parquet(f"{tmp_path}/{i}")
         assert i == 3 or docs.columns == columns
         assert 0 < docs.select("doc_id").distinct().count() <= before.count()
+
+
+def test_surrogates_for_every_form_of_number(spark):
+    from ipaddress import ip_address
+
+    from patronage.llm.surrogates import replace_personal_data
+    # Made-up numbers and addresses.
+    numbers = ["+14155552671", "4155552671", "+44 7911 123456", "+33 1 42 68 53 00", "+49 30 12345678", "+49 (0)30 12345678",
+               "+1 (017) 555-7713", "(415) 555-2671", "07911 123456", "01 42 68 53 00", "030/12345678", "612 345 678",
+               "8 (495) 123-45-67", "210 1234567", "3782 822463 10005"]
+    networks = ["2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:ff00:0042:8329", "fe80::1"]
+    plain = ["at 12:30:45 on 01.02.2024 10:30", "std::string a::b", "1700000000 rows, 12 000 000 in all"]
+    texts = [f"é {x}, 12 then." for x in numbers + networks] + plain
+    rows = sorted(replace_personal_data(frame(spark, texts), "key").select("doc_id", "text", "n_replaced").collect())
+    for old, row in zip(numbers + networks, rows):
+        new = row["text"].removeprefix("é ").removesuffix(", 12 then.")
+        assert row["n_replaced"] == 1 and new != old and len(new) == len(old), (old, row)
+        if old in networks:
+            ip_address(new)
+        else:
+            assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", old)
+    assert [r["text"] for r in rows[-3:]] == plain
