@@ -17,19 +17,23 @@ from pyspark.sql import functions as F
 
 from patronage.session import write_scratch_table
 
-# Titles before a name, by the gender they tell.
+# Titles before a name, by the gender they tell; n tells none.
 TITLES = {
     "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Don", "Господин", "Κύριος"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña", "Госпожа", "Κυρία"),
+    "n": ("Dr", "Doctor", "Prof", "Professor", "Mx", "Доктор", "Профессор", "Δρ"),
 }
 # Given names by script and gender, and the syllables that family names are made of.
 GIVEN = {
     ("Latin", "m"): ("Adam", "Bruno", "Carl", "Daniel", "Emil", "Felix", "Hugo", "Leon"),
     ("Latin", "f"): ("Anna", "Clara", "Diana", "Emma", "Julia", "Laura", "Maria", "Nina"),
+    ("Latin", "n"): ("Alex", "Charlie", "Kim", "Robin", "Sam", "Sascha"),
     ("Cyrillic", "m"): ("Антон", "Борис", "Иван", "Павел"),
     ("Cyrillic", "f"): ("Анна", "Вера", "Мария", "Нина"),
+    ("Cyrillic", "n"): ("Валя", "Женя", "Саша", "Шура"),
     ("Greek", "m"): ("Γιώργος", "Νίκος", "Πέτρος", "Σπύρος"),
     ("Greek", "f"): ("Άννα", "Ελένη", "Μαρία", "Σοφία"),
+    ("Greek", "n"): ("Άρτεμις",),
 }
 SYLLABLES = {
     "Latin": ("ba", "de", "fo", "gu", "ka", "le", "mi", "no", "pe", "ra", "si", "to", "va", "wen", "xi", "zu"),
@@ -59,6 +63,10 @@ _AT_HOME = "|".join((
     r"2[1-8][0-9] ?[0-9]{7}|69[0-9]{8}",
 ))
 _TITLE = "|".join(t for both in TITLES.values() for t in both)
+# One title, or several as in Frau Prof. Dr.
+_TITLES = rf"(?:{_TITLE})\.?(?: (?:{'|'.join(TITLES['n'])})\.?){{0,3}} "
+# A part of a name, without the 's of a possessive.
+_PART = r"\p{Lu}\p{L}*+(?:['-](?!s(?!\p{L}))\p{L}++)*+"
 # Possessive quantifiers and the look-behinds keep the search linear in long texts.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -67,7 +75,7 @@ PATTERNS = {
                  r"(?![0-9A-Za-z]|:[0-9A-Fa-f:]|\.[0-9])"),
     "card": r"(?<![0-9A-Za-z+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
     "phone": rf"(?<![0-9A-Za-z+])(?:{_ABROAD}|(?:{_AT_HOME})(?![0-9A-Za-z]))",
-    "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}'-]*+(?: \p{{Lu}}[\p{{L}}'-]*+)?",
+    "name": rf"(?<!\p{{L}}){_TITLES}{_PART}(?: {_PART})?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -77,11 +85,17 @@ def _kind(mention: Column) -> Column:
     return F.coalesce(*[F.when(mention.rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items()])
 
 
+def _untitled(mention: Column) -> Column:
+    return F.regexp_replace(mention, f"^{_TITLES}", "")
+
+
 def _canonical(kind: Column, mention: Column) -> Column:
     """What the mentions of one entity share: digits alone for numbers, lower
     case for the rest; a name keeps its title's gender before it."""
-    female = mention.rlike(f"^(?:{'|'.join(TITLES['f'])})\\b")
-    name = F.concat(F.when(female, "f ").otherwise("m "), F.lower(F.regexp_replace(mention, r"^\S+ ", "")))
+    gender = F.lit("n ")
+    for g in "mf":
+        gender = F.when(mention.rlike(rf"^(?:{'|'.join(TITLES[g])})\.? "), f"{g} ").otherwise(gender)
+    name = F.concat(gender, F.lower(_untitled(mention)))
     return (F.when(kind.isin("card", "phone"), F.regexp_replace(mention, "[^0-9]", ""))
             .when(kind == "name", name).otherwise(F.lower(mention)))
 
@@ -100,7 +114,8 @@ def _name(entity: Column, draw: Column, longer: Column) -> Column:
     for name, fits in reversed(script.items()):
         syllables = [_pick(SYLLABLES[name], draw, k) for k in range(8, 20)]
         family = F.initcap(F.concat(*syllables[:4], F.when(longer, F.concat(*syllables[4:])).otherwise("")))
-        given = F.when(entity.startswith("f "), _pick(GIVEN[name, "f"], draw, 0)).otherwise(_pick(GIVEN[name, "m"], draw, 0))
+        given = (F.when(entity.startswith("f "), _pick(GIVEN[name, "f"], draw, 0))
+                 .when(entity.startswith("m "), _pick(GIVEN[name, "m"], draw, 0)).otherwise(_pick(GIVEN[name, "n"], draw, 0)))
         whole = F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", given, family)).otherwise(family)
         found = F.when(fits, whole).otherwise(found)
     return found
@@ -184,15 +199,26 @@ def _render(mention: Column, entity: Column, kind: Column, surrogate: Column) ->
             digit, F.substring(surrogate, state["at"], F.lit(1))).otherwise(letter)).alias("text"))
 
     number = F.aggregate(F.split(mention, ""), F.struct(F.lit(1).alias("at"), F.lit("").alias("text")), put, lambda s: s["text"])
-    title = F.regexp_extract(mention, r"^\S+ ", 0)
+    title = F.regexp_extract(mention, f"^{_TITLES}", 0)
     upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
     plain = (F.when(kind.isin("card", "phone"), number).when(kind == "name", F.concat(title, surrogate)).otherwise(surrogate))
     return F.when(upper, F.upper(plain)).otherwise(plain)
 
 
+def _join_titles(surrogates: DataFrame) -> DataFrame:
+    """Give names whose title tells no gender the surrogate of the same name
+    with one that does, if there is any: Dr. Roe can be Mrs. Roe."""
+    name = F.substring("entity", F.lit(3), F.length("entity"))
+    told = (surrogates.where((F.col("kind") == "name") & ~F.col("entity").startswith("n "))
+            .groupBy(F.concat(F.lit("n "), name).alias("untold")).agg(F.min_by("surrogate", "entity").alias("told")))
+    return (surrogates.join(told, (F.col("kind") == "name") & (F.col("entity") == F.col("untold")), "left")
+            .select("kind", "entity", F.coalesce("told", "surrogate").alias("surrogate")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in ``text_col`` and add ``n_replaced``, the
-    number of mentions replaced (0 for null and empty texts).
+    number of mentions replaced (0 for null and empty texts). A full name that
+    has a title somewhere in a text is replaced there without one, too.
 
     All rows and other columns are kept; ``key`` decides the surrogates, so
     keep it secret and reuse it to get the same ones. Texts are matched to
@@ -206,18 +232,29 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                 .withColumn("kind", _kind(F.col("mention")))
                 .withColumn("entity", _canonical(F.col("kind"), F.col("mention"))))
     mentions = write_scratch_table(mentions, "mentions")
-    surrogates = draw_surrogates(mentions.select("kind", "entity").distinct(), key)
-    rendered = mentions.join(surrogates, ["kind", "entity"]).select("content", "mention", _render(
-        F.col("mention"), F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate"))
-    by_text = write_scratch_table(rendered.groupBy("content").agg(F.map_from_entries(
-        F.collect_list(F.struct("mention", "surrogate"))).alias("surrogates"))
-        .select(F.struct("content", "surrogates").alias("surrogates_of")), "surrogates")
+    surrogates = _join_titles(draw_surrogates(mentions.select("kind", "entity").distinct(), key))
+    mention, untitled = F.col("mention"), _untitled(F.col("mention"))
+    rendered = mentions.join(surrogates, ["kind", "entity"]).select(
+        "content", "mention", _render(mention, F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate"),
+        F.when((F.col("kind") == "name") & untitled.contains(" "),
+               F.struct(untitled.alias("name"), F.col("surrogate"))).alias("full"))
+    names = F.array_sort("names")  # one name can have titles of both genders: the first surrogate counts
+    first = F.filter(names, lambda x, i: (i == 0) | (x["name"] != F.get(names, i - 1)["name"]))
+    by_text = write_scratch_table(
+        rendered.groupBy("content").agg(
+            F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("surrogates"),
+            F.collect_set("full").alias("names"))
+        .select(F.struct("content", "surrogates", F.map_from_entries(first).alias("names")).alias("surrogates_of")),
+        "surrogates")
     # Most corpora name too many people for a broadcast, so the join is planned alike for all.
     joined = docs.join(by_text.hint("merge"), content == by_text["surrogates_of.content"], "left")
     known = by_text["surrogates_of.surrogates"]
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    put = F.zip_with(F.split(text, ANY, -1), found, lambda gap, mention: F.concat(
-        gap, F.coalesce(F.element_at(known, mention), F.lit(""))))
+    names = by_text["surrogates_of.names"]
+    sought = F.concat(F.lit(ANY), F.when(F.size(names) > 0, F.concat(
+        F.lit(r"|(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(F.map_keys(names), "|"), F.lit(r")(?!-?\p{L})"))).otherwise(""))
+    found = F.regexp_extract_all(text, sought, F.lit(0))
+    put = F.zip_with(F.split(text, sought, -1), found, lambda gap, mention: F.concat(
+        gap, F.coalesce(F.element_at(known, mention), F.element_at(names, mention), F.lit(""))))
     replaced = F.when(known.isNotNull(), F.array_join(put, "")).otherwise(docs[text_col]).alias(text_col)
     return joined.select(*[replaced if c == text_col else docs[c] for c in docs.columns if c != "n_replaced"],
                          F.when(known.isNotNull(), F.size(found)).otherwise(0).alias("n_replaced"))

@@ -347,3 +347,17 @@ def test_surrogates_for_every_form_of_number(spark):
         else:
             assert re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", old)
     assert [r["text"] for r in rows[-3:]] == plain
+
+
+def test_untitled_mentions_get_the_surrogate_of_the_name(spark):
+    from patronage.llm.surrogates import replace_personal_data
+    # Made-up people.
+    texts = ["Mrs. Jane Roe came. Jane Roe's dog and Jane Roesen too. Dr. Jane Roe said so.", "Jane Roe alone",
+             "Prof. Dr. Ann Poe and Ann Poe", "Frau Dr. Eva Moe, Eva Moe", "Mr. Kim Loe, Mrs. Kim Loe, Kim Loe"]
+    rows = sorted(replace_personal_data(frame(spark, texts), "key").select("doc_id", "text", "n_replaced").collect())
+    first = re.fullmatch(r"Mrs\. (\w+ \w+) came\. (.+)'s dog and Jane Roesen too\. Dr\. (.+) said so\.", rows[0]["text"])
+    assert first and first[1] == first[2] == first[3] != "Jane Roe"
+    assert rows[1]["text"] == texts[1]
+    assert re.fullmatch(r"Prof\. Dr\. (\w+ \w+) and \1", rows[2]["text"]) and "Poe" not in rows[2]["text"]
+    assert re.fullmatch(r"Frau Dr\. (\w+ \w+), \1", rows[3]["text"]) and "Moe" not in rows[3]["text"]
+    assert "Loe" not in rows[4]["text"] and [r["n_replaced"] for r in rows] == [3, 0, 2, 2, 3]
