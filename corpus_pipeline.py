@@ -23,13 +23,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, that with the smallest ID.
-
-    Rows that share an ID count as one document; those without one can't be
-    told apart and all stay."""
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    kept = groups.where("id = component").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))
+    """Keep one row of each near-duplicate group, that with the smallest ID.
+
+    Repeated and missing IDs make no difference: rows are told apart by a
+    number that is stored with them, and those without an ID come last."""
+    rows = write_scratch_table(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = near_duplicates(rows.select(place.alias("place"), "text"), "place", shingle=4, max_bits=4)
+    kept = groups.where("id <=> component").select("id.row_number")
+    return rows.join(kept, "row_number", "left_semi").select(docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -361,3 +361,14 @@ def test_untitled_mentions_get_the_surrogate_of_the_name(spark):
     assert re.fullmatch(r"Prof\. Dr\. (\w+ \w+) and \1", rows[2]["text"]) and "Poe" not in rows[2]["text"]
     assert re.fullmatch(r"Frau Dr\. (\w+ \w+), \1", rows[3]["text"]) and "Moe" not in rows[3]["text"]
     assert "Loe" not in rows[4]["text"] and [r["n_replaced"] for r in rows] == [3, 0, 2, 2, 3]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    from corpus_pipeline import drop_near_duplicates
+    rows = [(1, PROSE), (1, PROSE), (None, PROSE), (None, "alone without an ID"), (None, "alone without an ID"),
+            (3, "two texts of one ID"), (3, "which have nothing in common")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
+        (i or 0, t) for i, t in {rows[0], *rows[3:]})
