@@ -3,8 +3,9 @@
 The model file is a protobuf message. Its normaliser, white-space marker,
 pieces with their scores and byte fallback are rebuilt as a tokenizer of the
 other library, which encodes whole batches on as many threads as the task has
-cores. Each task compares a share of its texts with SentencePiece itself and fails on any
-difference.
+cores. Each worker compares every word it learns, or whole text where words are
+not learned, with SentencePiece itself, and also a share of the joined texts. It
+fails on any difference.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL = 2, 3
 # The type of pieces like <0x0A>, which stand for one byte.
 BYTE = 6
-# One text in so many is also encoded and decoded by SentencePiece.
+# One text in so many is also encoded and decoded by SentencePiece as a whole.
 COMPARE_EVERY = 64
 TEXTS_AT_ONCE = 512
 # Distinct words whose IDs each Python worker remembers.
@@ -118,7 +119,8 @@ class Codec:
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
     def _learn(self, groups: list[list[str]]) -> None:
-        """Remember the IDs of some words, each group encoded as one string."""
+        """Remember the IDs of some words, each group encoded as one string, and
+        fail unless SentencePiece encodes and decodes every word alike."""
         found = self.built.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
         for words, encoded in zip(groups, found):
             ids = np.array(encoded.ids, np.int32)
@@ -129,6 +131,13 @@ class Codec:
             ends = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), len(data)]
             for word, (start, end) in zip(words, pairwise(ends), strict=True):
                 self.known[word] = data[start:end]
+        learned = [w for g in groups for w in g if w]
+        if not learned:
+            return
+        expected = self.exact.encode(learned, num_threads=1)
+        for word, ids, text in zip(learned, expected, self.exact.decode(expected, num_threads=1), strict=True):
+            if np.array(ids, np.int32).tobytes() != self.known[word] or text != self.decode(ids):
+                raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {word[:80]!r}")
 
     def compare(self, text: str, ids: list[int]) -> None:
         """Fail unless SentencePiece encodes and decodes the text alike."""
