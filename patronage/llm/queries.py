@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.balanced_shards import balanced_shards
+from patronage.llm.compression_rules import fails_base_rules, quality_measures
+from patronage.llm.fill_in_middle import fill_in_middle, restored_text
+from patronage.llm.filter_audit import audit_text_filters
 from patronage.llm.line_quality import fit, quality_score, training_sample
 from patronage.llm.packing import pack_documents
 from patronage.llm.secret_scan import BASE_RULES, describe_spans, find_secrets
@@ -110,3 +113,31 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for the personal data in their texts."""
     return replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key="corpus")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, at every
+    step of every order they could run in."""
+    return audit_text_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-middle training: its form, lengths
+    and digest, with the digest of the text rebuilt from it."""
+    docs = _table(spark, data_dir, "documents")
+    arranged = docs.select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("a")).select("doc_id", "a.*")
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of words, symbols and repeats in every document, and whether the
+    quality rules keep it."""
+    docs = _table(spark, data_dir, "documents")
+    measures = F.col("measures")
+    return (docs.select("doc_id", quality_measures(F.col("text")).alias("measures"))
+            .select("doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+                    fails_base_rules(measures).alias("base_failed"),
+                    (~fails_base_rules(measures) & measures["in_band"]).alias("kept"),
+                    F.round(measures["ratio"], 3).alias("compression_ratio")))
