@@ -240,28 +240,23 @@ def infer_profile_types(lines: DataFrame, sep: str = ";") -> DataFrame:
     int, long, double and string that reads every value of the column, where
     empty fields and text such as 'NA' or 'nan' count as missing; a column
     with no values stays string. Inference is one
-    aggregation pass (the widest type code per column) over the data lines;
-    the typed rows are a projection of the same lines.
+    aggregation pass (the widest type code per column) over the data lines.
+
+    Each line is split once: the fields are stored, and the names, the types
+    and the typed rows all read them there.
     """
     text = strip_bom(strip_cr("line"))
-    cells = lines.select("file_name", "line_no", text.alias("text")) \
-        .withColumn("fields", split_fields("text", sep))
-
-    def most_common_header(candidates: DataFrame):
-        return (candidates.where(F.substring_index("text", sep, 1) == HEADER_FIRST_FIELD)
-                .groupBy(F.col("text").alias("header")).count()
-                .orderBy(F.col("count").desc(), F.length("header").desc()).first())
-
-    headers = most_common_header(cells)
-    if headers is None:
-        names = list(RAW_NAMES)
-    else:
-        names = [n if n != "" else f"_c{i}"
-                 for i, n in enumerate(headers["header"].split(sep))]
-    data = cells.where((F.col("text") != "")
-                       & (F.substring_index("text", sep, 1) != HEADER_FIRST_FIELD))
-    codes = data.agg(*[F.max(type_code(F.get("fields", i))) for i in range(len(names))]).first()
-    typed = [as_type(F.get("fields", i), codes[i]).alias(name) for i, name in enumerate(names)]
+    stored = write_scratch_table(
+        lines.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
+        .select("file_name", "line_no", split_fields("text", sep).alias("fields")), "line-fields")
+    is_header = F.get("fields", 0) == HEADER_FIRST_FIELD
+    header = (stored.where(is_header).groupBy("fields").count()
+              .orderBy(F.col("count").desc(), F.length(F.concat_ws(sep, "fields")).desc(), "fields").first())
+    names = list(RAW_NAMES) if header is None else [n or f"_c{i}" for i, n in enumerate(header["fields"])]
+    data = stored.where(~is_header)
+    cells = data.select(F.posexplode(F.slice("fields", 1, len(names))).alias("at", "value"))
+    codes = dict(cells.groupBy("at").agg(F.max(type_code(F.col("value")))).collect())
+    typed = [as_type(F.get("fields", i), codes.get(i)).alias(name) for i, name in enumerate(names)]
     return data.select("file_name", "line_no", *typed)
 
 

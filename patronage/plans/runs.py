@@ -20,7 +20,7 @@ from patronage.operators import profiling, stats
 from patronage.operators.outliers import remove_outliers
 from patronage.operators import segments as segment_ops
 from patronage.operators.response_model import response_scores
-from patronage.plans import cleaning, customer_timeline, lines, partials, questions
+from patronage.plans import cleaning, customer_timeline, export_summaries, lines, partials, questions
 from patronage.session import write_scratch_table
 from patronage.sources.exports import parse_export_lines, skip_first_lines, split_export_lines
 from patronage.sources.tables import read_table
@@ -353,8 +353,7 @@ def export_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer's record over all exports, with the dates it was valid."""
-    updates = read_table(spark, data_dir, "profile_updates")
-    return customer_timeline.customer_history(_lines(spark, data_dir).unionByName(updates))
+    return customer_timeline.customer_history(_all_lines(spark, data_dir))
 
 
 def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,6 +361,34 @@ def segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_timeline.segment_changes(_lines(spark, data_dir), read_table(spark, data_dir, "profile_updates"))
 
 
+def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lines(spark, data_dir).unionByName(read_table(spark, data_dir, "profile_updates"))
+
+
+def segment_at_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's segment on every date they were exported, by the means of that date."""
+    return customer_timeline.segment_at_export(_all_lines(spark, data_dir))
+
+
+def segment_moves_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers stay in their segment, leave it or join it, month by month."""
+    return customer_timeline.segment_moves_by_month(_all_lines(spark, data_dir))
+
+
+def clean_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who enter or leave the clean table once the later exports are taken in."""
+    before = write_scratch_table(customer_timeline.current_records(_lines(spark, data_dir)), "customer-state")
+    updates = read_table(spark, data_dir, "profile_updates")
+    after = write_scratch_table(customer_timeline.current_records(updates, before), "customer-state")
+    return customer_timeline.clean_table_changes(before, after)
+
+
+def rolling_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, customers and income quartiles over the last twelve months of exports, per month."""
+    stored = write_scratch_table(export_summaries.month_summaries(_all_lines(spark, data_dir)), "month-summaries")
+    return export_summaries.rolling_report(stored)
+
+
 # Stored partial means.
 
 def merge_partial_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,11 @@ def write_id_lists(df: DataFrame, path: str, sep: str = "\t") -> None:
 
 def read_clean_csv(spark, path: str, schema) -> DataFrame:
     """Read a clean table written by ``write_clean_csv`` back with its schema;
-    the header (and its byte-order mark) is skipped in every part file."""
-    return (spark.read.schema(schema).options(**_KEEP_SPACES)
+    the header (and its byte-order mark) is skipped in every part file.
+
+    Quoted values may hold line breaks, so a file is read as a whole: a large
+    table stays parallel by its many part files."""
+    return (spark.read.schema(schema).options(**_KEEP_SPACES).option("multiLine", "true")
             .option("sep", ";").option("header", "true")
             .option("nullValue", _NEVER_WRITTEN).csv(path))
 

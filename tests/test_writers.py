@@ -78,3 +78,16 @@ def test_text_records_round_trip(spark, sf001):
         return normalised([tuple("" if v is None and i in (3, 4) else v
                                  for i, v in enumerate(r)) for r in rows])
     assert blank_text(back.collect()) == blank_text(numbered.collect())
+
+
+def test_clean_csv_keeps_odd_text(spark):
+    # Made-up notes in the places of education levels.
+    notes = ["two\nlines", "\n", "cr\r\nlf", "cr\ralone", 'quoted "word"', '"', ";", "a;b\n\"c\";", "back\\slash", "\\", '\\"', "tail\\",
+             '\\"\n;', " PhD ", "", None, "\ufeffmark", "#note", "é漢", "'", "NA"]
+    out = os.path.join(tempfile.mkdtemp(prefix="patronage-out-"), "clean")
+    empty = dict.fromkeys(CLEAN_SCHEMA.names)
+    rows = [{**empty, "ID": i, "Education": t, "Marital_Status": t, "Dt_Customer": t} for i, t in enumerate(notes)]
+    clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    write_clean_csv(clean.repartition(2), out)
+    back = read_clean_csv(spark, out, CLEAN_SCHEMA).orderBy("ID").collect()
+    assert [r.asDict() for r in back] == rows
