@@ -16,7 +16,7 @@ from patronage.functions.columns import total_spend
 from patronage.operators.segments import SegmentMeans
 
 from patronage.operators import code_lines as code
-from patronage.operators import profiling, stats
+from patronage.operators import clusters, copied_lines, profiling, stats
 from patronage.operators.outliers import remove_outliers
 from patronage.operators import segments as segment_ops
 from patronage.operators.response_model import response_scores
@@ -182,6 +182,11 @@ def campaign_take_up_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return questions.campaign_take_up_by_segment(_raw(spark, data_dir))
 
 
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean customers in four clusters by age, income and spend, to check the segments against."""
+    return clusters.customer_clusters(_clean(spark, data_dir))
+
+
 def campaign_response_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each customer is to accept the last campaign, by models that never saw that customer."""
     return response_scores(cleaning.drop_incomplete_rows(_raw(spark, data_dir)))
@@ -411,3 +416,8 @@ def code_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_lines_by_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code lines per file extension (java and pig by default)."""
     return code.code_lines_by_extension(read_table(spark, data_dir, "source_files"))
+
+
+def copied_code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each source file's code also stands in other files."""
+    return copied_lines.copied_code_lines(read_table(spark, data_dir, "source_files"))
