@@ -185,15 +185,19 @@ def segments_from_lines(lines: DataFrame, rules: SegmentRules = SegmentRules(),
     return id_lists(_classified_lines(values, means, rules), REPORTED)
 
 
+def stored_means(partials: DataFrame) -> SegmentMeans:
+    """The means that earlier loads stored as ``partials`` (metrics 'Income'
+    and 'total_spent')."""
+    wanted = partials.where(F.col("metric").isin("Income", "total_spent"))
+    means = {r["metric"]: r["mean"] for r in merge_partials(wanted, ["metric"]).collect()}
+    return SegmentMeans(means.get("Income"), means.get("total_spent"))
+
+
 def segments_with_stored_means(lines: DataFrame, partials: DataFrame) -> DataFrame:
     """The segment of each incoming line, by the means that earlier loads
-    stored as ``partials`` (metrics 'Income' and 'total_spent'), so that a new
-    load is classified without reading the old ones. A missing mean fails
-    every comparison with it; Paper's spend bound is strict."""
-    wanted = partials.where(F.col("metric").isin("Income", "total_spent"))
-    stored = {r["metric"]: r["mean"] for r in merge_partials(wanted, ["metric"]).collect()}
-    means = SegmentMeans(stored.get("Income"), stored.get("total_spent"))
-    return (_classified_lines(_segment_values(lines), means, SegmentRules(strict_paper=True))
+    stored, so that a new load is classified without reading the old ones. A
+    missing mean fails every comparison with it; Paper's spend bound is strict."""
+    return (_classified_lines(_segment_values(lines), stored_means(partials), SegmentRules(strict_paper=True))
             .where(F.col("category").isNotNull()))
 
 

@@ -7,39 +7,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage.operators.segments import REPORTED, SegmentRules, id_lists
+from patronage.streaming.stores import BatchStore, Folders
 
 SPEND_SCHEMA = T.StructType([T.StructField("cnt", T.LongType()),
                              T.StructField("total", T.DoubleType())])
-CANDIDATE_SCHEMA = T.StructType([T.StructField("category", T.StringType()),
-                                 T.StructField("ID", T.LongType()),
-                                 T.StructField("best", T.LongType())])
 COUNT_SCHEMA = T.StructType([T.StructField("education_status", T.StringType()),
                              T.StructField("cnt", T.LongType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def latest_result(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """The newest complete result below ``output``, where each batch stores
     its own. No folder at all means that no batch has run yet: an empty
     result. A folder without a complete result is an error."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(output)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not files.exists(folder):
+    folders = Folders(output)
+    if not folders.exists(spark):
         return spark.createDataFrame([], schema)
-    found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("result-")]
-    whole = [str(p) for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    whole = folders.complete(spark)
     if not whole:
         raise FileNotFoundError(f"no complete result in {output}")
-    return spark.read.schema(schema).parquet(max(whole))
+    return spark.read.schema(schema).parquet(f"{output}/{whole[-1]}")
+
+
+def segment_partials(output: str) -> BatchStore:
+    """What the segment stream keeps of each batch: per segment and ID the
+    largest total spend, and the (count, sum) of the totals."""
+    merge = lambda rows: rows.groupBy("category", "ID").agg(
+        F.max("best").alias("best"), F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
+    return BatchStore(output, "category string, ID long, best long, cnt long, total double", merge)
+
+
+def alert_store(output: str) -> BatchStore:
+    """The alerts of each customer as of the last batch with a line of theirs."""
+    merge = lambda rows: rows.groupBy("ID").agg(F.max("batch").alias("batch"), F.max_by("alerts", "batch").alias("alerts"))
+    change = "struct<export_date:date,segment_before:string,segment_after:string>"
+    return BatchStore(output, f"ID long, batch long, alerts array<{change}>", merge)
+
+
+def alerts_result(spark: SparkSession, output: str) -> DataFrame:
+    """``(ID, export_date, segment_before, segment_after)`` of all alerts."""
+    return alert_store(output).read(spark).select("ID", F.inline("alerts"))
 
 
 def education_counts_result(spark: SparkSession, output: str) -> DataFrame:
@@ -55,13 +61,11 @@ def wine_mean_result(spark: SparkSession, output: str) -> DataFrame:
 
 def segments_result(spark: SparkSession, output: str,
                     rules: SegmentRules = SegmentRules()) -> DataFrame:
-    spend = _read(spark, f"{output}/spend", SPEND_SCHEMA)
-    merged = spend.agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")).first()
-    mean = None if not merged["cnt"] else merged["total"] / merged["cnt"]
-    candidates = _read(spark, f"{output}/candidates", CANDIDATE_SCHEMA)
-    if mean is None:
+    partials = segment_partials(output).read(spark)
+    merged = partials.agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total")).first()
+    candidates = partials.where(F.col("category").isNotNull())
+    if not merged["cnt"]:
         return id_lists(candidates.select("category", "ID").limit(0), REPORTED)
-    bound = rules.high_factor * mean
-    members = (candidates.groupBy("category", "ID").agg(F.max("best").alias("best"))
-               .where(F.col("best").cast("double") > F.lit(bound)))
+    bound = rules.high_factor * merged["total"] / merged["cnt"]
+    members = candidates.where(F.col("best").cast("double") > F.lit(bound))
     return id_lists(members.select("category", "ID"), REPORTED)

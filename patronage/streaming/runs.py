@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronage.plans.lines import stored_means
 from patronage.session import scratch_path
+from patronage.sources.tables import read_table, table_path
 from patronage.streaming import results, streams
-from patronage.sources.tables import table_path
 
 
 def table_stream_path(data_dir: str, name: str) -> str:
@@ -53,3 +54,13 @@ def segments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.running_segment_partials(rows, f"{work}/partials",
                                      f"{work}/checkpoint").awaitTermination()
     return results.segments_result(spark, f"{work}/partials")
+
+
+def segment_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose segment changes as later export lines arrive, by the stored means."""
+    work = scratch_path(spark, "segment-alerts")
+    updates = streams.line_stream(spark, table_stream_path(data_dir, "profile_updates"))
+    means = stored_means(read_table(spark, data_dir, "mean_partials"))
+    streams.segment_alerts(_lines(spark, data_dir), updates, means, f"{work}/alerts",
+                           f"{work}/checkpoint").awaitTermination()
+    return results.alerts_result(spark, f"{work}/alerts")

@@ -3,16 +3,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions.columns import nan_to_null, total_spend, year_token
 from patronage.functions.parse import INTEGER_PATTERN, field
-from patronage.operators.segments import GOLD, SILVER, SegmentRules
-from patronage.plans.lines import EDUCATION_FIELD, WINE_FIELD
+from patronage.operators.segments import GOLD, SILVER, SegmentMeans, SegmentRules, segment_of
+from patronage.plans.lines import EDUCATION_FIELD, WINE_FIELD, export_date
 from patronage.schema import LINES_SCHEMA, RAW_SCHEMA
 from patronage.sources.exports import export_fields, parse_export_lines
+from patronage.streaming.results import alert_store, segment_partials
+from patronage.streaming.stores import Folders
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
@@ -48,11 +50,15 @@ def ingest_exports(lines: DataFrame, output: str, checkpoint: str,
     return _trigger(writer, available_now).start()
 
 
-def _store_result(output: str):
+def _store_result(output: str, keep: int = 3):
     """Write every batch's whole result to a folder of its own, so that readers
-    always find a complete one (see ``results.latest_result``)."""
+    always find a complete one (see ``results.latest_result``). Of the results
+    written since the start, the last ``keep`` stay."""
+    folders = Folders(output)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/result-{batch_id:012d}")
+        folders.write(batch, f"result-{batch_id:012d}")
+        folders.delete_own(batch.sparkSession, folders.complete(batch.sparkSession)[:-keep])
     return write
 
 
@@ -89,7 +95,7 @@ def running_segment_partials(rows: DataFrame, output: str, checkpoint: str,
     """Per micro-batch: the (count, sum) of total spend, and per ID and
     cohort side the largest total among rows above the income floor. Both
     merge across batches; membership is decided on read, against the final
-    mean."""
+    mean (see ``results.segments_result``)."""
     income = nan_to_null("Income")
     total = total_spend()
     year = year_token()
@@ -99,17 +105,59 @@ def running_segment_partials(rows: DataFrame, output: str, checkpoint: str,
         F.when(year.isNotNull() & (income > F.lit(float(rules.income_floor)))
                & total.isNotNull(), side).alias("category"))
 
+    partials = segment_partials(output)
+    key = F.when(F.col("category").isNotNull(), F.col("ID"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        spend = batch.agg(F.count("total").alias("cnt"),
-                          F.coalesce(F.sum(F.col("total").cast("double")),
-                                     F.lit(0.0)).alias("total"))
-        spend.write.mode("overwrite").parquet(f"{output}/spend/batch={batch_id}")
-        best = (batch.where(F.col("category").isNotNull())
-                .groupBy("category", "ID").agg(F.max("total").alias("best")))
-        best.write.mode("overwrite").parquet(f"{output}/candidates/batch={batch_id}")
-        batch.unpersist()
+        # Rows outside both sides count for the mean only, under a null ID.
+        partials.add(batch.groupBy("category", key.alias("ID")).agg(
+            F.max("total").alias("best"), F.count("total").alias("cnt"),
+            F.coalesce(F.sum(F.col("total").cast("double")), F.lit(0.0)).alias("total")), batch_id)
 
     writer = (prepared.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(write))
     return _trigger(writer, available_now).start()
+
+
+def segment_alerts(base: DataFrame, updates: DataFrame, means: SegmentMeans, output: str, checkpoint: str,
+                   rules: SegmentRules = SegmentRules(), available_now: bool = True) -> StreamingQuery:
+    """Keep a table of customers whose segment changed with an export in
+    ``updates``, compared with their state before it in either line stream.
+
+    ``base`` holds the exports that are there from the start. The state store
+    keeps what each customer's lines said, so a batch costs as much as it has
+    customers, and a late line corrects earlier alerts. Every batch stores all
+    alerts of its customers in place of their earlier ones; read them with
+    ``results.alerts_result``. Clusters with many customers should keep the
+    state on disk (``spark.sql.streaming.stateStore.providerClass`` set to
+    RocksDB)."""
+    exports = (parse_export_lines(base).withColumn("fresh", F.lit(False))
+               .unionByName(parse_export_lines(updates).withColumn("fresh", F.lit(True))))
+    line = F.struct(export_date().alias("date"), "file_name", "line_no", segment_of(means, rules).alias("segment"), "fresh")
+    states = exports.where(F.col("ID").isNotNull()).groupBy("ID").agg(F.collect_set(line).alias("states"))
+    alerts = alert_store(output)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        alerts.add(batch.select("ID", F.lit(batch_id).cast("long").alias("batch"), _changes("states").alias("alerts")), batch_id)
+
+    writer = (states.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    return _trigger(writer, available_now).start()
+
+
+def _changes(states: str) -> Column:
+    """The changes of segment among one customer's lines that fall on a date
+    of the updates: the last line of each date counts, undated lines first."""
+    def per_date(dates: Column, line: Column) -> Column:
+        last = F.get(dates, F.size(dates) - 1)
+        same = (F.size(dates) > 0) & last["date"].eqNullSafe(line["date"])
+        before = F.when(same, last["before"]).otherwise(last["after"])
+        now = F.struct(line["date"].alias("date"), before.alias("before"), line["segment"].alias("after"),
+                       (line["fresh"] | (same & last["fresh"])).alias("fresh"))
+        return F.concat(F.when(same, F.slice(dates, 1, F.size(dates) - 1)).otherwise(dates), F.array(now))
+
+    none = F.array().cast("array<struct<date:date,before:string,after:string,fresh:boolean>>")
+    dates = F.aggregate(F.sort_array(states), none, per_date)
+    changed = F.filter(dates, lambda d: d["fresh"] & ~d["before"].eqNullSafe(d["after"]))
+    return F.transform(changed, lambda d: F.struct(
+        d["date"].alias("export_date"), d["before"].alias("segment_before"), d["after"].alias("segment_after")))

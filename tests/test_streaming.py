@@ -148,3 +148,64 @@ def test_missing_results_are_not_empty_results(spark, tmp_path):
     (tmp_path / "broken" / "result-000000000000").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
         results.education_counts_result(spark, f"{tmp_path}/broken")
+
+
+def test_segment_alerts_resume(spark, sf001):
+    from patronage.plans.lines import export_date, stored_means
+    from patronage.operators.segments import segment_of
+    base, updates = (read_table(spark, sf001, t) for t in ("profile_lines", "profile_updates"))
+    means = stored_means(read_table(spark, sf001, "mean_partials"))
+    paths = _split_into_files(updates, tempfile.mkdtemp(prefix="patronage-updates-"), PARTS)
+    first = tempfile.mkdtemp(prefix="patronage-base-")
+    base.coalesce(1).write.mode("overwrite").parquet(first)
+
+    def start(source, work, _):
+        return streams.segment_alerts(streams.line_stream(spark, first), streams.line_stream(spark, source, 1), means, f"{work}/alerts", f"{work}/ckpt")
+
+    work = _run_in_two_sittings(spark, paths, start)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in results.alerts_result(spark, f"{work}/alerts").collect()}
+
+    state, fresh = {}, set()
+    for late, lines in enumerate((base, updates)):
+        for r in parse_export_lines(lines).where("ID is not null").select(
+                "ID", export_date().cast("string").alias("date"), "file_name", "line_no", segment_of(means).alias("segment")).collect():
+            key = r["ID"], r["date"] or ""
+            state[key] = max(state.get(key, ()), (r["file_name"], r["line_no"], r["segment"]))
+            fresh |= {key} if late else set()
+    want, previous = {}, {}
+    for (customer, date), (*_, segment) in sorted(state.items()):
+        if (customer, date) in fresh and segment != previous.get(customer):
+            want[customer, date] = (previous.get(customer), segment)
+        previous[customer] = segment
+    assert want and {(i, str(d or "")): v for (i, d), v in got.items()} == want
+
+
+def test_batches_merge_into_few_folders(spark, tmp_path):
+    from patronage.streaming.stores import BatchStore
+    store = lambda: BatchStore(f"{tmp_path}/s", "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fan_in=3)
+    running = store()
+    assert running.read(spark).count() == 0
+    for batch in range(20):
+        if batch in (7, 13):  # a restart, which runs its last batch again
+            running = store()
+            running.add(spark.createDataFrame([(0, 1)], "k long, n long"), batch - 1)
+        running.add(spark.createDataFrame([(0, 1), (batch, 0)], "k long, n long"), batch)
+        assert {r["k"]: r["n"] for r in store().read(spark).collect()} == {0: batch + 1, **dict.fromkeys(range(1, batch + 1), 0)}
+    os.mkdir(f"{tmp_path}/s/batches-0-000000000099-000000000099")  # a write that never finished
+    assert store().read(spark).count() == 20
+    assert len(store()._ranges(spark)) <= 2 * 3  # 20 batches in threes: two of each of three levels at most
+
+    running = BatchStore(f"{tmp_path}/unbroken", "k long, n long", store().merge, fan_in=3)
+    for batch in range(20):
+        running.add(spark.createDataFrame([(0, 1)], "k long, n long"), batch)
+    assert running.read(spark).first()["n"] == 20
+    assert len(os.listdir(f"{tmp_path}/unbroken")) <= 2 * 3 + 2 * 3  # and those replaced last, on two levels at once
+
+
+def test_old_results_are_removed(spark, tmp_path):
+    write = streams._store_result(f"{tmp_path}/r")
+    write(spark.range(0), 1)
+    write = streams._store_result(f"{tmp_path}/r")  # another run, which leaves the first one's result alone
+    for batch in range(2, 9):
+        write(spark.range(batch), batch)
+    assert sorted(os.listdir(f"{tmp_path}/r")) == [f"result-{n:012d}" for n in (1, 6, 7, 8)]
