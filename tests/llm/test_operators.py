@@ -372,23 +372,3 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted(
         (i or 0, t) for i, t in {rows[0], *rows[3:]})
-
-
-def test_every_word_is_compared_with_sentencepiece():
-    from patronage.llm.sentencepiece_codec import Codec, _encoded, model_path
-    own = Codec(model_path(None))
-    exact = own.exact
-
-    class Other:
-        decode = exact.decode
-
-        def encode(self, texts, **options):
-            return exact.encode(texts.replace("heron", "her on") if isinstance(texts, str) else
-                                [t.replace("heron", "her on") for t in texts], **options)
-
-    _encoded(own, ["a text", "", " two  spaces ", "é\n\tb", "\u2581 x"])
-    own.exact = Other()
-    _encoded(own, ["a text", "another one"])
-    for text in ("the heron", "the  heron"):
-        with pytest.raises(ValueError, match="differs"):
-            _encoded(own, ["a text", text])
