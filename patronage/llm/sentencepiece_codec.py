@@ -101,7 +101,7 @@ class Codec:
         self.joins = self.by_word and not rules.precompiled_charsmap
         self.opens = np.array([p.piece.startswith(MARK) for p in model.pieces])
         self.known: dict[str, bytes] = {}
-        self.prefixed = rules.add_dummy_prefix
+        self.prefixed = rules.add_dummy_prefix or rules.remove_extra_whitespaces
         self.bytes_of = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE
                          else None if p.type in (UNKNOWN, CONTROL)
                          else p.piece.replace(MARK, " ").encode() for p in model.pieces]
