@@ -1,11 +1,12 @@
 """Replacing personal data by surrogates of the same kind and form.
 
-Every e-mail address, phone number, card number, network address and titled
-name found in the texts gets one surrogate for the whole corpus, drawn from a
-keyed hash: mentions of one person or number stay together, different ones
-stay apart. Surrogates keep what a reader or parser relies on: punctuation,
-number of digits, a card's check digit, letter case, script and gender.
-Everything runs as Spark expressions.
+Every e-mail address, phone, card, account and social security number, network
+address and name found in the texts gets one surrogate for the whole corpus,
+drawn from a keyed hash: mentions of one person or number stay together,
+different ones stay apart. Names are found by a title or a common given name.
+Surrogates keep what a reader or parser relies on: punctuation, number of
+digits, check digits, country codes, letter case, script and gender. Everything
+runs as Spark expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,18 @@ TITLES = {
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Doña", "Госпожа", "Κυρία"),
     "n": ("Dr", "Doctor", "Prof", "Professor", "Mx", "Доктор", "Профессор", "Δρ"),
 }
+# Titles that in capitals could be ordinary words of a text in capitals.
+WORDS_IN_CAPITALS = {"Don", "Miss", "Sr", "Sra", "Mx", "Δρ"}
+# Offices that follow a title in place of a name.
+OFFICES = ("President", "Speaker", "Chairman", "Chairwoman", "Chair", "Minister", "Chancellor", "Ambassador", "Secretary", "Mayor",
+           "Governor", "Justice", "Judge", "Präsident", "Präsidentin", "Ministerin", "Kanzler", "Kanzlerin", "Président", "Presidente")
+# Common given names that tell a name without a title.
+COMMON = {
+    "m": ("James", "John", "Robert", "Michael", "William", "David", "Richard", "Joseph", "Thomas", "Charles", "Daniel", "Matthew", "Peter",
+          "Hans", "Jürgen", "Klaus", "Wolfgang", "Stefan", "Pierre", "Jean", "Philippe", "Michel", "José", "Juan", "Carlos", "Luis", "Miguel"),
+    "f": ("Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Barbara", "Susan", "Jessica", "Sarah", "Karen", "Lisa", "Nancy", "Emily",
+          "Ursula", "Monika", "Sabine", "Petra", "Renate", "Marie", "Nathalie", "Isabelle", "Sylvie", "Carmen", "Ana", "Isabel", "Pilar", "Dolores"),
+}
 # Given names by script and gender, and the syllables that family names are made of.
 GIVEN = {
     ("Latin", "m"): ("Adam", "Bruno", "Carl", "Daniel", "Emil", "Felix", "Hugo", "Leon"),
@@ -62,20 +75,31 @@ _AT_HOME = "|".join((
     r"(?:8[ -]?)?(?:\([0-9]{3}\)|[0-9]{3})[ -]?[0-9]{3}-[0-9]{2}-[0-9]{2}",
     r"2[1-8][0-9] ?[0-9]{7}|69[0-9]{8}",
 ))
-_TITLE = "|".join(t for both in TITLES.values() for t in both)
+
+
+def _forms(titles: tuple[str, ...]) -> str:
+    """The titles as written, and in capitals where no other word looks like that."""
+    return "|".join([*titles, *[t.upper() for t in titles if t not in WORDS_IN_CAPITALS]])
+
+
+_TITLE = "|".join(map(_forms, TITLES.values()))
 # One title, or several as in Frau Prof. Dr.
-_TITLES = rf"(?:{_TITLE})\.?(?: (?:{'|'.join(TITLES['n'])})\.?){{0,3}} "
+_TITLES = rf"(?:{_TITLE})\.?(?: (?:{_forms(TITLES['n'])})\.?){{0,3}} "
 # A part of a name, without the 's of a possessive.
-_PART = r"\p{Lu}\p{L}*+(?:['-](?!s(?!\p{L}))\p{L}++)*+"
+_PART = rf"(?!(?:{_TITLE})(?!\p{{L}}))" + r"\p{Lu}\p{L}*+(?:['-](?!s(?!\p{L}))\p{L}++)*+"
 # Possessive quantifiers and the look-behinds keep the search linear in long texts.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "network": rf"(?<![0-9.])(?:{_BYTE}\.){{3}}{_BYTE}(?![0-9]|\.[0-9])",
     "network6": (rf"(?<![0-9A-Za-z:.])(?=[A-Fa-f:]*+[0-9])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:{_HEX}(?::{_HEX}){{0,6}})?)"
                  r"(?![0-9A-Za-z]|:[0-9A-Fa-f:]|\.[0-9])"),
+    "account": (r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+                r"(?![0-9A-Za-z])"),
+    "social": r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])",
     "card": r"(?<![0-9A-Za-z+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
     "phone": rf"(?<![0-9A-Za-z+])(?:{_ABROAD}|(?:{_AT_HOME})(?![0-9A-Za-z]))",
-    "name": rf"(?<!\p{{L}}){_TITLES}{_PART}(?: {_PART})?",
+    "name": (rf"(?<!\p{{L}})(?:{_TITLES}(?!(?i:{'|'.join(OFFICES)})(?!\p{{L}})){_PART}(?: {_PART})?"
+             rf"|(?:{'|'.join(n for names in COMMON.values() for n in names)}) {_PART})"),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -89,15 +113,49 @@ def _untitled(mention: Column) -> Column:
     return F.regexp_replace(mention, f"^{_TITLES}", "")
 
 
+# Country codes: one digit, one of the two-digit ones, or three digits.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+
+
+def _digits(mention: Column) -> Column:
+    return F.regexp_replace(mention, "[^0-9]", "")
+
+
+def _national(mention: Column) -> Column:
+    """The digits of a phone number without country code and trunk digit, so
+    that +44 7911 123456 and 07911 123456 are one number."""
+    digits = _digits(mention)
+    return (F.when(mention.startswith("+"), F.regexp_replace(digits, f"^{_COUNTRY}0?", ""))
+            .when(digits.rlike("^[18][0-9]{10}$"), F.substring(digits, 2, 10)).otherwise(F.regexp_replace(digits, "^0", "")))
+
+
 def _canonical(kind: Column, mention: Column) -> Column:
-    """What the mentions of one entity share: digits alone for numbers, lower
-    case for the rest; a name keeps its title's gender before it."""
+    """What the mentions of one entity share: digits alone for numbers, the
+    family name for names, lower case for all letters."""
+    return (F.when(kind == "phone", _national(mention)).when(kind.isin("card", "social"), _digits(mention))
+            .when(kind == "account", F.lower(F.replace(mention, F.lit(" "), F.lit(""))))
+            .when(kind == "name", F.lower(F.substring_index(mention, " ", -1))).otherwise(F.lower(mention)))
+
+
+def _given(mention: Column) -> Column:
+    """The gender and given name of a name's mention, like 'f jane'; null if it
+    has the family name alone."""
+    untitled = _untitled(mention)
     gender = F.lit("n ")
     for g in "mf":
-        gender = F.when(mention.rlike(rf"^(?:{'|'.join(TITLES[g])})\.? "), f"{g} ").otherwise(gender)
-    name = F.concat(gender, F.lower(_untitled(mention)))
-    return (F.when(kind.isin("card", "phone"), F.regexp_replace(mention, "[^0-9]", ""))
-            .when(kind == "name", name).otherwise(F.lower(mention)))
+        gender = F.when(mention.rlike(rf"^(?:(?:{_forms(TITLES[g])})\.?|{'|'.join(COMMON[g])}) "), f"{g} ").otherwise(gender)
+    return F.when(untitled.contains(" "), F.concat(gender, F.lower(F.substring_index(untitled, " ", 1))))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97 as its check digits are defined: the first
+    four characters last, letters as numbers from 10. Right numbers give 1."""
+    turned = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+
+    def step(rest: Column, letter: Column) -> Column:
+        return F.when(letter.rlike("[0-9]"), rest * 10 + letter.try_cast("int")).otherwise(rest * 100 + F.ascii(letter) - 87) % 97
+
+    return F.aggregate(F.split(turned, ""), F.lit(0), step)
 
 
 def _pick(options: tuple[str, ...], draw: Column, place: int) -> Column:
@@ -106,18 +164,19 @@ def _pick(options: tuple[str, ...], draw: Column, place: int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _name(entity: Column, draw: Column, longer: Column) -> Column:
-    """A name of the entity's gender, script and number of words; its family
-    name has twelve syllables instead of four if it is to be ``longer``."""
+def _person(kind: Column, entity: Column, draw: Column, longer: Column, family: Column) -> Column:
+    """A family name, or for other kinds a given name of the entity's gender,
+    in the script of the family name. It gets more syllables if it is to be
+    ``longer``."""
     found = F.lit(None).cast("string")
-    script = {s: entity.rlike(rf"\p{{Is{s}}}") for s in ("Cyrillic", "Greek")} | {"Latin": F.lit(True)}
+    script = {s: family.rlike(rf"\p{{Is{s}}}") for s in ("Cyrillic", "Greek")} | {"Latin": F.lit(True)}
     for name, fits in reversed(script.items()):
         syllables = [_pick(SYLLABLES[name], draw, k) for k in range(8, 20)]
-        family = F.initcap(F.concat(*syllables[:4], F.when(longer, F.concat(*syllables[4:])).otherwise("")))
-        given = (F.when(entity.startswith("f "), _pick(GIVEN[name, "f"], draw, 0))
+        last = F.initcap(F.concat(*syllables[:4], F.when(longer, F.concat(*syllables[4:])).otherwise("")))
+        first = (F.when(entity.startswith("f "), _pick(GIVEN[name, "f"], draw, 0))
                  .when(entity.startswith("m "), _pick(GIVEN[name, "m"], draw, 0)).otherwise(_pick(GIVEN[name, "n"], draw, 0)))
-        whole = F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", given, family)).otherwise(family)
-        found = F.when(fits, whole).otherwise(found)
+        first = F.when(longer, F.concat(first, F.lit("-"), F.initcap(F.concat(*syllables[:4])))).otherwise(first)
+        found = F.when(fits, F.when(kind == "name", last).otherwise(first)).otherwise(found)
     return found
 
 
@@ -133,7 +192,8 @@ def _characters(kind: Column, entity: Column, draw: Column) -> Column:
         leads = (kind == "network") & F.substring(entity, at + 2, F.lit(2)).rlike("^[0-9]")
         hundreds = leads & F.substring(entity, at + 2, F.lit(2)).rlike("^[0-9]{2}$")
         inner = (at > 0) & F.substring(entity, at, F.lit(1)).rlike("^[0-9]$")
-        digit = (F.when(hundreds & ~inner, "1").when(leads & ~inner, (number % 9 + 1).cast("string"))
+        social = F.when(at == 0, number % 5 + 1).otherwise(number % 8 + 1).cast("string")  # no part may be all zeros
+        digit = (F.when(kind == "social", social).when(hundreds & ~inner, "1").when(leads & ~inner, (number % 9 + 1).cast("string"))
                  .otherwise((number % 10).cast("string")))
         return (F.when(at >= free, letter).when(letter.rlike("[0-9]"), digit)
                 .when(letter.rlike("[a-z]"), F.char(number % F.when(kind == "network6", 6).otherwise(26) + 97)).otherwise(letter))
@@ -151,6 +211,13 @@ def _checked(number: Column, entity: Column, draw: Column) -> Column:
     return F.element_at(ends, F.conv(F.substring(draw, 1, 4), 16, 10).cast("int") % F.size(ends) + 1)
 
 
+def _account(made: Column, entity: Column) -> Column:
+    """The account number with the entity's country and right check digits."""
+    country, rest = F.substring(entity, 1, 2), F.substring(made, F.lit(5), F.length(made))
+    check = 98 - _remainder(F.concat(country, F.lit("00"), rest))
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), rest)
+
+
 def _longer(kind: Column, made: Column, draw: Column) -> Column:
     """A surrogate from a wider range: an e-mail address with a longer first
     part, any network address; phone numbers have digits enough as they are."""
@@ -161,6 +228,10 @@ def _longer(kind: Column, made: Column, draw: Column) -> Column:
             .otherwise(made))
 
 
+# Given names are told apart within each family: their kind is this and its name.
+GIVEN_IN = "given name in "
+
+
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Add a ``surrogate`` to every distinct ``(kind, entity)``.
 
@@ -173,52 +244,81 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
         draw = F.sha2(F.concat_ws("|", F.lit(key), "kind", "entity", "attempt"), 256)
         entity, drawing, made = F.col("entity"), F.col("draw"), F.col("made")
         longer = F.col("attempt") >= FORM_DRAWS
+        named = (F.col("kind") == "name") | F.col("kind").startswith(GIVEN_IN)
+        family = F.when(F.col("kind") == "name", entity).otherwise(F.col("kind"))
         drawn = (state.withColumn("draw", draw)
                  .withColumn("made", _characters(F.col("kind"), entity, drawing))
                  .select("kind", "entity", "attempt",
-                         F.when(F.col("kind") == "name", _name(entity, drawing, longer))
+                         F.when(named, _person(F.col("kind"), entity, drawing, longer, family))
                          .when(F.col("kind") == "card", _checked(made, entity, drawing))
+                         .when(F.col("kind") == "account", _account(made, entity))
                          .when(longer, _longer(F.col("kind"), made, drawing))
                          .otherwise(made).alias("surrogate")).checkpoint())
-        first = (drawn.groupBy("kind", "surrogate").agg(F.min("entity").alias("keeper"))
-                 .join(entities.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real")),
-                       ["kind", "surrogate"], "left"))
-        judged = drawn.join(first, ["kind", "surrogate"]).withColumn(
+        drawn = drawn.withColumn("form", F.lower("surrogate"))
+        first = (drawn.groupBy("kind", "form").agg(F.min("entity").alias("keeper"))
+                 .join(entities.select("kind", F.col("entity").alias("form"), F.lit(True).alias("real")),
+                       ["kind", "form"], "left"))
+        judged = drawn.join(first, ["kind", "form"]).withColumn(
             "clash", (F.col("entity") != F.col("keeper")) | F.col("real").isNotNull())
         if not judged.where("clash").limit(1).count():
             return drawn.select("kind", "entity", "surrogate")
         state = judged.select("kind", "entity", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt")).checkpoint()
 
 
-def _render(mention: Column, entity: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the form of a mention: its punctuation, title and case."""
+def _render(mention: Column, kind: Column, surrogate: Column) -> Column:
+    """The surrogate in the form of a mention: its punctuation, title and case.
+    A phone number keeps its country code and trunk digit."""
+    kept = F.when(kind == "phone", F.length(_digits(mention)) - F.length(_national(mention))).otherwise(0)
 
     def put(state: Column, letter: Column) -> Column:
-        digit = letter.rlike("[0-9]")
-        return F.struct((state["at"] + digit.cast("int")).alias("at"), F.concat(state["text"], F.when(
-            digit, F.substring(surrogate, state["at"], F.lit(1))).otherwise(letter)).alias("text"))
+        counts = F.when(kind == "account", letter != " ").otherwise(letter.rlike("[0-9]"))
+        new = F.when(state["at"] < 1, letter).otherwise(F.substring(surrogate, state["at"], F.lit(1)))
+        return F.struct((state["at"] + counts.cast("int")).alias("at"),
+                        F.concat(state["text"], F.when(counts, new).otherwise(letter)).alias("text"))
 
-    number = F.aggregate(F.split(mention, ""), F.struct(F.lit(1).alias("at"), F.lit("").alias("text")), put, lambda s: s["text"])
+    number = F.aggregate(F.split(mention, ""), F.struct((1 - kept).alias("at"), F.lit("").alias("text")), put, lambda s: s["text"])
     title = F.regexp_extract(mention, f"^{_TITLES}", 0)
     upper = (mention == F.upper(mention)) & (mention != F.lower(mention))
-    plain = (F.when(kind.isin("card", "phone"), number).when(kind == "name", F.concat(title, surrogate)).otherwise(surrogate))
+    plain = (F.when(kind.isin("card", "phone", "social", "account"), number)
+             .when(kind == "name", F.concat(title, surrogate)).otherwise(surrogate))
     return F.when(upper, F.upper(plain)).otherwise(plain)
 
 
 def _join_titles(surrogates: DataFrame) -> DataFrame:
     """Give names whose title tells no gender the surrogate of the same name
-    with one that does, if there is any: Dr. Roe can be Mrs. Roe."""
-    name = F.substring("entity", F.lit(3), F.length("entity"))
-    told = (surrogates.where((F.col("kind") == "name") & ~F.col("entity").startswith("n "))
-            .groupBy(F.concat(F.lit("n "), name).alias("untold")).agg(F.min_by("surrogate", "entity").alias("told")))
-    return (surrogates.join(told, (F.col("kind") == "name") & (F.col("entity") == F.col("untold")), "left")
+    with one that does, if there is any: Dr. Jane Roe can be Mrs. Jane Roe."""
+    given = F.col("kind").startswith(GIVEN_IN)
+    told = (surrogates.where(given & ~F.col("entity").startswith("n "))
+            .groupBy("kind", F.concat(F.lit("n "), F.substring("entity", F.lit(3), F.length("entity"))).alias("entity"))
+            .agg(F.min_by("surrogate", "entity").alias("told")))
+    return (surrogates.join(told, ["kind", "entity"], "left")
             .select("kind", "entity", F.coalesce("told", "surrogate").alias("surrogate")))
 
 
+def _surrogates_by_text(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
+    """Per text, its mentions with their surrogates as a map, and in another map
+    what its people are called without a title: full names and family names."""
+    given = surrogates.where(F.col("kind").startswith(GIVEN_IN)).select(
+        F.col("kind").alias("given_kind"), F.col("entity").alias("given"), F.col("surrogate").alias("first"))
+    mention, untitled = F.col("mention"), _untitled(F.col("mention"))
+    family, person = F.substring_index(untitled, " ", -1), F.concat_ws(" ", "first", "surrogate")
+    called = [F.struct(name.alias("name"), _render(name, F.lit("name"), new).alias("surrogate"))
+              for name, new in ((untitled, person), (family, F.col("surrogate")))]
+    rendered = (mentions.join(surrogates, ["kind", "entity"]).join(given, ["given_kind", "given"], "left")
+                .select("content", F.struct("mention", _render(mention, F.col("kind"), person).alias("surrogate")).alias("known"),
+                        F.when(F.col("kind") == "name", F.array(*called)).alias("called")))
+    names = F.array_sort("names")  # one name can have titles of both genders: the first surrogate counts
+    first = F.filter(names, lambda x, i: (i == 0) | (x["name"] != F.get(names, i - 1)["name"]))
+    return (rendered.groupBy("content").agg(F.map_from_entries(F.collect_list("known")).alias("surrogates"),
+                                            F.array_distinct(F.flatten(F.collect_list("called"))).alias("names"))
+            .select(F.struct("content", "surrogates", F.map_from_entries(first).alias("names")).alias("surrogates_of")))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in ``text_col`` and add ``n_replaced``, the
-    number of mentions replaced (0 for null and empty texts). A full name that
-    has a title somewhere in a text is replaced there without one, too.
+    number of mentions replaced (0 for null and empty texts). People named in
+    full or with a title are replaced in the rest of that text, too, where
+    their full or family name stands alone. All text between is kept.
 
     All rows and other columns are kept; ``key`` decides the surrogates, so
     keep it secret and reuse it to get the same ones. Texts are matched to
@@ -227,34 +327,28 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """
     text = F.col(text_col)
     content = F.xxhash64(text)
+    kind, mention = F.col("kind"), F.col("mention")
     mentions = (docs.select(content.alias("content"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)).alias("found"))
                 .select("content", F.explode(F.array_distinct("found")).alias("mention")).distinct()
-                .withColumn("kind", _kind(F.col("mention")))
-                .withColumn("entity", _canonical(F.col("kind"), F.col("mention"))))
-    mentions = write_scratch_table(mentions, "mentions")
-    surrogates = _join_titles(draw_surrogates(mentions.select("kind", "entity").distinct(), key))
-    mention, untitled = F.col("mention"), _untitled(F.col("mention"))
-    rendered = mentions.join(surrogates, ["kind", "entity"]).select(
-        "content", "mention", _render(mention, F.col("entity"), F.col("kind"), F.col("surrogate")).alias("surrogate"),
-        F.when((F.col("kind") == "name") & untitled.contains(" "),
-               F.struct(untitled.alias("name"), F.col("surrogate"))).alias("full"))
-    names = F.array_sort("names")  # one name can have titles of both genders: the first surrogate counts
-    first = F.filter(names, lambda x, i: (i == 0) | (x["name"] != F.get(names, i - 1)["name"]))
-    by_text = write_scratch_table(
-        rendered.groupBy("content").agg(
-            F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("surrogates"),
-            F.collect_set("full").alias("names"))
-        .select(F.struct("content", "surrogates", F.map_from_entries(first).alias("names")).alias("surrogates_of")),
-        "surrogates")
+                .withColumn("kind", _kind(mention)).withColumn("entity", _canonical(kind, mention))
+                .withColumn("given", F.when(kind == "name", _given(mention)))
+                .withColumn("given_kind", F.when(F.col("given").isNotNull(), F.concat(F.lit(GIVEN_IN), "entity"))))
+    mentions = write_scratch_table(mentions, "mentions").where((kind != "account") | (_remainder(F.col("entity")) == 1))
+    given = mentions.where("given is not null").select(F.col("given_kind").alias("kind"), F.col("given").alias("entity"))
+    entities = mentions.select("kind", "entity").union(given).distinct()
+    surrogates = _join_titles(draw_surrogates(entities, key))
+    by_text = write_scratch_table(_surrogates_by_text(mentions, surrogates), "surrogates")
     # Most corpora name too many people for a broadcast, so the join is planned alike for all.
     joined = docs.join(by_text.hint("merge"), content == by_text["surrogates_of.content"], "left")
     known = by_text["surrogates_of.surrogates"]
     names = by_text["surrogates_of.names"]
+    full, single = (F.filter(F.map_keys(names), lambda n: n.contains(" ") == two) for two in (True, False))
     sought = F.concat(F.lit(ANY), F.when(F.size(names) > 0, F.concat(
-        F.lit(r"|(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(F.map_keys(names), "|"), F.lit(r")(?!-?\p{L})"))).otherwise(""))
+        F.lit(r"|(?<!\p{L})(?=\p{Lu})(?:"), F.array_join(F.concat(full, single), "|"), F.lit(r")(?!-?\p{L})"))).otherwise(""))
     found = F.regexp_extract_all(text, sought, F.lit(0))
-    put = F.zip_with(F.split(text, sought, -1), found, lambda gap, mention: F.concat(
-        gap, F.coalesce(F.element_at(known, mention), F.element_at(names, mention), F.lit(""))))
+    new = lambda old: F.coalesce(F.element_at(known, old), F.element_at(names, old))
+    put = F.zip_with(F.split(text, sought, -1), found, lambda gap, old: F.concat(gap, F.coalesce(new(old), old, F.lit(""))))
     replaced = F.when(known.isNotNull(), F.array_join(put, "")).otherwise(docs[text_col]).alias(text_col)
+    count = F.size(F.filter(found, lambda old: new(old).isNotNull()))
     return joined.select(*[replaced if c == text_col else docs[c] for c in docs.columns if c != "n_replaced"],
-                         F.when(known.isNotNull(), F.size(found)).otherwise(0).alias("n_replaced"))
+                         F.when(known.isNotNull(), count).otherwise(0).alias("n_replaced"))
