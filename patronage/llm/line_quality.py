@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 # Byte classes counted in each line.
 UPPER, LOWER, DIGIT, SPACE, STOP, CALL, SYMBOL, WIDE = range(8)
 OWN_FEATURES = 9
-# Chains are fitted in stretches of at most so many lines.
+# Chains are fitted in stretches of at most so many lines, and to at most so many
+# stretches of a document, evenly spread.
 STRETCH = 48
+STRETCHES = 20
 
 
 def _byte_classes() -> np.ndarray:
@@ -81,6 +83,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _running_products(steps: np.ndarray, longest: int) -> np.ndarray:
+    """The product of each 2 x 2 matrix with all before it, up to a factor.
+    Every pass doubles how far back the products reach."""
+    reach = 1
+    while reach < longest:
+        steps = np.concatenate([steps[:reach], np.einsum("nij,njk->nik", steps[:-reach], steps[reach:])])
+        steps /= steps.sum((1, 2), keepdims=True)
+        reach *= 2
+    return steps
+
+
 def chain_marginals(odds: np.ndarray, lines: np.ndarray, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many chains at once.
 
@@ -88,27 +101,28 @@ def chain_marginals(odds: np.ndarray, lines: np.ndarray, steps: np.ndarray) -> t
     ``lines`` the chains' lengths (1 or more). Returns each line's probability
     of being good, and for each line but a chain's first the four joint
     probabilities with the line before (zeros for a first line).
+
+    Both directions are running products of one matrix per line, so the work
+    grows with the lines times the logarithm of the longest chain. A matrix of
+    equal rows forgets what comes before it and so starts a chain.
     """
-    order = np.argsort(-lines, kind="stable")
-    first = (np.cumsum(lines) - lines)[order]
-    longest = lines[order]
+    first = np.cumsum(lines) - lines
     good = _sigmoid(odds)
     own = np.column_stack([1 - good, good])
     move = np.exp(steps - steps.max())
-    ahead, behind, joint = own.copy(), np.ones_like(own), np.zeros((len(odds), 2, 2))
-    active = [np.searchsorted(-longest, -t, side="left") for t in range(longest[0])]
-    for t in range(1, longest[0]):
-        at = first[:active[t]] + t
-        a = (ahead[at - 1] @ move) * own[at]
-        ahead[at] = a / a.sum(1, keepdims=True)
-    for t in range(longest[0] - 1, 0, -1):
-        at = first[:active[t]] + t
-        b = own[at] * behind[at]
-        back = b @ move.T
-        behind[at - 1] = back / back.sum(1, keepdims=True)
-        pair = ahead[at - 1][:, :, None] * move * b[:, None, :]
-        joint[at] = pair / pair.sum((1, 2), keepdims=True)
+    onward = move * own[:, None, :]
+    forward = onward.copy()
+    forward[first] = own[first][:, None, :]
+    ahead = _running_products(forward, lines.max()).sum(1)
+    ahead /= ahead.sum(1, keepdims=True)
+    backward = np.concatenate([onward[1:], np.ones((1, 2, 2))])
+    backward[first + lines - 1] = 1
+    behind = _running_products(backward[::-1].transpose(0, 2, 1), lines.max())[::-1].sum(1)
     both = ahead * behind
+    joint = np.zeros_like(onward)
+    joint[1:] = ahead[:-1, :, None] * onward[1:] * behind[1:, None, :]
+    joint[first] = 0
+    joint /= np.maximum(joint.sum((1, 2), keepdims=True), 1e-300)
     return both[:, 1] / both.sum(1), joint
 
 
@@ -167,14 +181,24 @@ def fit_lines(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     return LineModel(chain.base, centre, scale, chain.weights, chain.steps, float(ab[0]), float(ab[1]))
 
 
+def _spread(lines: np.ndarray) -> np.ndarray:
+    """At most ``STRETCHES`` stretches of a document's lines, evenly spread."""
+    starts = np.arange(0, len(lines), STRETCH)
+    if len(starts) <= STRETCHES:
+        return lines
+    chosen = starts[np.linspace(0, len(starts) - 2, STRETCHES).astype(int)]
+    return np.concatenate([lines[at:at + STRETCH] for at in chosen])
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> LineModel:
     """Fit a model to labelled documents, whose line features are collected:
-    pass a bounded sample (see ``training_sample``). Rows with a null label
+    pass a bounded sample (see ``training_sample``). Of a text with very many
+    lines a bounded number, spread over the text, takes part. Rows with a null label
     are left out."""
 
     def of(texts: pa.Array) -> pa.Array:
         found = [line_features(t.as_py()) for t in texts]
-        return pa.array([np.column_stack(f).astype(np.float32).tobytes() for f in found], pa.binary())
+        return pa.array([_spread(np.column_stack(f)).astype(np.float32).tobytes() for f in found], pa.binary())
 
     rows = (labelled.where(F.col(label_col).isNotNull())
             .select(F.arrow_udf(of, "binary")(text_col).alias("f"), F.col(label_col).alias("y")).collect())

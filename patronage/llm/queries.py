@@ -91,7 +91,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < float('inf'))"
     vectors = (_table(spark, data_dir, "embeddings").where(finite)
                .select(F.col("vec_id").alias("id"),
-                       F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("int")).alias("vector")))
+                       F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")))
     found = top_inner_products(vectors, vectors.where("id % 20 = 0"), 20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 

@@ -25,6 +25,8 @@ LEAF = 1024
 CHILDREN = 8
 # Slack for the rounding of distances, far below the effect of one unit of score.
 SLACK = 1e-6
+# Products of smaller components add up exactly as floating-point numbers.
+LARGE = 1 << 20
 
 
 @dataclass
@@ -92,13 +94,14 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> MTree:
                  place[centre], radius, above, first, last, leaf)
 
 
-def search_tree(tree: MTree, vectors: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """IDs and scores of the ``k`` vectors of highest inner product with
+def search_tree(tree: MTree, vectors: np.ndarray, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """IDs and scores, and how many vectors were scored for them, of the ``k`` vectors of highest inner product with
     ``query``, leaving out the ID ``own``; ties go to the smaller ID.
     ``vectors`` are the tree's, as floats."""
     ids, scores = np.zeros(0, np.int64), np.zeros(0)
     both = float(query @ query) + tree.norm
     distance = lambda score: np.sqrt(np.maximum(both - 2 * score, 0))
+    scored = 0
     reach = np.inf  # the distance of the k-th best so far
     start = float(distance(vectors[tree.centre[0]] @ query))
     heap = [(max(start - tree.radius[0], 0.0), 0, start)]
@@ -119,6 +122,7 @@ def search_tree(tree: MTree, vectors: np.ndarray, query: np.ndarray, own: int, k
             low, high = np.searchsorted(tree.away[first:last], (to_centre - reach - SLACK, to_centre + reach + SLACK))
             first, last = first + low, first + high
         found = vectors[first:last] @ query
+        scored += len(found)
         good = tree.ids[first:last] != own
         if len(scores) == k:
             good &= found >= scores[-1]
@@ -129,7 +133,39 @@ def search_tree(tree: MTree, vectors: np.ndarray, query: np.ndarray, own: int, k
             ids, scores = ids[best], scores[best]
             if len(scores) == k:
                 reach = float(distance(scores[-1])) + SLACK
-    return ids, scores
+    return ids, scores, scored
+
+
+class Block:
+    """A block of vectors: a tree, and apart from it the few with components of
+    ``LARGE`` or more, whose inner products need whole-number arithmetic."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        small = (np.abs(vectors.astype(float)) < LARGE).all(1)
+        self.tree = build_tree(ids[small], vectors[small]) if small.any() else None
+        self.large = ids[~small], vectors[~small]
+
+    def search(self, queries: tuple[np.ndarray, np.ndarray], k: int) -> pd.DataFrame:
+        """The best ``k`` of the block for each query."""
+        real = self.tree.vectors.astype(float) if self.tree else None
+        found = []
+        for own, query in zip(*queries):
+            exact, ids, scores = [self.large], np.zeros(0, np.int64), np.zeros(0, np.int64)
+            if self.tree and (np.abs(query.astype(float)) < LARGE).all():
+                ids, scores, _ = search_tree(self.tree, real, query.astype(float), own, k)
+            elif self.tree:
+                exact.append((self.tree.ids, self.tree.vectors))
+            for others, vectors in exact:
+                if len(others):
+                    whole = np.clip(vectors.astype(object) @ query.astype(object), *LONG).astype(np.int64)
+                    ids = np.concatenate([ids, others[others != own]])
+                    scores = np.concatenate([scores.astype(np.int64), whole[others != own]])
+            best = np.lexsort((ids, ~scores.astype(np.int64)))[:k]
+            found.append(pd.DataFrame({"query_id": own, "id": ids[best], "score": scores[best].astype(np.int64)}))
+        return pd.concat(found)
+
+
+LONG = -2 ** 63, 2 ** 63 - 1
 
 
 def _blocks(rows: DataFrame, size: int) -> tuple[Column, int]:
@@ -144,42 +180,40 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int,
     Both tables have a column ``id`` (long) and ``vector`` (an array of
     integers of one length); rows with a null in either, or in the array, take
     no part. A vector with the query's own ID is left out; ties go to the
-    smaller ID. Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``;
+    smaller ID. Where an ID is repeated in a table, its smallest vector counts.
+    Scores beyond the range of a long are its nearest end. Returns ``query_id``, ``rank`` from 1, ``id`` and ``score``;
     fewer than ``k`` rows where there are fewer vectors, none for no vectors.
 
-    Vectors are indexed in blocks, one tree each, and every block of queries
-    meets every tree; only the best ``k`` of each tree leave a task.
+    Vectors are indexed in blocks, one tree each. Every block of queries, much
+    smaller than a tree, is sent to every tree, and only the best ``k`` of each
+    tree leave a task.
     """
     whole = "id is not null and vector is not null and not exists(vector, x -> x is null)"
-    vectors = vectors.where(whole).select("id", F.col("vector").cast("array<int>").alias("vector"))
-    queries = queries.where(whole).select("id", F.col("vector").cast("array<int>").alias("vector"))
+    vectors = vectors.where(whole).select("id", F.col("vector").cast("array<long>").alias("vector"))
+    queries = queries.where(whole).select("id", F.col("vector").cast("array<long>").alias("vector"))
 
     def packed(build):
         def of(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values("id", kind="stable")
-            made = build(rows["id"].to_numpy(np.int64), np.vstack(rows["vector"].to_numpy()).astype(np.int32))
+            if rows["id"].duplicated().any():
+                rows = rows.assign(vector=rows["vector"].map(tuple)).sort_values(["id", "vector"]).drop_duplicates("id")
+            rows = rows.sort_values("id")
+            made = build(rows["id"].to_numpy(np.int64), np.vstack(rows["vector"].to_numpy()).astype(np.int64))
             return pd.DataFrame({"block": [key[0]], "data": [pickle.dumps(made)]})
         return of
 
-    block, _ = _blocks(vectors, vectors_at_once)
+    block, count = _blocks(vectors, vectors_at_once)
     trees = write_scratch_table(vectors.withColumn("block", block).groupBy("block").applyInPandas(
-        packed(build_tree), "block long, data binary"), "trees").withColumnRenamed("data", "tree")
-    block, count = _blocks(queries, queries_at_once)
+        packed(Block), "block long, data binary"), "trees").withColumnRenamed("data", "tree")
+    block, _ = _blocks(queries, queries_at_once)
     asked = queries.withColumn("block", block).groupBy("block").applyInPandas(
         packed(lambda ids, rows: (ids, rows)), "block long, data binary")
-    met = (trees.select("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"))
-           .join(asked, "block").select("tree", "data"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+    met = asked.select("data", every.alias("block")).join(trees, "block").select("tree", "data")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for tree_data, query_data in zip(batch["tree"], batch["data"]):
-                tree, (ids, rows) = pickle.loads(tree_data), pickle.loads(query_data)
-                real = tree.vectors.astype(float)
-                found = [search_tree(tree, real, row, own, k) for own, row in zip(ids, rows.astype(float))]
-                yield pd.DataFrame({
-                    "query_id": np.repeat(ids, [len(f[0]) for f in found]),
-                    "id": np.concatenate([f[0] for f in found]),
-                    "score": np.concatenate([f[1] for f in found]).astype(np.int64)})
+            for tree, asked in zip(batch["tree"], batch["data"]):
+                yield pickle.loads(tree).search(pickle.loads(asked), k)
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (met.mapInPandas(search, "query_id long, id long, score long")
