@@ -84,12 +84,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _running_products(steps: np.ndarray, longest: int) -> np.ndarray:
-    """The product of each 2 x 2 matrix with all before it, up to a factor.
-    Every pass doubles how far back the products reach."""
+    """The product of each 2 x 2 matrix (along the last axis) with all before
+    it, up to a factor. Every pass doubles how far back the products reach."""
     reach = 1
     while reach < longest:
-        steps = np.concatenate([steps[:reach], np.einsum("nij,njk->nik", steps[:-reach], steps[reach:])])
-        steps /= steps.sum((1, 2), keepdims=True)
+        before, after = steps[..., :-reach], steps[..., reach:]
+        product = before[:, :1] * after[:1] + before[:, 1:] * after[1:]
+        steps = np.concatenate([steps[..., :reach], product / product.sum((0, 1))], axis=2)
         reach *= 2
     return steps
 
@@ -108,22 +109,21 @@ def chain_marginals(odds: np.ndarray, lines: np.ndarray, steps: np.ndarray) -> t
     """
     first = np.cumsum(lines) - lines
     good = _sigmoid(odds)
-    own = np.column_stack([1 - good, good])
-    move = np.exp(steps - steps.max())
-    onward = move * own[:, None, :]
+    own = np.stack([1 - good, good])
+    onward = np.exp(steps - steps.max())[:, :, None] * own
     forward = onward.copy()
-    forward[first] = own[first][:, None, :]
-    ahead = _running_products(forward, lines.max()).sum(1)
-    ahead /= ahead.sum(1, keepdims=True)
-    backward = np.concatenate([onward[1:], np.ones((1, 2, 2))])
-    backward[first + lines - 1] = 1
-    behind = _running_products(backward[::-1].transpose(0, 2, 1), lines.max())[::-1].sum(1)
+    forward[:, :, first] = own[:, first]
+    ahead = _running_products(forward, lines.max()).sum(0)
+    backward = np.ones_like(onward)
+    backward[:, :, :-1] = onward[:, :, 1:]
+    backward[:, :, first + lines - 1] = 1
+    behind = _running_products(backward.transpose(1, 0, 2)[:, :, ::-1], lines.max())[:, :, ::-1].sum(0)
     both = ahead * behind
     joint = np.zeros_like(onward)
-    joint[1:] = ahead[:-1, :, None] * onward[1:] * behind[1:, None, :]
-    joint[first] = 0
-    joint /= np.maximum(joint.sum((1, 2), keepdims=True), 1e-300)
-    return both[:, 1] / both.sum(1), joint
+    joint[:, :, 1:] = ahead[:, None, :-1] * onward[:, :, 1:] * behind[:, 1:]
+    joint[:, :, first] = 0
+    joint /= np.maximum(joint.sum((0, 1)), 1e-300)
+    return both[1] / both.sum(0), joint.transpose(2, 0, 1)
 
 
 def document_means(model: LineModel, features: np.ndarray, sizes: np.ndarray, lines: np.ndarray) -> np.ndarray:
@@ -168,7 +168,7 @@ def fit_lines(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray
     for step in range(1, rounds + 1):  # Adam on the regularised log likelihood
         good, joint = chain_marginals(x @ theta[:-4], chains, theta[-4:].reshape(2, 2))
         slope = np.concatenate([x.T @ (share * (y - good)),
-                                (seen - np.tensordot(share, joint, 1)).ravel()]) - ridge * theta
+                                (seen - joint.transpose(1, 2, 0) @ share).ravel()]) - ridge * theta
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope ** 2
         theta += 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     chain = LineModel(float(labels.mean()), centre, scale, theta[:-4], theta[-4:].reshape(2, 2))
