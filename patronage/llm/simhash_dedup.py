@@ -172,7 +172,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(fingerprint_links(distinct, max_bits))
     labelled = (distinct.join(groups, distinct["value"] == groups["node"], "left")
                 .select("value", "first_id", F.coalesce("component", "value").alias("root")))
-    smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component"))
+    # Stored, so that adaptive execution can split the join at a very large group.
+    smallest = write_scratch_table(labelled.groupBy("root").agg(F.min("first_id").alias("component")), "group-ids")
     members = labelled.join(smallest, "root").select("value", "component")
     return (prints.join(members, prints["fingerprint"] == members["value"], "left")
             .select("id", "fingerprint", "component"))
