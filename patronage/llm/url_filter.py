@@ -17,19 +17,32 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words that mark a site on their own.
-STRICT_TERMS = ("casino", "escort", "hentai", "jackpot", "malware", "phishing", "porn", "porno", "viagra", "warez", "xxx")
-# Words that mark a site only beside others of this list.
-SOFT_TERMS = ("adult", "ads", "bet", "bets", "bonus", "cheap", "click", "crack", "deals", "dating", "farm", "free",
-              "keygen", "loan", "loans", "nude", "pills", "poker", "popup", "prize", "rx", "sex", "spam", "torrent",
-              "track", "tracker", "win", "winner")
+# Words that mark a site on their own: pornography, gambling, prescription
+# drugs sold by spam, and harmful software, in English, German, Spanish and French.
+STRICT_TERMS = (
+    "bdsm", "blackjack", "blowjob", "bookmaker", "callgirl", "callgirls", "camgirl", "camgirls", "casino",
+    "cialis", "cumshot", "erotic", "erotica", "erotik", "erotique", "escort", "escorts", "fetish", "gangbang",
+    "hentai", "huren", "jackpot", "keylogger", "levitra", "livesex", "malware", "milf", "nsfw", "nulled",
+    "nutten", "phishing", "porn", "porno", "pornografia", "pornos", "pornstar", "putas", "roulette", "sexcam",
+    "sexcams", "sexshop", "sextoy", "sextoys", "sildenafil", "sportsbook", "striptease", "tramadol", "upskirt",
+    "viagra", "warez", "xanax", "xxx")
+# Words of the same fields, and of advertising, that mark a site only beside
+# others of this list.
+SOFT_TERMS = (
+    "ads", "adult", "affiliate", "apuestas", "azar", "bet", "bets", "betting", "billig", "bingo", "bonus",
+    "cam", "cams", "cheap", "cheats", "click", "coupon", "coupons", "crack", "cracked", "dating", "deals",
+    "discount", "farm", "forex", "free", "gambling", "gewinn", "gewinnspiel", "giveaway", "gratis", "gratuit",
+    "hack", "kaufen", "keygen", "kostenlos", "kredit", "loan", "loans", "lottery", "lotto", "nackt", "naked",
+    "nude", "nudes", "offers", "payday", "pharmacy", "pills", "poker", "popup", "prize", "promo", "replica",
+    "rx", "sex", "sexe", "sexo", "sexy", "slots", "spam", "spins", "torrent", "track", "tracker", "webcam",
+    "wetten", "win", "winner")
 # Soft terms that mark a site on their own if they are words of its host name,
 # and the words beside which they are harmless there, as in adult-education.
-HOST_TERMS = frozenset(("adult", "nude", "poker", "sex"))
+HOST_TERMS = frozenset(("adult", "betting", "gambling", "naked", "nude", "nudes", "poker", "sex", "sexe", "sexo", "sexy"))
 HARMLESS_BESIDE = frozenset((
-    "care", "center", "centre", "class", "classes", "college", "course", "courses", "ed", "education", "equality",
-    "health", "learner", "learners", "learning", "literacy", "protection", "safeguarding", "school", "services",
-    "skills", "social", "therapy", "training", "young"))
+    "addiction", "care", "center", "centre", "class", "classes", "college", "commission", "course", "courses", "ed",
+    "education", "equality", "health", "help", "learner", "learners", "learning", "literacy", "prevention", "protection",
+    "research", "safeguarding", "school", "services", "skills", "social", "therapy", "training", "young"))
 _WORD = re.compile(r"[^\W_]+")
 
 

@@ -255,6 +255,11 @@ def test_urls(spark):
         "https://Poker.org": ("poker.org", "", None, "block"),
         "https://adult-education.org/a": ("adult-education.org", "/a", None, "allow"),
         "https://essex.org/adult": ("essex.org", "/adult", None, "allow"),
+        "https://gambling-help.org/": ("gambling-help.org", "/", None, "allow"),
+        "https://best-gambling.org/": ("best-gambling.org", "/", None, "block"),
+        "https://a.org/kredit/kostenlos": ("a.org", "/kredit/kostenlos", None, "block"),
+        "https://a.org/kredit/vergleich": ("a.org", "/kredit/vergleich", None, "allow"),
+        "https://a.org/web-erotik?x": ("a.org", "/web-erotik", None, "block"),
         "no address": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
     rows = spark.createDataFrame([(u,) for u in cases], "url string").select("url", judge_url(F.col("url"), URL_RULES).alias("j")).collect()
