@@ -316,26 +316,27 @@ def customer_changes(lines: DataFrame) -> DataFrame:
     """Customers re-exported with changed income, amounts or recency.
 
     Each customer's state on an export date is the record in the last line
-    exported that day (largest file name, then line number). Every state is
-    compared with the same customer's state on the previous export date; a
-    row is returned when any tracked field differs (null counts as a value).
-    Lines of files without an export date and lines without a readable ID
-    are left out, since they cannot be placed in time.
+    exported that day (largest file name, then line number). Files without an
+    export date, such as the full snapshot, together give one state that
+    comes before all others. Every state is compared with the same customer's
+    state before it; a row is returned when any tracked field differs (null
+    counts as a value). Lines without a readable ID are left out.
 
-    Columns: ID, export_date, previous_date, changed (the tracked fields that
-    differ, in a fixed order), and income, spend (the six amounts added) and
-    recency before and after.
+    Columns: ID, export_date, previous_date (null if the state before is from
+    undated files), changed (the tracked fields that differ, in a fixed
+    order), and income, spend (the six amounts added) and recency before and
+    after.
 
     The day state is a map-side partial aggregate over (ID, export date),
     so copies of a hot customer collapse before any shuffle; the window per
     customer then holds at most one row per distinct export date.
     """
-    rows = (parse_export_lines(lines.where(line_customer().isNotNull() & export_date().isNotNull()))
+    rows = (parse_export_lines(lines.where(line_customer().isNotNull()))
             .select("ID", export_date().alias("export_date"), "file_name", "line_no",
                     *TRACKED_FIELDS))
     states = rows.groupBy("ID", "export_date").agg(
         F.max_by(F.struct(*TRACKED_FIELDS), F.struct("file_name", "line_no")).alias("now"))
-    by_customer = Window.partitionBy("ID").orderBy("export_date")
+    by_customer = Window.partitionBy("ID").orderBy(F.col("export_date").asc_nulls_first())
     paired = states.select(
         "ID", "export_date", "now",
         F.lag("export_date").over(by_customer).alias("previous_date"),
@@ -351,7 +352,7 @@ def customer_changes(lines: DataFrame) -> DataFrame:
             total = total + F.col(f"{state}.{c}")
         return total
 
-    return (paired.where(F.col("previous_date").isNotNull())
+    return (paired.where(F.col("before").isNotNull())
             .select("ID", "export_date", "previous_date", changed.alias("changed"),
                     F.col("before.Income").alias("income_before"),
                     F.col("now.Income").alias("income_after"),

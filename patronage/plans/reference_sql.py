@@ -367,21 +367,22 @@ def _spend(prefix: str) -> str:
     return " + ".join(f"CAST({prefix}{c} AS BIGINT)" for c in AMOUNTS)
 
 
-REPEAT_CUSTOMER_CHANGES = "WITH " + _TYPED_CTES + f""",
+REPEAT_CUSTOMER_CHANGES = "WITH " + _TYPED_CTES.replace(
+    "FROM profile_lines", "FROM (FROM profile_lines UNION ALL BY NAME FROM profile_updates)") + f""",
 dated AS (SELECT ID, CASE WHEN {_DAY_TOKEN} <> ''
                       THEN CAST(try_strptime({_DAY_TOKEN}, '%Y%m%d') AS DATE) END AS export_date,
                  file_name, line_no, {", ".join(_TRACKED)} FROM typed),
 day AS (SELECT * FROM (
           SELECT *, row_number() OVER (PARTITION BY ID, export_date
                                        ORDER BY file_name DESC, line_no DESC) AS rn
-          FROM dated WHERE ID IS NOT NULL AND export_date IS NOT NULL) WHERE rn = 1),
-pairs AS (SELECT ID, export_date, lag(export_date) OVER w AS previous_date,
+          FROM dated WHERE ID IS NOT NULL) WHERE rn = 1),
+pairs AS (SELECT ID, export_date, lag(export_date) OVER w AS previous_date, row_number() OVER w AS nth,
                  {", ".join(_TRACKED)},
                  {", ".join(f"lag({c}) OVER w AS b_{c}" for c in _TRACKED)}
-          FROM day WINDOW w AS (PARTITION BY ID ORDER BY export_date)),
+          FROM day WINDOW w AS (PARTITION BY ID ORDER BY export_date NULLS FIRST)),
 diffs AS (SELECT *, list_filter([{", ".join(
     f"CASE WHEN {c} IS DISTINCT FROM b_{c} THEN '{c}' END" for c in _TRACKED)}],
-    lambda x: x IS NOT NULL) AS changed FROM pairs WHERE previous_date IS NOT NULL)
+    lambda x: x IS NOT NULL) AS changed FROM pairs WHERE nth > 1)
 SELECT ID, export_date, previous_date, changed, b_Income AS income_before,
        Income AS income_after, {_spend("b_")} AS spend_before, {_spend("")} AS spend_after,
        b_Recency AS recency_before, Recency AS recency_after

@@ -332,8 +332,9 @@ def resent_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers re-exported with changed income, amounts or recency, with the values before and after, per export date."""
-    return lines.customer_changes(_lines(spark, data_dir))
+    """Customers re-exported with changed income, amounts or recency, in the exports and their
+    updates, with the values before and after, per export date."""
+    return lines.customer_changes(_all_lines(spark, data_dir))
 
 
 def latest_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("profiles_raw", "profile_lines", "source_files", "mean_partials")
+TABLES = ("profiles_raw", "profile_lines", "profile_updates", "source_files", "mean_partials")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -38,12 +38,13 @@ FILES = {
     "exports/2020/03/profiles_20200320_s00_f00004.csv": [
         HEADER, record(1, 150, 10, (1, 2, 3, 4, 5, 60)), record(3, 300, 7),
         record("abc", 1, 1)],
-    # Not dated, or not a calendar date: left out.
+    # Not dated, or not a calendar date: one state before all dates, by the last file name.
     "exports/full/profiles_full_snapshot.csv": [HEADER, record(1, 999, 1)],
     "exports/2019/13/profiles_20191345_s00_f00005.csv": [HEADER, record(1, 777, 1)],
 }
 
 EXPECTED = [
+    (1, datetime.date(2020, 1, 10), None, ["Income", "Recency"], 999.0, 100.0, 21, 21, 1, 10),
     (1, datetime.date(2020, 3, 20), datetime.date(2020, 2, 15), ["Income", "MntGoldProds"],
      100.0, 150.0, 21, 75, 10, 10),
     (2, datetime.date(2020, 2, 15), datetime.date(2020, 1, 10), ["Recency"],
@@ -60,7 +61,7 @@ def lines(spark):
 
 
 def test_changes(lines):
-    assert sorted(tuple(r) for r in customer_changes(lines).collect()) == EXPECTED
+    assert _in_order(tuple(r) for r in customer_changes(lines).collect()) == EXPECTED
 
 
 def test_columns(lines):
@@ -78,16 +79,23 @@ def test_export_date(spark):
 
 
 def test_matches_sql(spark, lines, tmp_path):
-    path = str(tmp_path / "profile_lines.parquet")
-    lines.toPandas().to_parquet(path)
+    exported = lines.toPandas()
+    late = exported["file_name"].str.contains("/2020/03/")
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW profile_lines AS SELECT * FROM read_parquet('{path}')")
+    for name, rows in ("profile_lines", exported[~late]), ("profile_updates", exported[late]):
+        path = str(tmp_path / f"{name}.parquet")
+        rows.to_parquet(path)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     duck = con.execute(REPEAT_CUSTOMER_CHANGES).fetchall()
     spark_rows = [tuple(r) for r in customer_changes(lines).collect()]
     assert not diff(spark_rows, duck)
     assert len(duck) == len(EXPECTED)
 
 
+def _in_order(changes):
+    return sorted(changes, key=lambda c: c[:2])
+
+
 def _brute_force(rows):
     """The same rules in plain Python, line by line."""
     import re
@@ -108,7 +116,7 @@ def _brute_force(rows):
         except ValueError:
             day = None
         customer = number(fields[0], r"-?[0-9]+", int)
-        if day is None or customer is None:
+        if customer is None:
             continue
         cell = [fields[i] if i < len(fields) else None for i in range(15)]
         state = (number(cell[4], r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", float),
@@ -124,14 +132,14 @@ def _brute_force(rows):
     for (customer, day), (_, state) in states.items():
         by_customer.setdefault(customer, []).append((day, state))
     for customer, days in by_customer.items():
-        days.sort()
+        days.sort(key=lambda d: d[0] or datetime.date.min)
         for (before_day, before), (day, now) in zip(days, days[1:]):
             changed = [n for n, a, b in zip(names, before, now) if a != b]
             if changed:
                 spent = [None if None in s[1:7] else sum(s[1:7]) for s in (before, now)]
                 out.append((customer, day, before_day, changed, before[0], now[0],
                             spent[0], spent[1], before[7], now[7]))
-    return sorted(out)
+    return _in_order(out)
 
 
 def _random_lines(seed, hot_share=0.0):
@@ -163,8 +171,8 @@ def _random_lines(seed, hot_share=0.0):
 def test_random_lines_match_brute_force(spark):
     rows = _random_lines(7)
     want = _brute_force(rows)
-    got = sorted(tuple(r) for r in
-                 customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
+    got = _in_order(tuple(r) for r in
+                    customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
     assert got == want
     assert len(want) > 5
 
@@ -207,7 +215,7 @@ def test_latest_records_match_brute_force(spark, hot_share):
 
 def test_hot_customer_matches_brute_force(spark):
     rows = _random_lines(23, hot_share=0.4)
-    got = sorted(tuple(r) for r in
-                 customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
+    got = _in_order(tuple(r) for r in
+                    customer_changes(spark.createDataFrame(rows, LINES_SCHEMA)).collect())
     assert got == _brute_force(rows)
     assert any(r[0] == 1 for r in got)
