@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ HASH_SEED = 42
 BITS = 64
 # Index rows compared at once; more are held only while their key is the same.
 ROWS_AT_ONCE = 200_000
+# The most rows of one key that are all compared with each other.
+COMPARED_AT_ONCE = 64
 
 
 def text_fingerprint(text: str | None, shingle: int) -> int:
@@ -51,15 +54,21 @@ def fingerprint(text: Column, shingle: int) -> Column:
     return F.arrow_udf(of, "long")(text)
 
 
+def segment_cuts(max_bits: int) -> list[int]:
+    """Where the bits are cut into so few segments that two fingerprints within
+    ``max_bits`` differ by at most one bit in some segment."""
+    segments = max_bits // 2 + 1
+    return [BITS * i // segments for i in range(segments + 1)]
+
+
 def variant_keys(value: Column, max_bits: int) -> Column:
     """The index keys of a fingerprint: one segment of it with one bit left out.
 
-    The 64 bits are cut into so few segments that two fingerprints within
-    ``max_bits`` differ by at most one bit in some segment. Leaving out each
-    bit of each segment in turn, they then agree on at least one key.
+    Two fingerprints within ``max_bits`` differ by at most one bit in some
+    segment. Leaving out each bit of each segment in turn, they then agree on
+    at least one key.
     """
-    segments = max_bits // 2 + 1
-    cuts = [BITS * i // segments for i in range(segments + 1)]
+    cuts = segment_cuts(max_bits)
     keys = []
     for low, high in zip(cuts, cuts[1:]):
         for bit in range(low, high):
@@ -83,24 +92,67 @@ def _roots(nodes: int, left: np.ndarray, right: np.ndarray, roots: np.ndarray) -
             roots = higher
 
 
-def spanning_links(keys: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all values which share a key and lie within
-    ``max_bits`` of each other: at most one for each row, however large a
-    group of near copies is. ``keys`` is a row number that is equal exactly
-    for rows of one key, which must be neighbours."""
-    roots = np.arange(len(keys))
-    here = np.arange(len(keys))
+def _connect(rows: np.ndarray, groups: np.ndarray, values: np.ndarray, max_bits: int, roots: np.ndarray) -> np.ndarray:
+    """Merge the components of all ``rows`` of one group within ``max_bits`` of
+    each other. ``groups`` numbers the rows' groups from 0, in order."""
+    if not len(rows):
+        return roots
+    starts = np.flatnonzero(np.diff(groups, prepend=-1))
+    here = np.arange(len(rows))
     step = 0
     while True:
         step += 1
-        here = here[here + step < len(keys)]
-        here = here[keys[here] == keys[here + step]]
+        if step & (step - 1) == 0:  # groups that are one component by now need no more comparisons
+            known = roots[rows]
+            apart = np.minimum.reduceat(known, starts) != np.maximum.reduceat(known, starts)
+            here = here[apart[groups[here]]]
+        here = here[here + step < len(rows)]
+        here = here[groups[here] == groups[here + step]]
         if not len(here):
-            break
-        near = here[np.bitwise_count(values[here] ^ values[here + step]) <= max_bits]
-        if len(near):
-            roots = _roots(len(keys), near, near + step, roots)
-    linked = np.flatnonzero((roots != np.arange(len(keys))) & (values != values[roots]))
+            return roots
+        a, b = rows[here], rows[here + step]
+        near = np.bitwise_count(values[a] ^ values[b]) <= max_bits
+        if near.any():
+            roots = _roots(len(roots), a[near], b[near], roots)
+
+
+def _outside(values: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, int]:
+    """Each value turned so that its lowest bits are those outside the segment
+    of its key, and how many these are at least."""
+    cuts = segment_cuts(max_bits)
+    high = np.array(cuts)[np.searchsorted(cuts, bits, "right")].astype(np.uint64) % BITS
+    return values >> high | values << (BITS - high) % BITS, BITS - int(np.diff(cuts).max())
+
+
+def spanning_links(bits: np.ndarray, rests: np.ndarray, values: np.ndarray,
+                   max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all values which share a key ``(bit, rest)`` and lie
+    within ``max_bits`` of each other: at most one for each row, however large
+    a group of near copies is. Rows of one key must be neighbours.
+
+    A key of many rows is taken apart by the bits outside its segment. Cut
+    into two parts more than bits may differ, near values agree on two parts
+    at least, so only rows that do so are compared, for each pair of parts.
+    """
+    roots = np.arange(len(values))
+    new = np.ones(len(values), bool)
+    new[1:] = (bits[1:] != bits[:-1]) | (rests[1:] != rests[:-1])
+    keys = np.cumsum(new) - 1
+    many = np.bincount(keys)[keys] > COMPARED_AT_ONCE
+    few, many = np.flatnonzero(~many), np.flatnonzero(many)
+    roots = _connect(few, np.unique(keys[few], return_inverse=True)[1], values, max_bits, roots)
+    if len(many):
+        turned, width = _outside(values[many], bits[many], max_bits)
+        width //= max_bits + 2
+        parts = [turned >> np.uint64(width * i) & np.uint64((1 << width) - 1) for i in range(max_bits + 2)]
+        for first, second in combinations(parts, 2):
+            block = first << np.uint64(width) | second
+            order = np.lexsort((block, keys[many]))
+            rows, block = many[order], block[order]
+            new = np.ones(len(rows), bool)
+            new[1:] = (keys[rows[1:]] != keys[rows[:-1]]) | (block[1:] != block[:-1])
+            roots = _connect(rows, np.cumsum(new) - 1, values, max_bits, roots)
+    linked = np.flatnonzero((roots != np.arange(len(values))) & (values != values[roots]))
     return values[linked], values[roots[linked]]
 
 
@@ -110,9 +162,7 @@ def _link_rows(max_bits: int):
     def compared(table: pa.Table) -> pa.RecordBatch:
         bit, rest, value = (table[c].combine_chunks().to_numpy(zero_copy_only=False)
                             for c in ("bit", "rest", "value"))
-        new = np.ones(len(bit), bool)
-        new[1:] = (bit[1:] != bit[:-1]) | (rest[1:] != rest[:-1])
-        a, b = spanning_links(np.cumsum(new), value.view(np.uint64), max_bits)
+        a, b = spanning_links(bit, rest, value.view(np.uint64), max_bits)
         return pa.record_batch([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,5 @@
-"""Top-k search with large, repeated and clustered vectors, and line chains of
-great length."""
+"""Top-k search with large, repeated and clustered vectors, line chains of great
+length, and near-duplicate keys that many fingerprints share."""
 
 import time
 
@@ -50,3 +50,33 @@ def test_long_documents_are_fitted_by_stretches():
     assert len(_spread(np.arange(100))) == 100
     some = _spread(np.arange(1_000_000))
     assert len(some) == 960 and some[0] == 0 and some[-1] > 990_000
+
+
+def test_a_key_of_many_fingerprints_links_like_all_pairs():
+    from patronage.llm.simhash_dedup import segment_cuts, spanning_links
+    random = np.random.default_rng(5)
+    for max_bits in (2, 4, 5):
+        cuts = segment_cuts(max_bits)
+        for low, high in zip(cuts, cuts[1:]):
+            fixed = ((1 << high) - (1 << low)) & ~(1 << low)
+            near = [int(centre) for centre in random.integers(0, 2 ** 63, 40) for _ in range(15)]
+            near = [v ^ sum(1 << int(b) for b in set(random.integers(0, 64, 4))) for v in near]
+            values = np.array(sorted({v & ~fixed for v in near}), np.uint64)
+            links = spanning_links(np.full(len(values), low), np.zeros(len(values)), values, max_bits)
+            close = np.bitwise_count(values[:, None] ^ values) <= max_bits
+            assert len(values) > 300
+            assert components(values, *links) == components(values, *(values[i] for i in np.nonzero(close)))
+
+
+def components(nodes, left, right):
+    """The smallest node reachable from each node."""
+    smallest = {int(n): int(n) for n in nodes}
+    links = list(zip(left.tolist(), right.tolist()))
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(smallest[a], smallest[b])
+            changed |= smallest[a] != smallest[b]
+            smallest[a] = smallest[b] = low
+    return smallest
