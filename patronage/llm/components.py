@@ -34,12 +34,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while (now := _state(links)) != before:
         before = now
         both = links.union(links.select("v", "u"))
-        # Dealt by m, so that the join has to deal both of its sides by u anew:
+        # Dealt by u and m, so that the join has to deal both of its sides by u anew:
         # adaptive execution splits only such joins at a node of many links.
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).repartition("m")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")).repartition("u", "m")
         large = (both.where("v > u").join(least, "u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-        least = large.groupBy("u").agg(F.min("v").alias("m")).repartition("m")
+        least = large.groupBy("u").agg(F.min("v").alias("m")).repartition("u", "m")
         small = (large.join(least, "u").where("v <> m")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
         links = small.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
