@@ -8,12 +8,14 @@ import re
 import numpy as np
 import pytest
 
+from patronage.operators import record_linkage
 from patronage.operators.clusters import customer_clusters
 from patronage.operators.code_lines import code_lines_per_file
 from patronage.operators.copied_lines import copied_code_lines
 from patronage.operators.record_linkage import duplicate_customers
 from patronage.plans.jobs import CLEAN_SCHEMA
 from patronage.schema import AMOUNTS, RAW_SCHEMA
+from patronage.session import write_scratch_table
 
 
 def code_of(text):
@@ -88,3 +90,21 @@ def test_duplicates_with_noise_and_gaps_are_found(spark):
     right = sum(r["id_b"] - r["id_a"] == 1000 for r in found)
     assert right >= 76 and len(found) - right <= 4 and all(0.5 <= r["score"] <= 1 for r in found)
     assert duplicate_customers(records.limit(1)).count() == duplicate_customers(records.limit(0)).count() == 0
+
+
+def test_neighbours_who_are_alike_are_not_stored_as_pairs(spark, monkeypatch):
+    rnd, stored = random.Random(7), {}
+    blank = {f.name: None if f.dataType.typeName() == "string" else 0.0 if f.dataType.typeName() == "double" else 0 for f in RAW_SCHEMA.fields}
+    people = [{**blank, "ID": i, "Year_Birth": 1970, "Education": "PhD", "Marital_Status": "Single", "Dt_Customer": f"{i % 28 + 1}/{i % 12 + 1}/{i % 9 + 10}",
+               "Income": rnd.uniform(50_000, 51_000), **{a: rnd.randrange(900) for a in AMOUNTS}, "MntWines": rnd.randrange(300, 400)} for i in range(1000)]
+    again = [{**p, "ID": p["ID"] + 1000, "Dt_Customer": None} for p in people[:50]]
+
+    def write(df, purpose):
+        stored[purpose] = write_scratch_table(df, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(record_linkage, "write_scratch_table", write)
+    found = duplicate_customers(spark.createDataFrame(people + again, RAW_SCHEMA)).collect()
+    right = sum(r["id_b"] - r["id_a"] == 1000 for r in found)
+    assert right == 50 and len(found) - right <= 2
+    assert stored["compared-pairs"].count() < 10 * len(people)
