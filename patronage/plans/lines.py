export_schemas: sum up fields in a hash table, not by sorting them

Symptom: export_schemas spilled 485 MB to disk for 67 MB of export lines (7.2 GB per input GB), and one task took up to 872 MB.
Evidence: the plan sorted every field of every line before the first aggregation, because the smallest header name is text, which Spark cannot update in place in a hash table.
Fix: header names are grouped by instead of aggregated, so each task sums up its fields in a hash table; the few rows left are then dealt by file once, for the sums over names and the window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1235 -> 459 s, shuffle 0.05 -> 0.07 GB, spill 6.27 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 102 -> 32 s, peak JVM execution memory of a task 872 -> 38 MB; at 6 GB of input CPU 6782 -> 2795 s, shuffle 0.27 -> 0.45 GB, spill 38.97 -> 0.00 GB, read 3.99 -> 3.99 GB, longest task 180 -> 94 s, peak JVM execution memory of a task 3490 -> 134 MB; with hot keys, at 1 GB of input CPU 1205 -> 455 s, shuffle 0.05 -> 0.07 GB, spill 6.27 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 101 -> 30 s, peak JVM execution memory of a task 872 -> 38 MB.

@@ -208,17 +208,25 @@ def export_schemas(lines: DataFrame) -> DataFrame:
     without values), the values missing and those that are no number.
 
     Each task sums up its own lines first, so the shuffle carries one row per
-    task, file and position; the window then holds one row per position."""
+    task, file, position and header name. The names are grouped by rather than
+    aggregated: all that is summed up over the fields then has a fixed size,
+    and Spark keeps it in a hash table instead of sorting every field."""
     text = strip_bom(strip_cr("line"))
     cells = (lines.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
              .select("file_name", "line_no",
                      (F.substring_index("text", ";", 1) == HEADER_FIRST_FIELD).alias("header"),
                      F.posexplode(split_fields("text")).alias("at", "value"))
              .withColumn("code", F.when(~F.col("header"), type_code(F.col("value")))))
-    columns = cells.groupBy("file_name", "at").agg(
-        F.min(F.when(F.col("header"), F.struct("line_no", "value"))).alias("named"),
+    # A name without a line number comes before all others, as null does in an order.
+    numbered = F.count("line_no") == F.count(F.lit(1))
+    by_name = cells.groupBy("file_name", "at", F.when(F.col("header"), F.col("value")).alias("value")).agg(
+        F.when(numbered, F.min("line_no")).alias("line_no"),
         F.count("code").alias("lines"), F.count_if(F.col("code") != EMPTY).alias("values"),
         F.count_if(F.col("code") == STRING).alias("non_numeric"), F.max("code").alias("widest"))
+    # Dealt by file once, for the sums over names and for the window.
+    columns = by_name.repartition("file_name").groupBy("file_name", "at").agg(
+        F.min(F.when(F.col("value").isNotNull(), F.struct("line_no", "value"))).alias("named"),
+        *[F.sum(c).alias(c) for c in ("lines", "values", "non_numeric")], F.max("widest").alias("widest"))
     file = Window.partitionBy("file_name")
     name = F.when(F.col("named.line_no") == F.min("named.line_no").over(file), non_empty("named.value"))
     return columns.select(

@@ -61,6 +61,17 @@ def test_schema_of_each_file(spark):
         ("b", 2, "Unnamed: 1", None, 2, 0), ("b", 3, "Unnamed: 2", None, 2, 0)]
 
 
+def test_schema_with_repeated_headers_and_lines(spark):
+    # Null lines and numbers, and lines that stand there twice.
+    twice = [("a", 3, "ID;Y"), ("a", 2, "ID;X;Z"), ("a", 4, "1;2")]
+    lines = table(spark, *twice, *twice, ("a", 5, None), ("b", None, "ID;X"), ("b", 7, "ID;Y;Z"), ("b", 8, "1;q"), ("c", 1, "ID;"))
+    found = line_jobs.export_schemas(lines).orderBy("file_name", "position").collect()
+    assert [tuple(r) for r in found] == [
+        ("a", 1, "ID", "long", 0, 0), ("a", 2, "X", "long", 0, 0), ("a", 3, "Z", None, 2, 0),
+        ("b", 1, "Unnamed: 0", "long", 0, 0), ("b", 2, "Unnamed: 1", "string", 0, 1), ("b", 3, "Z", None, 1, 0),
+        ("c", 1, "ID", None, 0, 0), ("c", 2, "Unnamed: 1", None, 0, 0)]
+
+
 def customers(spark, *rows):
     blank = {f.name: 0.0 if f.dataType.typeName() == "double" else "" if f.dataType.typeName() == "string" else 0
              for f in RAW_SCHEMA.fields}

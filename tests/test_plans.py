@@ -50,3 +50,9 @@ def test_large_rank_is_range_partitioned(spark, sf001, monkeypatch):
     plan = _plan(rank_by(raw, ["MntWines", "_inc", "ID"]))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert "BroadcastExchange" in plan
+
+
+def test_schema_job_does_not_sort_the_fields(spark, sf001):
+    plan = _plan(runs.export_schemas(spark, sf001))
+    per_field = plan[plan.rindex("Exchange"):]
+    assert "Generate" in per_field and "Sort" not in per_field, per_field
