@@ -19,6 +19,8 @@ from patronage.session import write_scratch_table
 from patronage.sources.exports import parse_export_lines
 
 RECORD = [c for c in RAW_NAMES if c != "ID"]
+# Stands for the date of undated files: before all that a file name can carry.
+UNDATED = "-0001-01-01"
 
 
 def customer_history(lines: DataFrame) -> DataFrame:
@@ -32,16 +34,26 @@ def customer_history(lines: DataFrame) -> DataFrame:
     readable ID are left out.
 
     The states come from one aggregation with map-side partial results, so
-    the window of a customer holds at most one row per export date.
+    the window of a customer holds at most one row per export date. Each date
+    is a session of its own there: Spark brings all sessions of a customer
+    together, in order, so the window needs no shuffle and no sort. Lines
+    travel as text, and only the chosen ones are split and typed.
     """
-    states = (parse_export_lines(lines.where(line_customer().isNotNull()))
-              .groupBy("ID", export_date().alias("valid_from"))
-              .agg(F.max_by(F.struct(*RECORD), F.struct("file_name", "line_no")).alias("record")))
-    in_time = Window.partitionBy("ID").orderBy(F.col("valid_from").asc_nulls_first())
+    undated = F.lit(UNDATED).cast("date")
+    midnight = F.coalesce(export_date(), undated).cast("timestamp_ntz")
+    last = (lines.select(line_customer().alias("customer"), midnight.alias("midnight"), "file_name", "line_no", "line")
+            .where(F.col("customer").isNotNull())
+            .groupBy("customer", F.session_window("midnight", "1 hour").alias("exported"))
+            .agg(F.max(F.struct("file_name", "line_no", "line")).alias("last"))
+            .select("customer", "exported", "last.*"))
+    date = F.to_date("exported.start")
+    states = parse_export_lines(last, keep_position=False, also=("customer", "exported")).select(
+        "customer", "exported", F.when(date > undated, date).alias("valid_from"), F.struct(*RECORD).alias("record"))
+    in_time = Window.partitionBy("customer").orderBy("exported")
     starts = (states.withColumn("before", F.lag("record").over(in_time))
               .where(~F.col("record").eqNullSafe(F.col("before"))))
     return starts.select(
-        "ID", F.row_number().over(in_time).cast("long").alias("version"), "valid_from",
+        F.col("customer").alias("ID"), F.row_number().over(in_time).cast("long").alias("version"), "valid_from",
         F.lead("valid_from").over(in_time).alias("valid_to"), "record.*")
 
 

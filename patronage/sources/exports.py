@@ -42,21 +42,21 @@ def skip_first_lines(lines: DataFrame, n: int = 1) -> DataFrame:
     return lines.where(F.col("line_no") > F.lit(n))
 
 
-def export_fields(lines: DataFrame, sep: str = ";") -> DataFrame:
+def export_fields(lines: DataFrame, sep: str = ";", also: tuple[str, ...] = ()) -> DataFrame:
     """Data lines of the exports with their split fields.
 
     One trailing '\\r' and a leading U+FEFF are removed; blank lines and
     header lines (first field ``ID``) are dropped. Columns: file_name,
-    line_no, fields.
+    line_no, those of ``lines`` named in ``also``, fields.
     """
     text = strip_bom(strip_cr("line"))
     # The header test reads the text before the first separator instead of
     # the split array: the filter is pushed below the split, and this keeps
     # the split to one per line.
-    return (lines.select("file_name", "line_no", text.alias("text"))
+    return (lines.select("file_name", "line_no", *also, text.alias("text"))
             .where((F.col("text") != "")
                    & (F.substring_index("text", sep, 1) != F.lit(HEADER_FIRST_FIELD)))
-            .select("file_name", "line_no", split_fields("text", sep).alias("fields")))
+            .select("file_name", "line_no", *also, split_fields("text", sep).alias("fields")))
 
 
 def typed_field(fields: Column, position: int, name: str, dtype) -> Column:
@@ -73,17 +73,18 @@ def typed_field(fields: Column, position: int, name: str, dtype) -> Column:
 
 
 def parse_export_lines(lines: DataFrame, sep: str = ";",
-                       keep_position: bool = True) -> DataFrame:
+                       keep_position: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """Typed customer rows from export lines, in the declared raw layout.
 
     Fields 1 to 27 map to ID through Response; later fields are ignored.
     Whole-number columns read an optional '-' and ASCII digits, Income reads
     a decimal number, text columns keep the field unchanged (empty = null).
     Header rows never appear as data, wherever they stand. With
-    ``keep_position`` the rows keep ``file_name`` and ``line_no``.
+    ``keep_position`` the rows keep ``file_name`` and ``line_no``, and always
+    the columns named in ``also``.
     """
     fields = F.col("fields")
     typed = [typed_field(fields, i + 1, name, dtype)
              for i, (name, dtype) in enumerate(RAW_COLUMNS)]
     keys = ["file_name", "line_no"] if keep_position else []
-    return export_fields(lines, sep).select(*keys, *typed)
+    return export_fields(lines, sep, also).select(*keys, *also, *typed)

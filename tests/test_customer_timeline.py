@@ -31,6 +31,17 @@ def test_history_has_a_version_per_change(spark):
         (1, 1, None, june, 10.0), (1, 2, june, july, None), (1, 3, july, None, 10.0), (2, 1, june, None, 7.0)]
 
 
+def test_history_of_repeated_early_and_odd_lines(spark):
+    first, second = (f"x/profiles_{day}_u00_f00000.csv" for day in ("00000101", "00000102"))
+    lines = table(spark, (FULL, 1, line(1, "10", 5)), (first, 1, line(1, "20", 5)), (second, 1, line(1, "10", 5)),
+                  (second, 2, None), (second, 3, line("", "1", 1)), ("x/profiles_20221301_u.csv", 1, line(1, "30", 5)))
+    rows = customer_history(lines.union(lines)).selectExpr(
+        "ID", "version", "string(valid_from)", "string(valid_to)", "Income").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[1]) == [
+        (1, 1, None, "0000-01-01", 30.0), (1, 2, "0000-01-01", "0000-01-02", 20.0), (1, 3, "0000-01-02", None, 10.0)]
+    assert customer_history(lines.limit(0)).count() == 0
+
+
 def test_segments_change_with_later_records_and_with_the_means(spark):
     # Mean spend 80, then 266: customer 1 no longer spends 1.5 times the mean.
     before = table(spark, (MAY, 1, line(1, "70000", 200)), (MAY, 2, line(2, "10", 20)), (MAY, 3, line(3, "50000", 20)))

@@ -56,3 +56,9 @@ def test_schema_job_does_not_sort_the_fields(spark, sf001):
     plan = _plan(runs.export_schemas(spark, sf001))
     per_field = plan[plan.rindex("Exchange"):]
     assert "Generate" in per_field and "Sort" not in per_field, per_field
+
+
+def test_history_is_dealt_out_once_after_a_first_sum(spark, sf001):
+    plan = _plan(runs.customer_history(spark, sf001))
+    assert plan.count("Exchange") == 1
+    assert "partial_max" in plan[plan.index("Exchange"):]
