op4_surrogates: shuffle only the texts that may hold personal data

Symptom: op4_surrogates wrote and read 570 MB of shuffle for 509 MB of documents (1.1 GB per input GB).
Evidence: 562 MB of it was the text of all 256,410 documents on its way to the join with the surrogates, while about 5% of them hold any mention.
Fix: a quick test that no mention can escape is made where texts are read; those that fail it are passed on as they are, the others are searched and joined as before. The name pattern also looks for a capital letter first.
Effect: at 0.6 GB of input CPU 969 -> 572 s, shuffle 0.69 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 59 -> 14 s, peak JVM execution memory of a task 135 -> 104 MB; at 6 GB of input CPU 7737 -> 3821 s, shuffle 6.94 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 18.15 GB, longest task 153 -> 66 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 348 -> 296 s, shuffle 0.20 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -98,10 +98,19 @@ PATTERNS = {
     "social": r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])",
     "card": r"(?<![0-9A-Za-z+])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})(?![0-9A-Za-z])",
     "phone": rf"(?<![0-9A-Za-z+])(?:{_ABROAD}|(?:{_AT_HOME})(?![0-9A-Za-z]))",
-    "name": (rf"(?<!\p{{L}})(?:{_TITLES}(?!(?i:{'|'.join(OFFICES)})(?!\p{{L}})){_PART}(?: {_PART})?"
+    "name": (rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLES}(?!(?i:{'|'.join(OFFICES)})(?!\p{{L}})){_PART}(?: {_PART})?"
              rf"|(?:{'|'.join(n for names in COMMON.values() for n in names)}) {_PART})"),
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# What no number or network address goes without: eight digits close together,
+# two dots or colons around a part of an address, or the start of an account number.
+_NUMBER = r"[0-9](?:[ \u00a0./()-]{0,3}[0-9]){7}|[0-9]\.[0-9]{1,3}\.[0-9]|:[0-9A-Fa-f]{0,4}:|[A-Z]{2}[0-9]{2}"
+
+
+def may_hold_mentions(text: Column) -> Column:
+    """A quick test that is true for every text in which ``ANY`` finds
+    something, and for few others; false for null."""
+    return F.coalesce(text.contains("@") | text.rlike(_NUMBER) | text.rlike(PATTERNS["name"]), F.lit(False))
 
 
 def _kind(mention: Column) -> Column:
@@ -323,8 +332,14 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     All rows and other columns are kept; ``key`` decides the surrogates, so
     keep it secret and reuse it to get the same ones. Texts are matched to
     their surrogates by their content: repeated rows are worked out once, and
-    null or repeated IDs make no difference.
+    null or repeated IDs make no difference. Texts without any mention, most of
+    an ordinary corpus, are passed on where they are read and never shuffled.
+    ``docs`` is read several times, so it must give the same rows each time.
     """
+    concerned = may_hold_mentions(F.col(text_col))
+    columns = [c for c in docs.columns if c != "n_replaced"]
+    untouched = docs.where(~concerned).select(*columns, F.lit(0).alias("n_replaced"))
+    docs = docs.where(concerned)
     text = F.col(text_col)
     content = F.xxhash64(text)
     kind, mention = F.col("kind"), F.col("mention")
@@ -350,5 +365,5 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     put = F.zip_with(F.split(text, sought, -1), found, lambda gap, old: F.concat(gap, F.coalesce(new(old), old, F.lit(""))))
     replaced = F.when(known.isNotNull(), F.array_join(put, "")).otherwise(docs[text_col]).alias(text_col)
     count = F.size(F.filter(found, lambda old: new(old).isNotNull()))
-    return joined.select(*[replaced if c == text_col else docs[c] for c in docs.columns if c != "n_replaced"],
-                         F.when(known.isNotNull(), count).otherwise(0).alias("n_replaced"))
+    return joined.select(*[replaced if c == text_col else docs[c] for c in columns],
+                         F.when(known.isNotNull(), count).otherwise(0).alias("n_replaced")).union(untouched)

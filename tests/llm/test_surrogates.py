@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from patronage.llm.surrogates import draw_surrogates, replace_personal_data
+from patronage.llm.surrogates import ANY, PATTERNS, draw_surrogates, may_hold_mentions, replace_personal_data
 from tests.llm.test_operators import frame
 
 WORD = r"[^\W\d_]+(?:-[^\W\d_]+)?"
@@ -69,3 +69,26 @@ def test_different_people_stay_apart(spark):
 def test_no_documents(spark):
     none = replace_personal_data(frame(spark, []).withColumn("n_replaced", F.lit("clash")), "key")
     assert none.count() == 0 and none.columns[-1] == "n_replaced"
+
+
+def test_texts_without_mentions_are_not_shuffled(spark):
+    docs = frame(spark, ["Mrs. Jane Roe came.", "12 men came at 9:30 in 1999.", "", None])
+    docs = docs.union(docs)  # rows that stand there twice stay
+    result = replace_personal_data(docs, "key")
+    assert sorted(str(r["text"]) for r in result.where("n_replaced = 0").collect()) == sorted(
+        2 * ["12 men came at 9:30 in 1999.", "", "None"])
+    assert result.count() == 8 and result.where("n_replaced = 1").count() == 2
+    plan = result._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    branches = [plan.children().apply(i).toString() for i in range(plan.children().size())]
+    assert any("Join" not in b for b in branches)
+
+
+def test_quick_test_misses_no_mention(spark):
+    rnd = random.Random(3)  # made-up strings of what numbers and names consist of
+    parts = [*"0123456789" * 3, *"  ..--/()::+,aFZ@ ", "+44", " (0) ", "::", "GB82", "Mr ", "Dr. ", "John ", "Roe", "Δρ ", "192.168.", "1234 "]
+    texts = frame(spark, ["".join(rnd.choices(parts, k=rnd.randrange(2, 26))) for _ in range(20000)])
+    for kind, pattern in PATTERNS.items():
+        found = texts.where(F.col("text").rlike(pattern))
+        assert found.where(~may_hold_mentions(F.col("text"))).count() == 0, kind
+    assert texts.where(F.col("text").rlike(ANY)).count() > 1000
